@@ -24,7 +24,7 @@ from meterline.operators import aggregates, audits, quality
 from meterline.operators.harmonise import harmonise
 from meterline.operators.ingest import (
     fill_defaults,
-    ingest_reject_reason,
+    ingest_reject_reason_sql,
     validity_filter,
     window_filter,
     with_trip_id,
@@ -133,7 +133,7 @@ def parse_text_timestamps(spark: SparkSession, folder: str) -> DataFrame:
         raw.select(F.col("lpep_dropoff_datetime").alias("raw_text"))
     )
     distinct = texts.where(F.col("raw_text").isNotNull()).distinct()
-    return distinct.select("raw_text", parse_text_timestamp(F.col("raw_text")).alias("parsed"))
+    return distinct.select("raw_text", parse_text_timestamp("raw_text").alias("parsed"))
 
 
 def parse_text_money(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +142,7 @@ def parse_text_money(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = landing(spark, folder).raw("green")
     distinct = raw.select(F.col("fare_amount").alias("raw_text")).where(F.col("raw_text").isNotNull()).distinct()
-    return distinct.select("raw_text", parse(F.col("raw_text")).alias("amount"))
+    return distinct.select("raw_text", parse("raw_text").alias("amount"))
 
 
 def window_filter_job(spark: SparkSession, folder: str, start: str = "2024-02-01", end: str = "2024-02-29") -> DataFrame:
@@ -204,8 +204,8 @@ def ingest_rejects(spark: SparkSession, folder: str, start: str = HALF_YEAR[0],
     parts = []
     for service in SERVICES:
         h = harmonise(land.raw(service), service)
-        available = F.col("file_name").isin(wanted) if wanted else F.lit(False)
-        parts.append(h.withColumn("reason", ingest_reject_reason(window, available)))
+        available = "file_name IN ({})".format(", ".join(f"'{w}'" for w in wanted)) if wanted else "false"
+        parts.append(h.withColumn("reason", F.expr(ingest_reject_reason_sql(window, available))))
     rejected = reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
     out = rejected.select(
         "taxi_type",
@@ -326,8 +326,8 @@ def rejection_breakdown(spark: SparkSession, folder: str, start: str = HALF_YEAR
     parts = []
     for service in SERVICES:
         h = harmonise(land.raw(service), service)
-        available = F.col("file_name").isin(wanted) if wanted else F.lit(False)
-        parts.append(h.withColumn("reason", ingest_reject_reason(window, available)))
+        available = "file_name IN ({})".format(", ".join(f"'{w}'" for w in wanted)) if wanted else "false"
+        parts.append(h.withColumn("reason", F.expr(ingest_reject_reason_sql(window, available))))
     classified = reduce(DataFrame.unionByName, parts)
     kept = with_trip_id(fill_defaults(classified.where(F.col("reason").isNull())))
     typed = typed_projection(kept, keep=["file_name"])

@@ -13,16 +13,67 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.expressions import cents_to_amount, month_text, round2, to_cents
+from meterline.functions.expressions import cents_to_amount_sql, ident, month_text_sql, round2_sql, to_cents_sql
 from meterline.schemas import CARD_LABEL, CASH_LABEL, REPORT_MEASURES
 
-
-def _is_card() -> Column:
-    return F.coalesce(F.col("payment_type_name") == CARD_LABEL, F.lit(False))
-
-
-def _is_cash() -> Column:
-    return F.coalesce(F.col("payment_type_name") == CASH_LABEL, F.lit(False))
+_CARD = f"coalesce(payment_type_name = '{CARD_LABEL}', false)"
+_CASH = f"coalesce(payment_type_name = '{CASH_LABEL}', false)"
+
+KPI_SUMS_SQL = [
+    "count(1) AS trip_count",
+    "sum(CAST(passenger_count AS BIGINT)) AS total_passengers",
+    f"sum({to_cents_sql('trip_distance_miles')}) AS distance_cents",
+    "sum(trip_duration_minutes) AS total_trip_minutes",
+    f"sum({to_cents_sql('fare_amount')}) AS fare_cents",
+    f"sum({to_cents_sql('tip_amount')}) AS tip_cents",
+    f"sum({to_cents_sql('total_amount')}) AS total_cents",
+    f"count_if({_CASH}) AS cash_trip_count",
+    f"count_if({_CARD}) AS card_trip_count",
+    f"sum(CASE WHEN {_CARD} THEN {to_cents_sql('tip_amount')} ELSE 0 END) AS card_tip_cents",
+    f"sum(CASE WHEN {_CARD} THEN {to_cents_sql('fare_amount')} ELSE 0 END) AS card_fare_cents",
+]
+
+BLENDED_SPEED_SQL = (
+    "(CASE WHEN total_trip_minutes = 0 THEN NULL "
+    f"ELSE {cents_to_amount_sql('distance_cents')} / CAST(total_trip_minutes AS DOUBLE) * 60.0D END)"
+)
+CARD_TIP_RATE_SQL = (
+    "(CASE WHEN card_fare_cents = 0 THEN 0.0D "
+    f"ELSE 100.0D * {cents_to_amount_sql('card_tip_cents')} / {cents_to_amount_sql('card_fare_cents')} END)"
+)
+CARD_SHARE_SQL = (
+    "(CASE WHEN trip_count = 0 THEN NULL ELSE 100.0D * CAST(card_trip_count AS DOUBLE) / CAST(trip_count AS DOUBLE) END)"
+)
+MEAN_MINUTES_SQL = "(CAST(total_trip_minutes AS DOUBLE) / CAST(trip_count AS DOUBLE))"
+
+# Unrounded ratios, computed once from the sums before they are rounded.
+RATIOS_SQL = [
+    f"{MEAN_MINUTES_SQL} AS _mean_minutes",
+    f"{BLENDED_SPEED_SQL} AS _speed",
+    f"{CARD_TIP_RATE_SQL} AS _card_tip_rate",
+    f"{CARD_SHARE_SQL} AS _card_share",
+]
+
+KPI_MEASURES_SQL = {
+    "trip_count": "trip_count",
+    "total_passengers": "total_passengers",
+    "total_distance_miles": cents_to_amount_sql("distance_cents"),
+    "avg_trip_duration_minutes": round2_sql("_mean_minutes"),
+    "avg_speed_mph": round2_sql("_speed"),
+    "gross_fare_amount": cents_to_amount_sql("fare_cents"),
+    "total_tip_amount": cents_to_amount_sql("tip_cents"),
+    "tip_rate_pct_card": round2_sql("_card_tip_rate"),
+    "total_revenue_amount": cents_to_amount_sql("total_cents"),
+    "cash_trip_count": "cash_trip_count",
+    "card_trip_count": "card_trip_count",
+    "card_trip_share_pct": round2_sql("_card_share"),
+}
+
+
+def kpi_ratios(staged: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """:func:`kpi_sums` plus the unrounded ratios (``_mean_minutes``, ``_speed``,
+    ``_card_tip_rate``, ``_card_share``)."""
+    return kpi_sums(staged, keys).selectExpr("*", *RATIOS_SQL)
 
 
 def kpi_sums(staged: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -30,61 +81,7 @@ def kpi_sums(staged: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
     Money and distance sums are kept in cents (``*_cents`` columns).
     """
-    card = _is_card()
-    return staged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum(F.col("passenger_count").cast("long")).alias("total_passengers"),
-        F.sum(to_cents("trip_distance_miles")).alias("distance_cents"),
-        F.sum(F.col("trip_duration_minutes")).alias("total_trip_minutes"),
-        F.sum(to_cents("fare_amount")).alias("fare_cents"),
-        F.sum(to_cents("tip_amount")).alias("tip_cents"),
-        F.sum(to_cents("total_amount")).alias("total_cents"),
-        F.count_if(_is_cash()).alias("cash_trip_count"),
-        F.count_if(card).alias("card_trip_count"),
-        F.sum(F.when(card, to_cents("tip_amount")).otherwise(F.lit(0))).alias("card_tip_cents"),
-        F.sum(F.when(card, to_cents("fare_amount")).otherwise(F.lit(0))).alias("card_fare_cents"),
-    )
-
-
-def blended_speed() -> Column:
-    """``(sum miles / sum minutes) * 60``, NULL when no minutes."""
-    miles = cents_to_amount("distance_cents")
-    minutes = F.col("total_trip_minutes").cast("double")
-    return F.when(minutes == 0, F.lit(None).cast("double")).otherwise(miles / minutes * F.lit(60.0))
-
-
-def card_tip_rate() -> Column:
-    """``100 * card tips / card fares``, 0 when card fares are 0."""
-    tips = cents_to_amount("card_tip_cents")
-    fares = cents_to_amount("card_fare_cents")
-    return F.when(F.col("card_fare_cents") == 0, F.lit(0.0)).otherwise(F.lit(100.0) * tips / fares)
-
-
-def card_share() -> Column:
-    """``100 * card trips / trips``."""
-    n = F.col("trip_count")
-    return F.when(n == 0, F.lit(None).cast("double")).otherwise(
-        F.lit(100.0) * F.col("card_trip_count").cast("double") / n.cast("double")
-    )
-
-
-def kpi_measures() -> dict[str, Column]:
-    """The twelve report measures from :func:`kpi_sums` output."""
-    mean_minutes = F.col("total_trip_minutes").cast("double") / F.col("trip_count").cast("double")
-    return {
-        "trip_count": F.col("trip_count"),
-        "total_passengers": F.col("total_passengers"),
-        "total_distance_miles": cents_to_amount("distance_cents"),
-        "avg_trip_duration_minutes": round2(mean_minutes),
-        "avg_speed_mph": round2(blended_speed()),
-        "gross_fare_amount": cents_to_amount("fare_cents"),
-        "total_tip_amount": cents_to_amount("tip_cents"),
-        "tip_rate_pct_card": round2(card_tip_rate()),
-        "total_revenue_amount": cents_to_amount("total_cents"),
-        "cash_trip_count": F.col("cash_trip_count"),
-        "card_trip_count": F.col("card_trip_count"),
-        "card_trip_share_pct": round2(card_share()),
-    }
+    return staged.groupBy(*keys).agg(*[F.expr(s) for s in KPI_SUMS_SQL])
 
 
 def kpi_report(
@@ -94,10 +91,9 @@ def kpi_report(
     ordered: bool = True,
 ) -> DataFrame:
     """The report's measures per group, ordered by the keys unless ``ordered`` is false."""
-    exprs = list(key_exprs) if key_exprs is not None else [F.col(k) for k in keys]
-    sums = kpi_sums(staged, exprs)
-    m = kpi_measures()
-    out = sums.select(*keys, *[m[c].alias(c) for c in REPORT_MEASURES])
+    exprs = list(key_exprs) if key_exprs is not None else list(keys)
+    sums = kpi_ratios(staged, exprs)
+    out = sums.selectExpr(*[ident(k) for k in keys], *[f"{KPI_MEASURES_SQL[c]} AS {c}" for c in REPORT_MEASURES])
     return out.orderBy(*keys) if ordered else out
 
 
@@ -112,7 +108,7 @@ def daily_report(staged: DataFrame, ordered: bool = True) -> DataFrame:
 def monthly_report(staged: DataFrame) -> DataFrame:
     """The daily KPI set at month and service grain, computed from the month's trips."""
     return kpi_report(
-        staged, ["trip_month", "taxi_type"], [month_text("trip_date").alias("trip_month"), F.col("taxi_type")]
+        staged, ["trip_month", "taxi_type"], [F.expr(f"{month_text_sql('trip_date')} AS trip_month"), "taxi_type"]
     )
 
 
@@ -123,43 +119,38 @@ def citywide_daily_report(staged: DataFrame) -> DataFrame:
 
 def daily_totals(staged: DataFrame) -> DataFrame:
     """Counts, exact sums and mean duration per day and service, unrounded."""
-    sums = kpi_sums(staged, ["trip_date", "taxi_type"])
-    return sums.select(
+    return kpi_sums(staged, ["trip_date", "taxi_type"]).selectExpr(
         "trip_date",
         "taxi_type",
         "trip_count",
         "total_passengers",
-        cents_to_amount("distance_cents").alias("total_distance_miles"),
+        f"{cents_to_amount_sql('distance_cents')} AS total_distance_miles",
         "total_trip_minutes",
-        (F.col("total_trip_minutes").cast("double") / F.col("trip_count").cast("double")).alias(
-            "avg_trip_duration_minutes"
-        ),
-        cents_to_amount("fare_cents").alias("gross_fare_amount"),
-        cents_to_amount("tip_cents").alias("total_tip_amount"),
-        cents_to_amount("total_cents").alias("total_revenue_amount"),
+        f"{MEAN_MINUTES_SQL} AS avg_trip_duration_minutes",
+        f"{cents_to_amount_sql('fare_cents')} AS gross_fare_amount",
+        f"{cents_to_amount_sql('tip_cents')} AS total_tip_amount",
+        f"{cents_to_amount_sql('total_cents')} AS total_revenue_amount",
     )
 
 
 def payment_mix(staged: DataFrame) -> DataFrame:
     """Cash and card counts, card tips and fares, and card share per day and service."""
-    sums = kpi_sums(staged, ["trip_date", "taxi_type"])
-    return sums.select(
+    return kpi_ratios(staged, ["trip_date", "taxi_type"]).selectExpr(
         "trip_date",
         "taxi_type",
         "cash_trip_count",
         "card_trip_count",
-        cents_to_amount("card_tip_cents").alias("card_tip_amount"),
-        cents_to_amount("card_fare_cents").alias("card_fare_amount"),
-        round2(card_share()).alias("card_trip_share_pct"),
+        f"{cents_to_amount_sql('card_tip_cents')} AS card_tip_amount",
+        f"{cents_to_amount_sql('card_fare_cents')} AS card_fare_amount",
+        f"{round2_sql('_card_share')} AS card_trip_share_pct",
     )
 
 
 def daily_ratios(staged: DataFrame) -> DataFrame:
     """Blended speed and card tip rate per day and service, as ratios of sums."""
-    sums = kpi_sums(staged, ["trip_date", "taxi_type"])
-    return sums.select(
+    return kpi_ratios(staged, ["trip_date", "taxi_type"]).selectExpr(
         "trip_date",
         "taxi_type",
-        round2(blended_speed()).alias("avg_speed_mph"),
-        round2(card_tip_rate()).alias("tip_rate_pct_card"),
+        f"{round2_sql('_speed')} AS avg_speed_mph",
+        f"{round2_sql('_card_tip_rate')} AS tip_rate_pct_card",
     )

@@ -12,9 +12,15 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.expressions import cents_to_amount, month_text, to_cents
+from meterline.functions.expressions import month_text, to_cents_sql
 from meterline.operators.ingest import KEY_FIELDS
-from meterline.operators.staging import business_rule_conditions, dedupe_key_columns, outlier_reason, survivor_struct
+from meterline.operators.staging import (
+    business_rule_conditions,
+    dedupe_key_columns,
+    outlier_reason,
+    survivor_struct,
+    survivor_struct_sql,
+)
 from meterline.schemas import DEDUPE_KEY, TYPED_COLUMNS
 from meterline.sources.landing import file_month
 
@@ -46,7 +52,7 @@ def dedupe_audit(rule_passing: DataFrame) -> DataFrame:
     """
     columns = list(TYPED_COLUMNS)
     distinct_rows = rule_passing.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    best = F.max(F.struct(survivor_struct(columns).alias("row"), F.col("_copies"))).alias("_best")
+    best = F.expr(f"max(struct({survivor_struct_sql(columns)} AS row, _copies)) AS _best")
     groups = distinct_rows.groupBy(*dedupe_key_columns()).agg(best, F.sum("_copies").alias("_rows"))
     per_group = groups.select(
         F.to_date("pickup_datetime").alias("trip_date"),
@@ -170,7 +176,7 @@ def payment_code_profile(labelled: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
-        cents_to_amount(F.sum(to_cents("tip_amount"))).alias("total_tip_amount"),
+        F.expr(f"CAST(sum({to_cents_sql('tip_amount')}) AS DOUBLE) / 100.0D AS total_tip_amount"),
     )
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from functools import reduce
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from meterline.functions.parsing import lenient_double, lenient_timestamp
+from meterline.functions.expressions import ident
+from meterline.functions.parsing import lenient_double_sql, lenient_timestamp_sql
 from meterline.schemas import DROPOFF_COLUMNS, HARMONISED_COLUMNS, NUMERIC_CANDIDATES, PICKUP_COLUMNS
 
 
@@ -23,15 +24,32 @@ class MissingColumnError(KeyError):
     """A layout lacks a column that has no default (a pickup or dropoff time)."""
 
 
-def resolve_column(df: DataFrame, candidates: Iterable[str], default: float | None = None) -> Column:
-    """The first candidate column present in ``df``, else a constant default, else an error."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
+def resolve_column(
+    schema: T.StructType, candidates: Iterable[str], required: bool = False
+) -> tuple[str, T.DataType] | None:
+    """The first candidate column present in ``schema`` with its type; None, or an error when required."""
+    fields = {f.name: f.dataType for f in schema.fields}
     for name in candidates:
         if name in fields:
-            return F.col(f"`{name}`"), fields[name]
-    if default is None:
+            return name, fields[name]
+    if required:
         raise MissingColumnError(f"missing required column: expected one of {list(candidates)}")
-    return F.lit(default), None
+    return None
+
+
+def harmonised_expressions(schema: T.StructType, service: str, keep: Iterable[str] = ()) -> list[str]:
+    """SQL select list mapping one delivered layout onto the common layout."""
+    exprs = {"taxi_type": f"'{service}'"}
+    for name, candidates in NUMERIC_CANDIDATES.items():
+        found = resolve_column(schema, candidates)
+        exprs[name] = "0.0D" if found is None else lenient_double_sql(ident(found[0]), found[1])
+    for name, source in (("pickup_datetime", PICKUP_COLUMNS[service]), ("dropoff_datetime", DROPOFF_COLUMNS[service])):
+        col, dtype = resolve_column(schema, [source], required=True)
+        exprs[name] = lenient_timestamp_sql(ident(col), dtype)
+    exprs["file_name"] = ident("file_name")
+    out = [f"{exprs[c]} AS {ident(c)}" for c in HARMONISED_COLUMNS]
+    out += [ident(k) for k in keep]
+    return out
 
 
 def harmonise(df: DataFrame, service: str, keep: Iterable[str] = ()) -> DataFrame:
@@ -42,27 +60,11 @@ def harmonise(df: DataFrame, service: str, keep: Iterable[str] = ()) -> DataFram
     become zone-less timestamps; an absent time column raises
     :class:`MissingColumnError`. ``keep`` names extra columns carried through.
     """
-    out = [F.lit(service).alias("taxi_type")]
-    numeric = {}
-    for name, candidates in NUMERIC_CANDIDATES.items():
-        col, dtype = resolve_column(df, candidates, default=0.0)
-        numeric[name] = (lenient_double(col, dtype) if dtype is not None else col.cast("double")).alias(name)
-    times = {}
-    for name, source in (("pickup_datetime", PICKUP_COLUMNS[service]), ("dropoff_datetime", DROPOFF_COLUMNS[service])):
-        col, dtype = resolve_column(df, [source])
-        times[name] = lenient_timestamp(col, dtype).alias(name)
-    for name in HARMONISED_COLUMNS[1:]:
-        if name in numeric:
-            out.append(numeric[name])
-        elif name in times:
-            out.append(times[name])
-        else:
-            out.append(F.col(name))
-    out.extend(F.col(k) for k in keep)
-    return evaluate_once(df.select(*out))
-
-
-def evaluate_once(df: DataFrame) -> DataFrame:
+    keep = list(keep)
+    return evaluate_once(df.selectExpr(*harmonised_expressions(df.schema, service, keep)), HARMONISED_COLUMNS + keep)
+
+
+def evaluate_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pin each column's expression to one evaluation per row.
 
     Parsing text times and amounts takes several regular expressions. Later
@@ -71,7 +73,9 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     down. Passing the row through a one-element ``inline`` keeps the parsed
     values as plain column references above this point.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    columns = columns if columns is not None else df.columns
+    fields = ", ".join(ident(c) for c in columns)
+    return df.selectExpr(f"inline(array(struct({fields})))")
 
 
 def harmonise_all(frames: dict[str, DataFrame], keep: Iterable[str] = ()) -> DataFrame:

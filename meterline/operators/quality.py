@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.expressions import ident
 from meterline.schemas import SERVICES
 
 
@@ -24,59 +25,57 @@ class Check:
 
     check_name: str
     column_name: str | None
-    observed: Column
+    observed: str
     expected: int = 0
 
 
 def not_null(col: str) -> Check:
-    return Check("not_null", col, F.count_if(F.col(col).isNull()))
+    return Check("not_null", col, f"count_if({ident(col)} IS NULL)")
 
 
 def unique(col: str) -> Check:
-    return Check("unique", col, F.count(F.col(col)) - F.count_distinct(F.col(col)))
+    return Check("unique", col, f"count({ident(col)}) - count(DISTINCT {ident(col)})")
 
 
 def accepted_values(col: str, values: Sequence[str] = SERVICES) -> Check:
-    return Check("accepted_values", col, F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*values)))
+    listed = ", ".join(f"'{v}'" for v in values)
+    return Check("accepted_values", col, f"count_if({ident(col)} IS NOT NULL AND {ident(col)} NOT IN ({listed}))")
 
 
 def non_negative(col: str) -> Check:
-    return Check("non_negative", col, F.count_if(F.col(col) < 0))
+    return Check("non_negative", col, f"count_if({ident(col)} < 0)")
 
 
 def positive(col: str) -> Check:
-    return Check("positive", col, F.count_if(F.col(col) <= 0))
+    return Check("positive", col, f"count_if({ident(col)} <= 0)")
 
 
 def at_most(col: str, limit: float) -> Check:
-    return Check("max", col, F.count_if(F.col(col) > limit))
+    return Check("max", col, f"count_if({ident(col)} > {limit})")
 
 
-def custom(name: str, observed: Column, expected: int = 0) -> Check:
+def custom(name: str, observed: str, expected: int = 0) -> Check:
     return Check(name, None, observed, expected)
 
 
 def evaluate(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """All ``checks`` over ``df`` in one aggregation, one result row per check."""
-    observed = df.agg(*[c.observed.cast("long").alias(f"_c{i}") for i, c in enumerate(checks)])
-    rows = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c.check_name).alias("check_name"),
-            F.lit(c.column_name).cast("string").alias("column_name"),
-            F.col(f"_c{i}").alias("observed"),
-            F.lit(c.expected).cast("long").alias("expected"),
-            (F.col(f"_c{i}") == F.lit(c.expected)).alias("passed"),
+    observed = df.agg(*[F.expr(f"CAST({c.observed} AS BIGINT) AS _c{i}") for i, c in enumerate(checks)])
+    rows = []
+    for i, c in enumerate(checks):
+        column = f"'{c.column_name}'" if c.column_name is not None else "CAST(NULL AS STRING)"
+        rows.append(
+            f"named_struct('table_name', '{table_name}', 'check_name', '{c.check_name}', "
+            f"'column_name', {column}, 'observed', _c{i}, 'expected', CAST({c.expected} AS BIGINT), "
+            f"'passed', _c{i} = {c.expected})"
         )
-        for i, c in enumerate(checks)
-    ]
-    return observed.select(F.inline(F.array(*rows)))
+    return observed.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def grouped_duplicates(df: DataFrame, table_name: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Table check counting key groups that hold more than one row (expected 0)."""
-    dup_groups = df.groupBy(*keys).count().where(F.col("count") > 1)
-    return evaluate(dup_groups, table_name, [custom(name, F.count(F.lit(1)))])
+    dup_groups = df.groupBy(*keys).count().where("count > 1")
+    return evaluate(dup_groups, table_name, [custom(name, "count(1)")])
 
 
 LOOKUP_TABLE = "payment_lookup"
@@ -110,9 +109,9 @@ def staged_checks(staged: DataFrame) -> DataFrame:
     checks += [not_null("payment_type_name")]
     checks += [non_negative(c) for c in ("fare_amount", "tip_amount", "total_amount", "tip_rate_pct")]
     checks += [
-        custom("no_unmapped_payment_type", F.count_if(F.col("payment_type_name").isNull())),
-        custom("no_outlier_speeds_over_70_mph", F.count_if(F.col("avg_speed_mph") > 70)),
-        custom("no_trips_longer_than_3_hours", F.count_if(F.col("trip_duration_minutes") > 180)),
+        custom("no_unmapped_payment_type", "count_if(payment_type_name IS NULL)"),
+        custom("no_outlier_speeds_over_70_mph", "count_if(avg_speed_mph > 70)"),
+        custom("no_trips_longer_than_3_hours", "count_if(trip_duration_minutes > 180)"),
     ]
     return evaluate(staged, STAGED_TABLE, checks)
 
@@ -137,12 +136,9 @@ def report_checks(report: DataFrame) -> DataFrame:
     checks += [non_negative(c) for c in measures]
     checks += [at_most("card_trip_share_pct", 100)]
     checks += [
-        custom("report_not_empty", (F.count(F.lit(1)) > 0).cast("long"), expected=1),
-        custom(
-            "card_plus_cash_not_above_total_trips",
-            F.count_if(F.col("card_trip_count") + F.col("cash_trip_count") > F.col("trip_count")),
-        ),
-        custom("revenue_not_below_fare", F.count_if(F.col("total_revenue_amount") < F.col("gross_fare_amount"))),
+        custom("report_not_empty", "CAST(count(1) > 0 AS BIGINT)", expected=1),
+        custom("card_plus_cash_not_above_total_trips", "count_if(card_trip_count + cash_trip_count > trip_count)"),
+        custom("revenue_not_below_fare", "count_if(total_revenue_amount < gross_fare_amount)"),
     ]
     column_and_row_checks = evaluate(report, REPORT_TABLE, checks)
     grain = grouped_duplicates(report, REPORT_TABLE, "unique_day_taxi_grain", ["trip_date", "taxi_type"])
@@ -151,4 +147,4 @@ def report_checks(report: DataFrame) -> DataFrame:
 
 def failed_count(results: DataFrame) -> int:
     """Number of failed checks in a result table (an action)."""
-    return results.where(~F.col("passed")).count()
+    return results.where("NOT passed").count()

@@ -14,7 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.expressions import minute_boundaries, round2
+from meterline.functions.expressions import ident, minute_boundaries_sql, round2_sql
+from meterline.operators.harmonise import evaluate_once
 from meterline.schemas import (
     DEDUPE_KEY,
     MAX_PASSENGERS,
@@ -26,67 +27,64 @@ from meterline.schemas import (
     SERVICES,
     STAGED_COLUMNS,
     SURVIVOR_ORDER,
-    TYPED_COLUMNS,
 )
 
+_INT_COLUMNS = ["vendor_id", "pickup_location_id", "dropoff_location_id", "passenger_count", "payment_type_id"]
+_DOUBLE_COLUMNS = ["trip_distance_miles", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 
-def typed_projection(ingested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Strict casts of ingested rows for staging; a value that does not convert fails the job.
 
-    Casts run under ANSI semantics whatever the session says, so a bad value
-    raises instead of turning into NULL.
-    """
-    return ingested.select(
-        F.col("trip_id").cast("long").alias("trip_id"),
-        F.lower(F.trim(F.col("taxi_type"))).alias("taxi_type"),
-        _strict_int("vendor_id"),
-        _strict_timestamp("pickup_datetime"),
-        _strict_timestamp("dropoff_datetime"),
-        _strict_int("pickup_location_id"),
-        _strict_int("dropoff_location_id"),
-        _strict_int("passenger_count"),
-        F.col("trip_distance_miles").cast("double").alias("trip_distance_miles"),
-        _strict_int("payment_type_id"),
-        F.col("fare_amount").cast("double").alias("fare_amount"),
-        F.col("tip_amount").cast("double").alias("tip_amount"),
-        F.col("tolls_amount").cast("double").alias("tolls_amount"),
-        F.col("total_amount").cast("double").alias("total_amount"),
-        *[F.col(c) for c in keep],
+def _strict_int_sql(name: str) -> str:
+    q = ident(name)
+    return (
+        f"CASE WHEN {q} < -2147483648 OR {q} > 2147483647 "
+        f"THEN raise_error(concat('{name} out of 32-bit range: ', CAST({q} AS STRING))) "
+        f"ELSE CAST({q} AS INT) END AS {q}"
     )
 
 
-def _strict_int(name: str) -> Column:
-    c = F.col(name)
-    out_of_range = (c < -2147483648) | (c > 2147483647)
-    return F.when(out_of_range, F.raise_error(F.concat(F.lit(f"{name} out of 32-bit range: "), c.cast("string")))).otherwise(
-        c.cast("int")
-    ).alias(name)
+def _strict_timestamp_sql(name: str) -> str:
+    q = ident(name)
+    return (
+        f"CASE WHEN {q} IS NOT NULL AND try_cast({q} AS TIMESTAMP_NTZ) IS NULL "
+        f"THEN raise_error(concat('{name} is not a timestamp: ', {q})) "
+        f"ELSE try_cast({q} AS TIMESTAMP_NTZ) END AS {q}"
+    )
+
 
+def typed_projection(ingested: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Strict casts of ingested rows for staging; a value that does not convert fails the job.
 
-def _strict_timestamp(name: str) -> Column:
-    c = F.col(name)
-    parsed = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-    bad = c.isNotNull() & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"{name} is not a timestamp: "), c))).otherwise(parsed).alias(name)
+    A bad id or time raises an error whatever the session's ANSI setting,
+    instead of turning into NULL.
+    """
+    exprs = ["CAST(trip_id AS BIGINT) AS trip_id", "lower(trim(taxi_type)) AS taxi_type", _strict_int_sql("vendor_id")]
+    exprs += [_strict_timestamp_sql("pickup_datetime"), _strict_timestamp_sql("dropoff_datetime")]
+    exprs += [_strict_int_sql(c) for c in ("pickup_location_id", "dropoff_location_id", "passenger_count")]
+    exprs += ["CAST(trip_distance_miles AS DOUBLE) AS trip_distance_miles", _strict_int_sql("payment_type_id")]
+    exprs += [f"CAST({c} AS DOUBLE) AS {c}" for c in ("fare_amount", "tip_amount", "tolls_amount", "total_amount")]
+    exprs += [ident(c) for c in keep]
+    return ingested.selectExpr(*exprs)
 
 
-def business_rule_conditions() -> Column:
+def business_rules_sql() -> str:
     """Staging rules on unrounded values; a NULL in a tested column fails the row."""
+    services = ", ".join(f"'{s}'" for s in SERVICES)
     rules = [
-        F.col("taxi_type").isin(*SERVICES),
-        F.col("dropoff_datetime") > F.col("pickup_datetime"),
-        F.col("passenger_count").between(MIN_PASSENGERS, MAX_PASSENGERS),
-        F.col("trip_distance_miles") > 0,
-        F.col("trip_distance_miles") <= MAX_TRIP_MILES,
-        F.col("fare_amount") >= 0,
-        F.col("tip_amount") >= 0,
-        F.col("tolls_amount") >= 0,
-        F.col("total_amount") >= F.col("fare_amount"),
+        f"taxi_type IN ({services})",
+        "dropoff_datetime > pickup_datetime",
+        f"passenger_count BETWEEN {MIN_PASSENGERS} AND {MAX_PASSENGERS}",
+        "trip_distance_miles > 0",
+        f"trip_distance_miles <= {MAX_TRIP_MILES!r}D",
+        "fare_amount >= 0",
+        "tip_amount >= 0",
+        "tolls_amount >= 0",
+        "total_amount >= fare_amount",
     ]
-    cond = F.lit(True)
-    for r in rules:
-        cond = cond & F.coalesce(r, F.lit(False))
-    return cond
+    return " AND ".join(f"coalesce({r}, false)" for r in rules)
+
+
+def business_rule_conditions() -> Column:
+    return F.expr(business_rules_sql())
 
 
 def business_rules(typed: DataFrame) -> DataFrame:
@@ -95,13 +93,19 @@ def business_rules(typed: DataFrame) -> DataFrame:
 
 
 def dedupe_key_columns() -> list[Column]:
-    return [F.col(c) for c in DEDUPE_KEY] + [round2(F.col("total_amount")).alias("total_rounded")]
+    """The de-duplication key: service, both times, both locations and ``round2(total)``."""
+    return [F.col(c) for c in DEDUPE_KEY] + [F.expr(f"{round2_sql('total_amount')} AS total_rounded")]
 
 
-def survivor_struct(columns: Sequence[str], tiebreak: Sequence[str] = ()) -> Column:
+def survivor_struct_sql(columns: Sequence[str], tiebreak: Sequence[str] = ()) -> str:
     """Struct whose maximum is a group's survivor: survivor order first, then the rest."""
     rest = [c for c in columns if c not in SURVIVOR_ORDER and c not in tiebreak]
-    return F.struct(*[F.col(c) for c in [*SURVIVOR_ORDER, *tiebreak, *rest]])
+    order = [c for c in SURVIVOR_ORDER if c in columns]
+    return f"struct({', '.join(ident(c) for c in [*order, *tiebreak, *rest])})"
+
+
+def survivor_struct(columns: Sequence[str], tiebreak: Sequence[str] = ()) -> Column:
+    return F.expr(survivor_struct_sql(columns, tiebreak))
 
 
 def dedupe(rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
@@ -114,81 +118,73 @@ def dedupe(rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
     fare collapse. ``tolls_amount`` is dropped.
     """
     value_cols = [c for c in rows.columns if c not in DEDUPE_KEY and c != "tolls_amount"]
-    best = F.max(survivor_struct(value_cols, tiebreak)).alias("_best")
+    best = F.expr(f"max({survivor_struct_sql(value_cols, tiebreak)}) AS _best")
     grouped = rows.groupBy(*dedupe_key_columns()).agg(best)
     out_cols = [c for c in rows.columns if c != "tolls_amount"]
-    return grouped.select(
-        *[F.col(c) if c in DEDUPE_KEY else F.col(f"_best.{c}").alias(c) for c in out_cols]
-    )
+    return grouped.selectExpr(*[ident(c) if c in DEDUPE_KEY else f"_best.{ident(c)} AS {ident(c)}" for c in out_cols])
 
 
 def payment_join(deduped: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach ``payment_type_name``; trips whose code has no label keep a NULL label.
 
-    The lookup is a small dimension (one row per payment code), so it is
-    broadcast and the trips are not shuffled.
+    The lookup is a small dimension whose size is checked when it is loaded
+    (at most one row per payment code), so it is broadcast and the trips are
+    not shuffled.
     """
-    labels = lookup.select(
-        F.col("payment_type_id").cast("int").alias("_pid"), F.col("payment_type_name")
-    )
-    joined = deduped.join(F.broadcast(labels), deduped["payment_type_id"] == labels["_pid"], "left")
+    labels = lookup.selectExpr("CAST(payment_type_id AS INT) AS _pid", "payment_type_name")
+    joined = deduped.join(F.broadcast(labels), F.expr("payment_type_id = _pid"), "left")
     return joined.drop("_pid")
 
 
-def raw_speed(distance: Column, minutes: Column) -> Column:
+def raw_speed_sql(distance: str = "trip_distance_miles", minutes: str = "trip_duration_minutes") -> str:
     """Miles over hours as an unrounded double, NULL at zero minutes."""
-    hours = minutes.cast("double") / F.lit(60.0)
-    return F.when(hours == 0, F.lit(None).cast("double")).otherwise(distance / hours)
+    hours = f"(CAST({minutes} AS DOUBLE) / 60.0D)"
+    return f"(CASE WHEN {hours} = 0 THEN NULL ELSE {distance} / {hours} END)"
 
 
 def trip_metrics(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Pickup date, rounded measures, minute-boundary duration, speed and tip rate (no filter)."""
-    distance = round2(F.col("trip_distance_miles"))
-    fare = round2(F.col("fare_amount"))
-    tip = round2(F.col("tip_amount"))
-    minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    base = labelled.select(
+    base = labelled.selectExpr(
         "trip_id",
-        F.to_date(F.col("pickup_datetime")).alias("trip_date"),
+        "to_date(pickup_datetime) AS trip_date",
         "taxi_type",
         "pickup_datetime",
         "dropoff_datetime",
         "passenger_count",
-        distance.alias("trip_distance_miles"),
-        minutes.alias("trip_duration_minutes"),
+        f"{round2_sql('trip_distance_miles')} AS trip_distance_miles",
+        f"{minute_boundaries_sql('pickup_datetime', 'dropoff_datetime')} AS trip_duration_minutes",
         "payment_type_name",
-        fare.alias("fare_amount"),
-        tip.alias("tip_amount"),
-        round2(F.col("total_amount")).alias("total_amount"),
-        *[F.col(c) for c in keep],
+        f"{round2_sql('fare_amount')} AS fare_amount",
+        f"{round2_sql('tip_amount')} AS tip_amount",
+        f"{round2_sql('total_amount')} AS total_amount",
+        *[ident(c) for c in keep],
     )
-    speed = round2(raw_speed(F.col("trip_distance_miles"), F.col("trip_duration_minutes")))
-    tip_rate = round2(
-        F.when(F.col("fare_amount") == 0, F.lit(0.0)).otherwise(
-            F.lit(100.0) * F.col("tip_amount") / F.col("fare_amount")
-        )
+    # Speed, tip rate and the outlier filter all read the rounded values; pin
+    # them so the rounding is not copied into every expression that uses it.
+    base = evaluate_once(base)
+    ratios = base.selectExpr(
+        "*",
+        f"{raw_speed_sql()} AS _speed",
+        "CASE WHEN fare_amount = 0 THEN 0.0D ELSE 100.0D * tip_amount / fare_amount END AS _tip_rate",
     )
-    return base.select(
-        *[
-            speed.alias(c) if c == "avg_speed_mph" else tip_rate.alias(c) if c == "tip_rate_pct" else F.col(c)
-            for c in [*STAGED_COLUMNS, *keep]
-        ]
+    derived = {"avg_speed_mph": round2_sql("_speed"), "tip_rate_pct": round2_sql("_tip_rate")}
+    return ratios.selectExpr(
+        *[f"{derived[c]} AS {c}" if c in derived else ident(c) for c in [*STAGED_COLUMNS, *keep]]
     )
 
 
-def outlier_reason() -> Column:
+def outlier_reason_sql() -> str:
     """``duration`` outside 1 to 180 minutes, else ``speed`` above 70 mph, else NULL."""
-    minutes = F.col("trip_duration_minutes")
-    speed = raw_speed(F.col("trip_distance_miles"), minutes)
-    return F.when(~minutes.between(MIN_TRIP_MINUTES, MAX_TRIP_MINUTES), F.lit("duration")).when(
-        ~F.coalesce(speed <= MAX_SPEED_MPH, F.lit(False)), F.lit("speed")
+    return (
+        f"CASE WHEN NOT (trip_duration_minutes BETWEEN {MIN_TRIP_MINUTES} AND {MAX_TRIP_MINUTES}) THEN 'duration' "
+        f"WHEN NOT coalesce({raw_speed_sql()} <= {MAX_SPEED_MPH!r}D, false) THEN 'speed' END"
     )
 
 
-def drop_outliers(metrics: DataFrame) -> DataFrame:
-    """Trips of 1 to 180 minutes whose unrounded speed is at most 70 mph."""
-    return metrics.where(outlier_reason().isNull())
+def outlier_reason() -> Column:
+    return F.expr(outlier_reason_sql())
 
 
-def typed_columns() -> list[str]:
-    return list(TYPED_COLUMNS)
+def drop_outliers(metrics: DataFrame) -> DataFrame:
+    """Trips of 1 to 180 minutes whose unrounded speed is at most 70 mph."""
+    return metrics.where(F.expr(f"({outlier_reason_sql()}) IS NULL"))

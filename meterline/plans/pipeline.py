@@ -30,8 +30,8 @@ from meterline.operators.staging import (
     trip_metrics,
     typed_projection,
 )
-from meterline.schemas import INGESTED_COLUMNS, PICKUP_COLUMNS, STAGED_COLUMNS
-from meterline.sources.landing import LandedTables, file_month
+from meterline.schemas import FILE_MONTH_PATTERN, INGESTED_COLUMNS, PICKUP_COLUMNS, STAGED_COLUMNS
+from meterline.sources.landing import LandedTables
 from meterline.sources.runs import RunWindow, expected_files
 
 
@@ -82,18 +82,12 @@ def ingest_rows(harmonised: DataFrame, window: RunWindow, loaded_at: str) -> Dat
     """Ingestion rows (17 columns) from harmonised rows with ``_source_url``."""
     valid = validity_filter(window_filter(harmonised, window))
     keyed = with_trip_id(fill_defaults(valid))
-    return keyed.select(
-        *[
-            file_month(F.col("file_name")).alias(c)
-            if c == "source_month"
-            else F.col("_source_url").alias(c)
-            if c == "source_url"
-            else F.lit(loaded_at).alias(c)
-            if c == "loaded_at"
-            else F.col(c)
-            for c in INGESTED_COLUMNS
-        ]
-    )
+    lineage = {
+        "source_month": f"regexp_extract(file_name, r'{FILE_MONTH_PATTERN}', 1)",
+        "source_url": "_source_url",
+        "loaded_at": f"'{loaded_at}'",
+    }
+    return keyed.selectExpr(*[f"{lineage[c]} AS {c}" if c in lineage else c for c in INGESTED_COLUMNS])
 
 
 def ingest_plan(

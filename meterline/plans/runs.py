@@ -131,10 +131,10 @@ class TripPipeline:
             raise RunError("no monthly file of the window is available")
         load_id = load_id or uuid.uuid4().hex
         per_file = {
-            f"n{i}": F.count_if((F.col("taxi_type") == s) & (F.col("source_month") == m))
+            f"n{i}": F.expr(f"count_if(taxi_type = '{s}' AND source_month = '{m}')")
             for i, (s, m, _) in enumerate(plan.expected)
         }
-        per_file["days"] = F.collect_set(F.substring("pickup_datetime", 1, 10))
+        per_file["days"] = F.expr("collect_set(substring(pickup_datetime, 1, 10))")
         observed = self.store.append_trips(plan.rows, load_id, per_file)
         rows = int(observed["rows"])
         if rows == 0:
@@ -166,7 +166,7 @@ class TripPipeline:
         if not days:
             return
         self.store.replace_staging_days(clean_plan(self.store.trips_on_days(days), self.store.lookup()), days)
-        day_staging = self.store.staging().where(F.col("trip_date").isin(days))
+        day_staging = self.store.staging_days(days)
         self.store.replace_report_days(aggregates.daily_report(day_staging, ordered=False), days)
 
     def run(

@@ -2,13 +2,16 @@
 
 Tables are Parquet folders under one root:
 
-* ``trips`` – appended, partitioned by ``taxi_type``, ``source_month`` and
-  the ``load_id`` of the run that wrote them, so each run's rows can be
-  counted from file metadata and a retried write replaces only its own load;
+* ``trips`` – appended, partitioned by ``taxi_type`` and ``source_month``;
+  each row carries the ``load_id`` of the run that wrote it, so the folders
+  stay bounded by services x months however many runs append, and a day's
+  rows are found by Parquet min/max statistics on the pickup text;
 * ``trips_clean`` and ``trips_daily_report`` – partitioned by ``trip_date``,
   so a run can rebuild just the pickup days it touched with dynamic partition
   overwrite (both the de-duplication key and the report key fix the pickup
-  day, so a day's rows depend only on that day's ingested rows);
+  day, so a day's rows depend only on that day's ingested rows); rows are
+  rebalanced on the day before writing, so each day gets few files however
+  skewed the days are;
 * ``payment_lookup``, ``checks/<table>``, ``load_audit`` and
   ``ingest_rejects``.
 
@@ -40,12 +43,20 @@ LOAD_ID = "load_id"
 TRIPS_SCHEMA = T.StructType(INGESTED_SCHEMA.fields + [T.StructField(LOAD_ID, T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read_or_none(spark: SparkSession, paths: Sequence[str], schema: T.StructType, base: str | None = None):
+    """The Parquet table at ``paths`` read with a known schema, or None when a path does not exist.
+
+    With the schema given no file footer is opened; only the folders are listed.
+    """
+    reader = spark.read.schema(schema)
+    if base is not None:
+        reader = reader.option("basePath", base)
     try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except Exception:
-        return False
+        return reader.parquet(*paths)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
 
 
 class TripStore:
@@ -61,10 +72,10 @@ class TripStore:
     # -- reading -----------------------------------------------------------
 
     def _read(self, name: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
-        path = self.path(name)
-        if not _exists(self.spark, path):
+        df = _read_or_none(self.spark, [self.path(name)], schema)
+        if df is None:
             return self.spark.createDataFrame([], schema).select(*columns)
-        return self.spark.read.schema(schema).parquet(path).select(*columns)
+        return df.select(*columns)
 
     def lookup(self) -> DataFrame:
         return self._read("payment_lookup", LOOKUP_SCHEMA, LOOKUP_SCHEMA.fieldNames())
@@ -86,6 +97,19 @@ class TripStore:
     def staging(self) -> DataFrame:
         return self._read("trips_clean", STAGED_SCHEMA, STAGED_COLUMNS)
 
+    def staging_days(self, days: Sequence[date]) -> DataFrame:
+        """Staged rows of ``days``, listing only those day partitions."""
+        base = self.path("trips_clean")
+        parts = [f"{base}/trip_date={d.isoformat()}" for d in sorted(set(days))]
+        found = []
+        for p in parts:
+            df = _read_or_none(self.spark, [p], STAGED_SCHEMA, base)
+            if df is not None:
+                found.append(p)
+        if not found:
+            return self.spark.createDataFrame([], STAGED_SCHEMA).select(*STAGED_COLUMNS)
+        return _read_or_none(self.spark, found, STAGED_SCHEMA, base).select(*STAGED_COLUMNS)
+
     def report(self) -> DataFrame:
         return self._read("trips_daily_report", REPORT_SCHEMA, REPORT_COLUMNS).orderBy("trip_date", "taxi_type")
 
@@ -100,8 +124,8 @@ class TripStore:
     def append_trips(self, rows: DataFrame, load_id: str, counts: dict[str, F.Column] | None = None) -> dict:
         """Append one load's rows; returns ``rows`` plus any observed ``counts``.
 
-        Writing a load again (a retried batch) replaces only that load's
-        partitions, so a retry never duplicates rows.
+        An empty load writes no data file, so a run that finds nothing leaves
+        the table as it was.
         """
         obs = Observation(f"load_{load_id}")
         metrics = {"rows": F.count(F.lit(1))}
@@ -109,20 +133,23 @@ class TripStore:
         observed = rows.observe(obs, *[c.alias(k) for k, c in metrics.items()])
         (
             observed.withColumn(LOAD_ID, F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("taxi_type", "source_month", LOAD_ID)
+            .write.mode("append")
+            .partitionBy("taxi_type", "source_month")
             .parquet(self.path("trips"))
         )
         return dict(obs.get)
 
     def keep_only_load(self, load_id: str) -> None:
-        """Discard every load but ``load_id`` (a full refresh)."""
+        """Discard every load but ``load_id`` (a full refresh).
+
+        The kept rows are checkpointed to the shared folder first, so the
+        table can be replaced by what was read from it.
+        """
         kept = self.trips([load_id]).checkpoint(eager=True)
         (
             kept.withColumn(LOAD_ID, F.lit(load_id))
             .write.mode("overwrite")
-            .partitionBy("taxi_type", "source_month", LOAD_ID)
+            .partitionBy("taxi_type", "source_month")
             .parquet(self.path("trips"))
         )
 
@@ -149,6 +176,7 @@ class TripStore:
         obs = Observation(f"replace_{name}")
         (
             df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .hint("rebalance", "trip_date")
             .write.mode("overwrite")
             .partitionBy("trip_date")
             .parquet(self.path(name))
@@ -164,6 +192,7 @@ class TripStore:
         scoped = df.where(F.col("trip_date").isin(days))
         (
             scoped.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days"))
+            .hint("rebalance", "trip_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trip_date")
@@ -173,6 +202,7 @@ class TripStore:
         written = set(result["days"] or [])
         empty = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "trip_date"]))
         for d in days:
-            if d not in written and _exists(self.spark, f"{self.path(name)}/trip_date={d.isoformat()}"):
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/trip_date={d.isoformat()}")
+            part = f"{self.path(name)}/trip_date={d.isoformat()}"
+            if d not in written and _read_or_none(self.spark, [part], empty.schema) is not None:
+                empty.write.mode("overwrite").parquet(part)
         return int(result["rows"])

@@ -30,6 +30,25 @@ from meterline.schemas import FILE_MONTH_PATTERN, SERVICES
 MAX_MANIFEST_ROWS = 1_000_000
 
 
+def too_few_splits(df: DataFrame) -> bool:
+    """Whether a scan has fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, narrow: bool | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    A landing table stored as a few large unsplittable files (one row group
+    each) would otherwise be parsed by a handful of tasks. Scans of many
+    files already have enough splits and are left alone, so no shuffle is
+    added where the input is naturally parallel. ``narrow`` passes a known
+    answer to :func:`too_few_splits`.
+    """
+    if narrow is None:
+        narrow = too_few_splits(df)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if narrow else df
+
+
 def latest_deliveries(landing_files: DataFrame) -> DataFrame:
     """The latest delivery of each file name: ``file_name, taxi_type, file_month, landed_at, checksum_ok``."""
     latest = F.max(F.struct("landed_at", "checksum_ok", "taxi_type", "file_month", "size_bytes"))
@@ -74,6 +93,7 @@ class LandedTables:
     manifest_path: str | None
     source_base: str
     _available: set[str] | None = field(default=None, init=False, repr=False)
+    _narrow: dict[str, bool] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "LandedTables":
@@ -110,7 +130,9 @@ class LandedTables:
 
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """The named files' rows as one frame (one layout per landed table)."""
-        return [self.files(service, file_names)]
+        if service not in self._narrow:
+            self._narrow[service] = too_few_splits(self.raw(service))
+        return [spread(self.files(service, file_names), self._narrow[service])]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.source_base + "/"), file_name_col)
@@ -147,7 +169,7 @@ class MonthlyFiles:
 
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """One frame per distinct file schema among the named files."""
-        return [self.read_group(schema, names) for schema, names in self.file_groups(file_names)]
+        return [spread(self.read_group(schema, names)) for schema, names in self.file_groups(file_names)]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.folder.rstrip("/") + "/"), file_name_col)
