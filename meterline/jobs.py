@@ -549,3 +549,40 @@ def monthly_backfill_loop(spark: SparkSession, folder: str) -> DataFrame:
 def daily_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One run per calendar day of the half-year, each rebuilding the day it loaded."""
     return _loop(spark, folder, "daily", day_windows(date(2024, 1, 1), date(2024, 6, 30)))
+
+
+# -- streaming -----------------------------------------------------------------
+
+
+def _streamed(spark: SparkSession, folder: str, label: str, staging: bool) -> TripPipeline:
+    from meterline.streaming.ingest import landed_sources, run_streams_to_completion
+
+    pipeline = new_pipeline(spark, folder, label)
+    pipeline.seed_lookup()
+    land = landing(spark, folder)
+    run_streams_to_completion(
+        spark,
+        pipeline,
+        landed_sources(folder, BOTH),
+        land.available(),
+        _window(*HALF_YEAR),
+        BOTH,
+        folder,
+        staging=staging,
+    )
+    return pipeline
+
+
+def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows read as streams, harmonised, validated, keyed and appended exactly once."""
+    return _streamed(spark, folder, "stream-ingest", staging=False).store.trips()
+
+
+def streaming_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging kept current as trip rows stream in; the state once the streams are consumed."""
+    return _streamed(spark, folder, "stream-clean", staging=True).store.staging()
+
+
+def streaming_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report kept current as trip rows stream in; the state once the streams are consumed."""
+    return _streamed(spark, folder, "stream-report", staging=True).store.report()

@@ -416,6 +416,8 @@ def oracle_queries() -> dict[str, str]:
         "incremental_day_rebuild": INCREMENTAL_DAY_REBUILD_SQL,
         "monthly_backfill_loop": MONTHLY_BACKFILL_SQL,
         "daily_scheduled_runs": MONTHLY_BACKFILL_SQL,
+        "streaming_clean": CLEAN_TRIPS_SQL,
+        "streaming_daily_report": DAILY_REPORT_SQL,
     }
 
 
