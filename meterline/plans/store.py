@@ -6,12 +6,13 @@ Tables are Parquet folders under one root:
   each row carries the ``load_id`` of the run that wrote it, so the folders
   stay bounded by services x months however many runs append, and a day's
   rows are found by Parquet min/max statistics on the pickup text;
-* ``trips_clean`` and ``trips_daily_report`` – partitioned by ``trip_date``,
-  so a run can rebuild just the pickup days it touched with dynamic partition
-  overwrite (both the de-duplication key and the report key fix the pickup
-  day, so a day's rows depend only on that day's ingested rows); rows are
-  rebalanced on the day before writing, so each day gets few files however
-  skewed the days are;
+* ``trips_clean`` – partitioned by ``trip_date``, so a run can rebuild just
+  the pickup days it touched with dynamic partition overwrite (both the
+  de-duplication key and the report key fix the pickup day, so a day's rows
+  depend only on that day's ingested rows); rows are rebalanced on the day
+  before writing, so each day gets few files however skewed the days are;
+* ``trips_daily_report`` – at most one row per day and service, kept as one
+  small file and merged day by day;
 * ``payment_lookup``, ``checks/<table>``, ``load_audit`` and
   ``ingest_rejects``.
 
@@ -158,13 +159,26 @@ class TripStore:
         return self._replace_all(staged, "trips_clean")
 
     def write_report(self, report: DataFrame) -> int:
-        return self._replace_all(report, "trips_daily_report")
+        """Replace the report: at most one row per day and service, so one small file."""
+        obs = Observation("replace_report")
+        report.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            self.path("trips_daily_report")
+        )
+        return int(obs.get["rows"])
 
     def replace_staging_days(self, staged: DataFrame, days: Sequence[date]) -> int:
         return self._replace_days(staged, "trips_clean", STAGED_SCHEMA, days)
 
     def replace_report_days(self, report: DataFrame, days: Sequence[date]) -> int:
-        return self._replace_days(report, "trips_daily_report", REPORT_SCHEMA, days)
+        """Replace the report rows of ``days``, keeping every other day as written.
+
+        The merged report (a few rows per day) is checkpointed to the shared
+        folder, which cuts its lineage so the table can be rewritten in place.
+        """
+        days = sorted(set(days))
+        kept = self.report().where(~F.col("trip_date").isin(days))
+        merged = kept.unionByName(report.where(F.col("trip_date").isin(days)).select(*REPORT_COLUMNS))
+        return self.write_report(merged.coalesce(1).checkpoint(eager=True))
 
     def write_checks(self, table_name: str, results: DataFrame) -> None:
         results.write.mode("overwrite").parquet(self.path(f"checks/{table_name}"))
