@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.schemas import FILE_MONTH_PATTERN, SERVICES
+from meterline.schemas import DROPOFF_COLUMNS, FILE_MONTH_PATTERN, PICKUP_COLUMNS, SERVICES
 
 # The manifest has one row per delivery of a monthly file, so it is bounded by
 # services x months x redeliveries. Guard against a table that is not one.
@@ -35,18 +35,24 @@ def too_few_splits(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, narrow: bool | None = None) -> DataFrame:
+def spread(df: DataFrame, narrow: bool | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Spread a scan over the cluster's cores when it has fewer splits than cores.
 
     A landing table stored as a few large unsplittable files (one row group
     each) would otherwise be parsed by a handful of tasks. Scans of many
     files already have enough splits and are left alone, so no shuffle is
     added where the input is naturally parallel. ``narrow`` passes a known
-    answer to :func:`too_few_splits`.
+    answer to :func:`too_few_splits`. Rows are hashed on ``keys`` (the trip
+    times), which spreads them evenly and, unlike a round robin, needs no
+    sort to be repeatable when a task is retried.
     """
     if narrow is None:
         narrow = too_few_splits(df)
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if narrow else df
+    if not narrow:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    present = [F.col(f"`{k}`") for k in keys if k in df.columns]
+    return df.repartition(cores, *present) if present else df.repartition(cores)
 
 
 def latest_deliveries(landing_files: DataFrame) -> DataFrame:
@@ -132,7 +138,8 @@ class LandedTables:
         """The named files' rows as one frame (one layout per landed table)."""
         if service not in self._narrow:
             self._narrow[service] = too_few_splits(self.raw(service))
-        return [spread(self.files(service, file_names), self._narrow[service])]
+        keys = [PICKUP_COLUMNS[service], DROPOFF_COLUMNS[service]]
+        return [spread(self.files(service, file_names), self._narrow[service], keys)]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.source_base + "/"), file_name_col)
@@ -169,7 +176,8 @@ class MonthlyFiles:
 
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """One frame per distinct file schema among the named files."""
-        return [spread(self.read_group(schema, names)) for schema, names in self.file_groups(file_names)]
+        keys = [PICKUP_COLUMNS[service], DROPOFF_COLUMNS[service]]
+        return [spread(self.read_group(schema, names), keys=keys) for schema, names in self.file_groups(file_names)]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.folder.rstrip("/") + "/"), file_name_col)

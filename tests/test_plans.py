@@ -29,4 +29,5 @@ def test_staging_plan(spark, data_dir):
 
 def test_ingest_plan_has_no_shuffle_but_the_spread(spark, data_dir):
     text = plan_text(jobs.ingested(spark, str(data_dir / "sf0.001")))
-    assert text.count("Exchange") == text.count("RoundRobinPartitioning")
+    exchanges = [line for line in text.splitlines() if "Exchange" in line]
+    assert all("tpep_pickup_datetime" in e or "lpep_pickup_datetime" in e for e in exchanges)
