@@ -100,6 +100,7 @@ class LandedTables:
     source_base: str
     _available: set[str] | None = field(default=None, init=False, repr=False)
     _narrow: dict[str, bool] = field(default_factory=dict, init=False, repr=False)
+    _schemas: dict[str, T.StructType] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "LandedTables":
@@ -112,8 +113,15 @@ class LandedTables:
         )
 
     def raw(self, service: str) -> DataFrame:
-        """Every delivered row of a service, in its delivered layout."""
-        return self.spark.read.parquet(self.paths[service])
+        """Every delivered row of a service, in its delivered layout.
+
+        The layout is inferred once; later reads pass it explicitly, so they
+        list the table's files afresh without opening a footer.
+        """
+        path = self.paths[service]
+        if service not in self._schemas:
+            self._schemas[service] = self.spark.read.parquet(path).schema
+        return self.spark.read.schema(self._schemas[service]).parquet(path)
 
     def manifest(self) -> DataFrame:
         if self.manifest_path is None:
