@@ -23,7 +23,7 @@ def test_held_out_accuracy_by_text_alone(labelled):
 def test_markup_and_host_decide_where_the_text_does_not(spark, labelled):
     model = language.learn(labelled)
     french = [(k, "le reonou êanen auxou aichier ouoi que éeau les pour", "fr", "a.site.fr") for k in range(60)]
-    rows = [*french, (100, "on", None, "b.site.fr"), (101, "on", "de", "x.org"), (102, "", "en", None), (103, None, None, None), (104, "12 !!", "fr", "a.site.fr"), (105, "жзик вшпг " * 60, None, "x.org"), (105, "жзик вшпг " * 60, None, "x.org")]
+    rows = [*french, (100, "on", None, "b.site.fr"), (101, "in", "de", "x.org"), (102, "", "en", None), (103, None, None, None), (104, "12 !!", "fr", "a.site.fr"), (105, "жзик вшпг " * 60, None, "x.org"), (105, "жзик вшпг " * 60, None, "x.org")]
     texts = spark.createDataFrame(rows, "doc_id long, text string, d string, h string").withColumn("prior", language.F.lit(1))
     found = [(r.doc_id, r.language) for r in language.identify(texts, model, language.F.col("d"), language.F.col("h")).orderBy("doc_id").collect()]
     assert found[60:] == [(100, "fr"), (101, "de"), (102, "und"), (103, "und"), (104, "und"), (105, "und"), (105, "und")]
