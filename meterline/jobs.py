@@ -38,13 +38,13 @@ from meterline.operators.staging import (
     trip_metrics,
     typed_projection,
 )
-from meterline.plans.pipeline import clean_plan, ingest_plan
+from meterline.plans.pipeline import clean_plan, ingest_plan, scan_window
 from meterline.plans.runs import TripPipeline, day_windows, month_windows, typed_lookup
 from meterline.plans.store import TripStore
 from meterline.schemas import HARMONISED_COLUMNS, SERVICES
 from meterline.session import new_store_root
-from meterline.sources.landing import LandedTables, latest_deliveries
-from meterline.sources.runs import RunError, RunWindow, normalise_services, parse_run_requests
+from meterline.sources.landing import LandedTables, available_files, latest_deliveries
+from meterline.sources.runs import RunError, RunWindow, expected_files, parse_run_requests
 
 HALF_YEAR = ("2024-01-01", "2024-06-30")
 BOTH = ("yellow", "green")
@@ -67,20 +67,15 @@ def _window(start: str, end: str) -> RunWindow:
     return RunWindow.parse(start, end)
 
 
-def harmonised_all(spark: SparkSession, folder: str, available_only: bool = True) -> DataFrame:
-    """Every delivered row of both services in the common layout.
+def harmonised_all(spark: SparkSession, folder: str, window: RunWindow | None = None) -> DataFrame:
+    """Every row of available files of both services in the common layout.
 
-    With ``available_only`` rows of files whose latest delivery failed its
-    checksum (or never appears in the manifest) are left out; otherwise an
-    ``_available`` flag column is added.
+    Files are picked, and typed pickup times cut to the ``window``, before the
+    layouts are mapped, so that both reach the scan.
     """
     land = landing(spark, folder)
-    names = land.available()
-    parts = []
-    for service in SERVICES:
-        h = harmonise(land.raw(service), service)
-        flag = F.col("file_name").isin(sorted(names)) if names else F.lit(False)
-        parts.append(h.where(flag) if available_only else h.withColumn("_available", flag))
+    available = available_files(land.manifest())
+    parts = (harmonise(scan_window(land.raw(s).join(available, "file_name", "left_semi"), s, window), s) for s in SERVICES)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -88,7 +83,7 @@ def ingested(
     spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH
 ) -> DataFrame:
     """Ingestion rows of a window without writing them (fixed ``loaded_at``)."""
-    plan = ingest_plan(landing(spark, folder), _window(start, end), normalise_services(services), FIXED_LOADED_AT)
+    plan = ingest_plan(landing(spark, folder), _window(start, end), services, FIXED_LOADED_AT)
     if plan.rows is None:
         raise RunError("no monthly file of the window is available")
     return plan.rows
@@ -147,12 +142,12 @@ def parse_text_money(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_filter_job(spark: SparkSession, folder: str, start: str = "2024-02-01", end: str = "2024-02-29") -> DataFrame:
     """Harmonised rows with both times and a pickup inside the window, whatever their file month."""
-    return window_filter(harmonised_all(spark, folder), _window(start, end)).select(*HARMONISED_COLUMNS)
+    return window_filter(harmonised_all(spark, folder, _window(start, end)), _window(start, end)).select(*HARMONISED_COLUMNS)
 
 
 def validity_filter_job(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1]) -> DataFrame:
     """Windowed harmonised rows that pass the ingest validity rules."""
-    return validity_filter(window_filter(harmonised_all(spark, folder), _window(start, end))).select(
+    return validity_filter(window_filter(harmonised_all(spark, folder, _window(start, end)), _window(start, end))).select(
         *HARMONISED_COLUMNS
     )
 
@@ -196,11 +191,8 @@ def load_audit(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end:
 def ingest_rejects(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH) -> DataFrame:
     """Every raw row the ingest drops, with the first rule it fails, written to a quarantine table."""
     window = _window(start, end)
-    svc = normalise_services(services)
     land = landing(spark, folder)
-    from meterline.sources.runs import expected_files
-
-    wanted = sorted(f for _, _, f in expected_files(window, svc) if f in land.available())
+    wanted = land.available_among([f for _, _, f in expected_files(window, services)])
     parts = []
     for service in SERVICES:
         h = harmonise(land.raw(service), service)
@@ -245,8 +237,7 @@ def select_source_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = latest_deliveries(spark.read.parquet(f"{folder.rstrip('/')}/landing_files.parquet")).select(
         "file_name", F.col("checksum_ok").alias("_ok")
     )
-    # The manifest holds one row per delivered file; the request side is small too.
-    joined = files.join(F.broadcast(manifest), "file_name", "left")
+    joined = files.join(manifest, "file_name", "left")
     return joined.select(
         "run_id", "taxi_type", "source_month", "file_name", F.coalesce(F.col("_ok"), F.lit(False)).alias("available")
     )
@@ -318,11 +309,8 @@ def trip_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def rejection_breakdown(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH) -> DataFrame:
     """Where every raw row goes, per service, monthly file and stage."""
     window = _window(start, end)
-    svc = normalise_services(services)
     land = landing(spark, folder)
-    from meterline.sources.runs import expected_files
-
-    wanted = sorted(f for _, _, f in expected_files(window, svc) if f in land.available())
+    wanted = land.available_among([f for _, _, f in expected_files(window, services)])
     parts = []
     for service in SERVICES:
         h = harmonise(land.raw(service), service)
@@ -535,7 +523,7 @@ def _loop(spark: SparkSession, folder: str, label: str, windows: Sequence[RunWin
     pipeline.seed_lookup()
     for w in windows:
         try:
-            pipeline.run(w, BOTH, incremental=True)
+            pipeline.run(w, BOTH, incremental=True, audit=False)
         except RunError:
             continue
     return pipeline.store.report()
@@ -564,7 +552,7 @@ def _streamed(spark: SparkSession, folder: str, label: str, staging: bool) -> Tr
         spark,
         pipeline,
         landed_sources(folder, BOTH),
-        land.available(),
+        land,
         _window(*HALF_YEAR),
         BOTH,
         folder,

@@ -84,6 +84,10 @@ def late_rows(harmonised: DataFrame) -> DataFrame:
     )
 
 
+#: Reasons that are stages of their own; the others are validity rules of the ingest.
+BEFORE_RULES = ("file_unavailable", "missing_time", "outside_window")
+
+
 def rejection_stages(classified: DataFrame, typed: DataFrame, measure) -> DataFrame:
     """Counts per service, file and stage of where every raw row went.
 
@@ -97,7 +101,7 @@ def rejection_stages(classified: DataFrame, typed: DataFrame, measure) -> DataFr
     """
     ingest_drops = (
         classified.where(F.col("reason").isNotNull())
-        .groupBy("taxi_type", "file_name", F.col("reason").alias("stage"))
+        .groupBy("taxi_type", "file_name", F.when(F.col("reason").isin(*BEFORE_RULES), F.col("reason")).otherwise("ingest_rule").alias("stage"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     passes = business_rule_conditions()
@@ -144,38 +148,14 @@ def rejection_stages(classified: DataFrame, typed: DataFrame, measure) -> DataFr
     return union.where(F.col("row_count") > 0)
 
 
-# Below this many rows a group's distinct ids are counted exactly: a sketch's
-# register collisions could move a small count by more than the 5% allowed.
-EXACT_BELOW_ROWS = 100_000
-
-
-def approx_distinct_trips(ingested: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct trip ids per pickup day and service.
-
-    Large groups use HyperLogLog++ (about 1% standard error, far inside 5%);
-    groups with fewer than ``EXACT_BELOW_ROWS`` rows are counted exactly in a
-    second pass that reads only those groups' rows. The list of small groups
-    is at most one row per day and service, so it is broadcast.
-    """
+def approx_distinct_trips(ingested: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Rows and estimated distinct trip ids per pickup day and service, from one mergeable sketch per group."""
     keyed = ingested.select(
         F.to_date(F.substring("pickup_datetime", 1, 10)).alias("trip_date"), "taxi_type", "trip_id"
     )
-    sketched = keyed.groupBy("trip_date", "taxi_type").agg(
+    return keyed.groupBy("trip_date", "taxi_type").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("trip_id", rsd).cast("double").alias("_sketch"),
-    )
-    small = sketched.where(F.col("row_count") < EXACT_BELOW_ROWS).select("trip_date", "taxi_type")
-    exact = (
-        keyed.join(F.broadcast(small), ["trip_date", "taxi_type"], "left_semi")
-        .distinct()
-        .groupBy("trip_date", "taxi_type")
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    )
-    return sketched.join(exact, ["trip_date", "taxi_type"], "left").select(
-        "trip_date",
-        "taxi_type",
-        "row_count",
-        F.coalesce(F.col("_exact"), F.col("_sketch")).alias("approx_distinct_trip_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", log_buckets)).cast("double").alias("approx_distinct_trip_ids"),
     )
 
 

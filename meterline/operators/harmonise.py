@@ -9,7 +9,6 @@ coerced leniently, and the layouts are combined with ``unionByName``.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import DataFrame
@@ -24,32 +23,26 @@ class MissingColumnError(KeyError):
     """A layout lacks a column that has no default (a pickup or dropoff time)."""
 
 
-def resolve_column(
-    schema: T.StructType, candidates: Iterable[str], required: bool = False
-) -> tuple[str, T.DataType] | None:
-    """The first candidate column present in ``schema`` with its type; None, or an error when required."""
-    fields = {f.name: f.dataType for f in schema.fields}
-    for name in candidates:
-        if name in fields:
-            return name, fields[name]
-    if required:
-        raise MissingColumnError(f"missing required column: expected one of {list(candidates)}")
-    return None
+def layout_columns(schema: T.StructType, service: str) -> dict[str, T.StructField | None]:
+    """The delivered field behind each common column; None for an absent amount or id.
+
+    All absent time columns are reported together.
+    """
+    delivered = {field.name: field for field in schema}
+    times = {"pickup_datetime": [PICKUP_COLUMNS[service]], "dropoff_datetime": [DROPOFF_COLUMNS[service]]}
+    present = {column: [delivered[name] for name in names if name in delivered] for column, names in (NUMERIC_CANDIDATES | times).items()}
+    if absent := [names[0] for column, names in times.items() if not present[column]]:
+        raise MissingColumnError(f"{service} layout without {' and '.join(absent)}")
+    return {column: fields[0] if fields else None for column, fields in present.items()}
 
 
 def harmonised_expressions(schema: T.StructType, service: str, keep: Iterable[str] = ()) -> list[str]:
     """SQL select list mapping one delivered layout onto the common layout."""
-    exprs = {"taxi_type": f"'{service}'"}
-    for name, candidates in NUMERIC_CANDIDATES.items():
-        found = resolve_column(schema, candidates)
-        exprs[name] = "0.0D" if found is None else lenient_double_sql(ident(found[0]), found[1])
-    for name, source in (("pickup_datetime", PICKUP_COLUMNS[service]), ("dropoff_datetime", DROPOFF_COLUMNS[service])):
-        col, dtype = resolve_column(schema, [source], required=True)
-        exprs[name] = lenient_timestamp_sql(ident(col), dtype)
-    exprs["file_name"] = ident("file_name")
-    out = [f"{exprs[c]} AS {ident(c)}" for c in HARMONISED_COLUMNS]
-    out += [ident(k) for k in keep]
-    return out
+    exprs = {"taxi_type": f"'{service}'", "file_name": ident("file_name")}
+    for column, field in layout_columns(schema, service).items():
+        coerce = lenient_double_sql if column in NUMERIC_CANDIDATES else lenient_timestamp_sql
+        exprs[column] = coerce(ident(field.name), field.dataType) if field else "0.0D"
+    return [*(f"{exprs[c]} AS {ident(c)}" for c in HARMONISED_COLUMNS), *map(ident, keep)]
 
 
 def harmonise(df: DataFrame, service: str, keep: Iterable[str] = ()) -> DataFrame:
@@ -76,10 +69,3 @@ def evaluate_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = columns if columns is not None else df.columns
     fields = ", ".join(ident(c) for c in columns)
     return df.selectExpr(f"inline(array(struct({fields})))")
-
-
-def harmonise_all(frames: dict[str, DataFrame], keep: Iterable[str] = ()) -> DataFrame:
-    """Harmonise several layouts, keyed by service, and combine them keeping every row."""
-    keep = list(keep)
-    parts = [harmonise(df, service, keep) for service, df in frames.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -127,12 +127,11 @@ def dedupe(rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
 def payment_join(deduped: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach ``payment_type_name``; trips whose code has no label keep a NULL label.
 
-    The lookup is a small dimension whose size is checked when it is loaded
-    (at most one row per payment code), so it is broadcast and the trips are
-    not shuffled.
+    Spark broadcasts the lookup while it is small, so the trips aren't shuffled,
+    and joins by shuffle beyond that.
     """
     labels = lookup.selectExpr("CAST(payment_type_id AS INT) AS _pid", "payment_type_name")
-    joined = deduped.join(F.broadcast(labels), F.expr("payment_type_id = _pid"), "left")
+    joined = deduped.join(labels, F.expr("payment_type_id = _pid"), "left")
     return joined.drop("_pid")
 
 

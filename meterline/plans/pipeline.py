@@ -4,8 +4,7 @@
 name, harmonises each layout, applies the window and validity rules, fills
 defaults, keys every trip and stamps lineage; no step shuffles.
 ``clean_plan`` types, filters, de-duplicates (one shuffle on the trip key),
-labels (broadcast lookup), measures and drops outliers. ``report_plan``
-aggregates per pickup day and service.
+labels, measures and drops outliers.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.operators import aggregates
 from meterline.operators.harmonise import harmonise
 from meterline.operators.ingest import fill_defaults, in_window, validity_filter, window_filter, with_trip_id
 from meterline.operators.staging import (
@@ -31,7 +29,6 @@ from meterline.operators.staging import (
     typed_projection,
 )
 from meterline.schemas import FILE_MONTH_PATTERN, INGESTED_COLUMNS, PICKUP_COLUMNS, STAGED_COLUMNS
-from meterline.sources.landing import LandedTables
 from meterline.sources.runs import RunWindow, expected_files
 
 
@@ -119,12 +116,3 @@ def clean_plan(ingested: DataFrame, lookup: DataFrame) -> DataFrame:
     deduped = dedupe(business_rules(typed))
     measured = trip_metrics(payment_join(deduped, lookup))
     return drop_outliers(measured).select(*STAGED_COLUMNS)
-
-
-def report_plan(staged: DataFrame) -> DataFrame:
-    """Daily KPI report per pickup day and service."""
-    return aggregates.daily_report(staged)
-
-
-def landed(spark, folder: str) -> LandedTables:
-    return LandedTables.in_folder(spark, folder)

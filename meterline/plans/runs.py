@@ -23,10 +23,8 @@ from meterline.operators import aggregates, quality
 from meterline.plans.pipeline import clean_plan, ingest_plan, utc_now_text
 from meterline.plans.store import TripStore
 from meterline.schemas import LOOKUP_SCHEMA
-from meterline.sources.runs import RunError, RunWindow, expected_files, normalise_services
-
-# The payment lookup is broadcast to every task; refuse one that is not a small dimension.
-MAX_LOOKUP_ROWS = 10_000
+from meterline.schemas import DEFAULT_SERVICES, SERVICES
+from meterline.sources.runs import RunError, RunWindow
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -47,14 +45,12 @@ def typed_lookup(source: DataFrame) -> DataFrame:
     """The payment lookup with a 32-bit id and the label as given, validated.
 
     Raises when an id is missing, not a whole number in 32-bit range, or
-    repeated, when a label is missing, or when the table is too large to be a
-    lookup. Nothing is written by this function.
+    repeated, or when a label is missing. Nothing is written by this function.
     """
     raw_id = F.col("payment_type_id")
     as_double = raw_id.try_cast("double")
     whole = (as_double == F.floor(as_double)) & (as_double >= -2147483648) & (as_double <= 2147483647)
     stats = source.agg(
-        F.count(F.lit(1)).alias("rows"),
         F.count_if(raw_id.isNull()).alias("missing_id"),
         F.count_if(raw_id.isNotNull() & ~F.coalesce(whole, F.lit(False))).alias("bad_id"),
         (F.count(raw_id) - F.count_distinct(as_double)).alias("repeated_id"),
@@ -63,8 +59,6 @@ def typed_lookup(source: DataFrame) -> DataFrame:
     problems = {k: stats[k] for k in ("missing_id", "bad_id", "repeated_id", "missing_name") if stats[k]}
     if problems:
         raise LookupError_(f"payment lookup rejected: {problems}")
-    if stats["rows"] > MAX_LOOKUP_ROWS:
-        raise LookupError_(f"payment lookup has {stats['rows']} rows; a lookup holds at most {MAX_LOOKUP_ROWS}")
     return source.select(
         as_double.cast("int").alias("payment_type_id"), F.col("payment_type_name").cast("string")
     )
@@ -111,7 +105,7 @@ class TripPipeline:
         return self.store.lookup().count()
 
     def plan(self, window: RunWindow, services: Sequence[str] | None, loaded_at: str | None = None):
-        svc = normalise_services(services)
+        svc = [s for s in SERVICES if s in (DEFAULT_SERVICES if services is None else services)]
         if not svc:
             raise RunError("no valid service: use yellow and/or green")
         return svc, ingest_plan(self.landing, window, svc, loaded_at)
@@ -130,25 +124,20 @@ class TripPipeline:
         if plan.rows is None:
             raise RunError("no monthly file of the window is available")
         load_id = load_id or uuid.uuid4().hex
-        per_file = {
-            f"n{i}": F.expr(f"count_if(taxi_type = '{s}' AND source_month = '{m}')")
-            for i, (s, m, _) in enumerate(plan.expected)
-        }
-        per_file["days"] = F.expr("collect_set(substring(pickup_datetime, 1, 10))")
-        observed = self.store.append_trips(plan.rows, load_id, per_file)
+        if full_refresh and plan.rows.isEmpty():
+            raise RunError("no usable row in any monthly file of the window")
+        seen = {"days": F.expr("collect_set(substring(pickup_datetime, 1, 10))")}
+        observed = self.store.write_trips(plan.rows, load_id, seen, replace=full_refresh)
         rows = int(observed["rows"])
         if rows == 0:
             raise RunError("no usable row in any monthly file of the window")
-        if full_refresh:
-            self.store.keep_only_load(load_id)
         audit_rows = []
-        for i, (s, m, f) in enumerate(plan.expected):
-            n = int(observed[f"n{i}"])
-            if f not in plan.available:
-                audit_rows.append((s, m, f, "skipped", None))
-            else:
-                audit_rows.append((s, m, f, "loaded" if n > 0 else "empty", n))
         if audit:
+            written = self.store.trips([load_id]).groupBy("taxi_type", "source_month").count().collect()
+            counts = {(r["taxi_type"], r["source_month"]): r["count"] for r in written}
+            for s, m, f in plan.expected:
+                n = counts.get((s, m), 0) if f in plan.available else None
+                audit_rows.append((s, m, f, "skipped" if n is None else "loaded" if n else "empty", n))
             audit_df = self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA).withColumn("load_id", F.lit(load_id))
             self.store.append_table("load_audit", audit_df)
         days = sorted(date.fromisoformat(d) for d in observed["days"])
@@ -176,9 +165,10 @@ class TripPipeline:
         full_refresh: bool = False,
         incremental: bool = True,
         loaded_at: str | None = None,
+        audit: bool = True,
     ) -> IngestOutcome:
         """One scheduled or backfill run: append the window, then rebuild what it touched."""
-        outcome = self.ingest(window, services, full_refresh, loaded_at)
+        outcome = self.ingest(window, services, full_refresh, loaded_at, audit=audit)
         if full_refresh or not incremental:
             self.rebuild_all()
         else:
@@ -230,7 +220,3 @@ def month_windows(first: date, last: date) -> list[RunWindow]:
 
 def day_windows(first: date, last: date) -> list[RunWindow]:
     return [RunWindow(d, d) for d in RunWindow(first, last).days()]
-
-
-def expected_for(window: RunWindow, services: Sequence[str]) -> list[tuple[str, str, str]]:
-    return expected_files(window, normalise_services(services))

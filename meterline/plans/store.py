@@ -11,8 +11,8 @@ Tables are Parquet folders under one root:
   de-duplication key and the report key fix the pickup day, so a day's rows
   depend only on that day's ingested rows); rows are rebalanced on the day
   before writing, so each day gets few files however skewed the days are;
-* ``trips_daily_report`` – at most one row per day and service, kept as one
-  small file and merged day by day;
+* ``trips_daily_report`` – at most one row per day and service, partitioned by
+  day like staging, so a run replaces only the days it touched;
 * ``payment_lookup``, ``checks/<table>``, ``load_audit`` and
   ``ingest_rejects``.
 
@@ -41,6 +41,8 @@ from meterline.schemas import (
 )
 
 LOAD_ID = "load_id"
+#: Streams append to a table of their own: its commit log would hide rows that batch loads add.
+STREAMED = "trips_streamed"
 TRIPS_SCHEMA = T.StructType(INGESTED_SCHEMA.fields + [T.StructField(LOAD_ID, T.StringType())])
 
 
@@ -83,7 +85,11 @@ class TripStore:
 
     def trips(self, load_ids: Iterable[str] | None = None) -> DataFrame:
         """Ingested rows (17 columns), optionally of some loads only."""
-        df = self._read("trips", TRIPS_SCHEMA, [*INGESTED_COLUMNS, LOAD_ID])
+        columns = [*INGESTED_COLUMNS, LOAD_ID]
+        df = self._read("trips", TRIPS_SCHEMA, columns)
+        streamed = _read_or_none(self.spark, [self.path(STREAMED)], TRIPS_SCHEMA)
+        if streamed is not None:
+            df = df.unionByName(streamed.select(*columns))
         if load_ids is not None:
             df = df.where(F.col(LOAD_ID).isin(list(load_ids)))
         return df.drop(LOAD_ID)
@@ -122,63 +128,44 @@ class TripStore:
     def write_lookup(self, lookup: DataFrame) -> None:
         lookup.write.mode("overwrite").parquet(self.path("payment_lookup"))
 
-    def append_trips(self, rows: DataFrame, load_id: str, counts: dict[str, F.Column] | None = None) -> dict:
-        """Append one load's rows; returns ``rows`` plus any observed ``counts``.
+    def write_trips(self, rows: DataFrame, load_id: str, counts: dict[str, F.Column] | None = None, replace: bool = False) -> dict:
+        """Append one load's rows, or with ``replace`` discard every other load; returns ``rows`` and any ``counts``.
 
-        An empty load writes no data file, so a run that finds nothing leaves
-        the table as it was.
+        Rows are brought together by folder and sorted by pickup time, so that a
+        day's rebuild skips most row groups, and are counted after that shuffle.
+        An empty load writes no data file.
         """
         obs = Observation(f"load_{load_id}")
-        metrics = {"rows": F.count(F.lit(1))}
-        metrics.update(counts or {})
-        observed = rows.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+        metrics = {"rows": F.count(F.lit(1))} | (counts or {})
+        folders = ["taxi_type", "source_month"]
         (
-            observed.withColumn(LOAD_ID, F.lit(load_id))
-            .write.mode("append")
-            .partitionBy("taxi_type", "source_month")
+            rows.hint("rebalance", *folders)
+            .observe(obs, *[c.alias(k) for k, c in metrics.items()])
+            .withColumn(LOAD_ID, F.lit(load_id))
+            .sortWithinPartitions(*folders, "pickup_datetime")
+            .write.mode("overwrite" if replace else "append")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*folders)
             .parquet(self.path("trips"))
         )
+        if replace and _read_or_none(self.spark, [self.path(STREAMED)], TRIPS_SCHEMA) is not None:
+            self.spark.createDataFrame([], TRIPS_SCHEMA).write.mode("overwrite").parquet(self.path(STREAMED))
         return dict(obs.get)
 
-    def keep_only_load(self, load_id: str) -> None:
-        """Discard every load but ``load_id`` (a full refresh).
-
-        The kept rows are checkpointed to the shared folder first, so the
-        table can be replaced by what was read from it.
-        """
-        kept = self.trips([load_id]).checkpoint(eager=True)
-        (
-            kept.withColumn(LOAD_ID, F.lit(load_id))
-            .write.mode("overwrite")
-            .partitionBy("taxi_type", "source_month")
-            .parquet(self.path("trips"))
-        )
-
     def write_staging(self, staged: DataFrame) -> int:
         """Replace the whole staging table; returns the rows written."""
         return self._replace_all(staged, "trips_clean")
 
     def write_report(self, report: DataFrame) -> int:
-        """Replace the report: at most one row per day and service, so one small file."""
-        obs = Observation("replace_report")
-        report.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.path("trips_daily_report")
-        )
-        return int(obs.get["rows"])
+        """Replace the whole report; returns the rows written."""
+        return self._replace_all(report, "trips_daily_report")
 
     def replace_staging_days(self, staged: DataFrame, days: Sequence[date]) -> int:
         return self._replace_days(staged, "trips_clean", STAGED_SCHEMA, days)
 
     def replace_report_days(self, report: DataFrame, days: Sequence[date]) -> int:
-        """Replace the report rows of ``days``, keeping every other day as written.
-
-        The merged report (a few rows per day) is checkpointed to the shared
-        folder, which cuts its lineage so the table can be rewritten in place.
-        """
-        days = sorted(set(days))
-        kept = self.report().where(~F.col("trip_date").isin(days))
-        merged = kept.unionByName(report.where(F.col("trip_date").isin(days)).select(*REPORT_COLUMNS))
-        return self.write_report(merged.coalesce(1).checkpoint(eager=True))
+        """Replace the report rows of ``days`` alone; a stopped run can be repeated without touching other days."""
+        return self._replace_days(report, "trips_daily_report", REPORT_SCHEMA, days)
 
     def write_checks(self, table_name: str, results: DataFrame) -> None:
         results.write.mode("overwrite").parquet(self.path(f"checks/{table_name}"))
@@ -189,9 +176,10 @@ class TripStore:
     def _replace_all(self, df: DataFrame, name: str) -> int:
         obs = Observation(f"replace_{name}")
         (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .hint("rebalance", "trip_date")
+            df.hint("rebalance", "trip_date")
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("trip_date")
             .parquet(self.path(name))
         )
@@ -205,8 +193,8 @@ class TripStore:
         obs = Observation(f"days_{name}")
         scoped = df.where(F.col("trip_date").isin(days))
         (
-            scoped.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days"))
-            .hint("rebalance", "trip_date")
+            scoped.hint("rebalance", "trip_date")
+            .observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trip_date")

@@ -15,45 +15,20 @@ Spark pushes into the Parquet scan.
 
 from __future__ import annotations
 
-import os
+import re
 from dataclasses import dataclass, field
 from typing import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.schemas import DROPOFF_COLUMNS, FILE_MONTH_PATTERN, PICKUP_COLUMNS, SERVICES
-
-# The manifest has one row per delivery of a monthly file, so it is bounded by
-# services x months x redeliveries. Guard against a table that is not one.
-MAX_MANIFEST_ROWS = 1_000_000
-
-
-def too_few_splits(df: DataFrame) -> bool:
-    """Whether a scan has fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, narrow: bool | None = None, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits than cores.
-
-    A landing table stored as a few large unsplittable files (one row group
-    each) would otherwise be parsed by a handful of tasks. Scans of many
-    files already have enough splits and are left alone, so no shuffle is
-    added where the input is naturally parallel. ``narrow`` passes a known
-    answer to :func:`too_few_splits`. Rows are hashed on ``keys`` (the trip
-    times), which spreads them evenly and, unlike a round robin, needs no
-    sort to be repeatable when a task is retried.
-    """
-    if narrow is None:
-        narrow = too_few_splits(df)
-    if not narrow:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    present = [F.col(f"`{k}`") for k in keys if k in df.columns]
-    return df.repartition(cores, *present) if present else df.repartition(cores)
+from meterline.schemas import FILE_MONTH_PATTERN, SERVICES
 
+#: What Spark says of a file without a valid Parquet footer.
+UNREADABLE = re.compile("CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE|is not a Parquet file|UNABLE_TO_INFER_SCHEMA")
 
 def latest_deliveries(landing_files: DataFrame) -> DataFrame:
     """The latest delivery of each file name: ``file_name, taxi_type, file_month, landed_at, checksum_ok``."""
@@ -76,15 +51,6 @@ def available_files(landing_files: DataFrame) -> DataFrame:
     return latest_deliveries(landing_files).where(F.col("checksum_ok")).select("file_name")
 
 
-def available_file_names(landing_files: DataFrame) -> set[str]:
-    """Available file names on the driver, for planning which files a run reads."""
-    names = available_files(landing_files)
-    rows = names.limit(MAX_MANIFEST_ROWS + 1).collect()
-    if len(rows) > MAX_MANIFEST_ROWS:
-        raise ValueError("landing manifest is too large to plan from; is it a manifest?")
-    return {r.file_name for r in rows}
-
-
 @dataclass
 class LandedTables:
     """Landing data held as one table per service plus a delivery manifest.
@@ -98,8 +64,7 @@ class LandedTables:
     paths: dict[str, str]
     manifest_path: str | None
     source_base: str
-    _available: set[str] | None = field(default=None, init=False, repr=False)
-    _narrow: dict[str, bool] = field(default_factory=dict, init=False, repr=False)
+    _available: dict[str, bool] = field(default_factory=dict, init=False, repr=False)
     _schemas: dict[str, T.StructType] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -128,15 +93,18 @@ class LandedTables:
             raise ValueError("these landing tables have no manifest")
         return self.spark.read.parquet(self.manifest_path)
 
-    def available(self) -> set[str]:
-        if self._available is None:
-            self._available = available_file_names(self.manifest())
-        return self._available
-
     def available_among(self, file_names: Sequence[str]) -> list[str]:
-        """The named files whose latest delivery passed its checksum, in the given order."""
-        avail = self.available()
-        return [n for n in file_names if n in avail]
+        """The named files whose latest delivery passed its checksum, in the given order.
+
+        Only the named files' deliveries are looked up; answers are kept, so
+        repeated runs over a month ask once.
+        """
+        asked = [n for n in file_names if n not in self._available]
+        if asked:
+            deliveries = self.manifest().where(F.col("file_name").isin(asked))
+            found = {r.file_name for r in available_files(deliveries).collect()}
+            self._available.update({n: n in found for n in asked})
+        return [n for n in file_names if self._available[n]]
 
     def files(self, service: str, file_names: Sequence[str]) -> DataFrame:
         """Rows of the named monthly files, in the delivered layout."""
@@ -144,10 +112,7 @@ class LandedTables:
 
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """The named files' rows as one frame (one layout per landed table)."""
-        if service not in self._narrow:
-            self._narrow[service] = too_few_splits(self.raw(service))
-        keys = [PICKUP_COLUMNS[service], DROPOFF_COLUMNS[service]]
-        return [spread(self.files(service, file_names), self._narrow[service], keys)]
+        return [self.files(service, file_names)]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.source_base + "/"), file_name_col)
@@ -157,7 +122,8 @@ class LandedTables:
 class MonthlyFiles:
     """Landing data as published monthly Parquet files in one folder.
 
-    A file is available when it exists and its footer can be read. Files whose
+    A file is available when it exists and its footer can be read; damage further
+    inside a file is an error, so that no part of it loads. Files whose
     column types differ are read in separate groups, each with its own schema,
     so drift between months never fails a read; the groups are harmonised
     before they are combined.
@@ -165,18 +131,25 @@ class MonthlyFiles:
 
     spark: SparkSession
     folder: str
+    _schemas: dict[str, T.StructType | None] = field(default_factory=dict, init=False, repr=False)
 
     def _path(self, file_name: str) -> str:
         return f"{self.folder.rstrip('/')}/{file_name}"
 
     def _schema_of(self, file_name: str) -> T.StructType | None:
-        path = self._path(file_name)
-        if not os.path.exists(path) and "://" not in path:
-            return None
-        try:
-            return self.spark.read.parquet(path).schema
-        except Exception:
-            return None
+        """The file's layout; None if it is missing or isn't a readable Parquet file. Other errors are raised."""
+        if file_name not in self._schemas:
+            try:
+                self._schemas[file_name] = self.spark.read.parquet(self._path(file_name)).schema
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._schemas[file_name] = None
+            except (PySparkException, Py4JJavaError) as error:
+                if not UNREADABLE.search(str(error)):
+                    raise
+                self._schemas[file_name] = None
+        return self._schemas[file_name]
 
     def available_among(self, file_names: Sequence[str]) -> list[str]:
         """The named files that exist and whose footer can be read."""
@@ -184,8 +157,7 @@ class MonthlyFiles:
 
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """One frame per distinct file schema among the named files."""
-        keys = [PICKUP_COLUMNS[service], DROPOFF_COLUMNS[service]]
-        return [spread(self.read_group(schema, names), keys=keys) for schema, names in self.file_groups(file_names)]
+        return [self.read_group(schema, names) for schema, names in self.file_groups(file_names)]
 
     def source_url(self, file_name_col) -> F.Column:
         return F.concat(F.lit(self.folder.rstrip("/") + "/"), file_name_col)
@@ -202,11 +174,7 @@ class MonthlyFiles:
 
     def read_group(self, schema: T.StructType, file_names: Sequence[str]) -> DataFrame:
         """Rows of one schema group, with ``file_name`` and ``source_url`` from the file path."""
-        df = (
-            self.spark.read.schema(schema)
-            .option("ignoreCorruptFiles", "true")
-            .parquet(*[self._path(n) for n in file_names])
-        )
+        df = self.spark.read.schema(schema).parquet(*[self._path(n) for n in file_names])
         return df.withColumn("file_name", F.col("_metadata.file_name")).withColumn(
             "_source_url", F.col("_metadata.file_path")
         )

@@ -32,9 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.operators.harmonise import harmonise
 from meterline.operators.ingest import fill_defaults, validity_filter, window_filter, with_trip_id
 from meterline.plans.runs import TripPipeline
-from meterline.plans.store import TripStore
+from meterline.plans.store import LOAD_ID, STREAMED, TRIPS_SCHEMA, TripStore
 from meterline.schemas import FILE_MONTH_PATTERN, INGESTED_COLUMNS
-from meterline.sources.runs import RunWindow, expected_files, normalise_services
+from meterline.sources.runs import RunWindow, expected_files
 
 # loaded_at of a streamed row: the UTC wall clock of its micro-batch.
 BATCH_TIME_SQL = (
@@ -45,41 +45,34 @@ BATCH_TIME_SQL = (
 
 @dataclass
 class StreamSource:
-    """Where a service's landed rows arrive: a folder and a file-name glob."""
+    """Where a service's landed rows arrive: files, or folders of part files, that match a path pattern."""
 
     service: str
-    folder: str
-    glob: str
-    schema_path: str
+    path: str
 
     def read(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        schema = spark.read.parquet(self.schema_path).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", self.glob)
+        schema = spark.read.parquet(self.path).schema
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder)
+        return reader.parquet(self.path)
 
 
 def landed_sources(folder: str, services: Sequence[str]) -> list[StreamSource]:
     """Stream sources over the landed tables of a folder (``{service}_tripdata*.parquet``)."""
-    folder = folder.rstrip("/")
-    return [
-        StreamSource(s, folder, f"{s}_tripdata*.parquet", f"{folder}/{s}_tripdata*.parquet") for s in services
-    ]
+    return [StreamSource(s, f"{folder.rstrip('/')}/{s}_tripdata*.parquet") for s in services]
 
 
 def streamed_ingest_rows(
     spark: SparkSession,
     sources: Sequence[StreamSource],
-    available: set[str],
+    landing,
     window: RunWindow,
     source_base: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The ingestion rows of trip streams, as a streaming DataFrame."""
-    wanted = sorted(
-        f for _, _, f in expected_files(window, [s.service for s in sources]) if f in available
-    )
+    wanted = landing.available_among([f for _, _, f in expected_files(window, [s.service for s in sources])])
     parts = []
     for src in sources:
         raw = src.read(spark, max_files_per_trigger)
@@ -100,13 +93,13 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append streamed ingestion rows to the store's ingestion table, exactly once."""
     writer = (
-        rows.writeStream.format("parquet")
+        rows.withColumn(LOAD_ID, F.lit("stream")).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("taxi_type", "source_month")
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(store.path("trips"))
+    return writer.start(store.path(STREAMED))
 
 
 def rebuild_touched_days(pipeline: TripPipeline):
@@ -129,8 +122,7 @@ def start_staging(
 ) -> StreamingQuery:
     """Keep staging and the report current as ingested rows stream in."""
     store = pipeline.store
-    schema = spark.read.parquet(store.path("trips")).schema
-    ingested = spark.readStream.schema(schema).parquet(store.path("trips"))
+    ingested = spark.readStream.schema(TRIPS_SCHEMA).parquet(store.path(STREAMED))
     writer = ingested.writeStream.foreachBatch(rebuild_touched_days(pipeline)).option(
         "checkpointLocation", checkpoint
     )
@@ -142,7 +134,7 @@ def run_streams_to_completion(
     spark: SparkSession,
     pipeline: TripPipeline,
     sources: Sequence[StreamSource],
-    available: set[str],
+    landing,
     window: RunWindow,
     services: Sequence[str],
     source_base: str,
@@ -150,9 +142,8 @@ def run_streams_to_completion(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume everything that has arrived: ingest, then (optionally) keep staging current."""
-    services = normalise_services(services)
     chosen = [s for s in sources if s.service in services]
-    rows = streamed_ingest_rows(spark, chosen, available, window, source_base, max_files_per_trigger)
+    rows = streamed_ingest_rows(spark, chosen, landing, window, source_base, max_files_per_trigger)
     root = pipeline.store.root
     q = start_ingest(rows, pipeline.store, f"{root}/_checkpoints/ingest")
     q.awaitTermination()

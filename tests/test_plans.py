@@ -27,7 +27,5 @@ def test_staging_plan(spark, data_dir):
     assert "yellow_tripdata_2024-01.parquet" in text and "PushedFilters" in text
 
 
-def test_ingest_plan_has_no_shuffle_but_the_spread(spark, data_dir):
-    text = plan_text(jobs.ingested(spark, str(data_dir / "sf0.001")))
-    exchanges = [line for line in text.splitlines() if "Exchange" in line]
-    assert all("tpep_pickup_datetime" in e or "lpep_pickup_datetime" in e for e in exchanges)
+def test_ingest_plan_has_no_shuffle(spark, data_dir):
+    assert "Exchange" not in plan_text(jobs.ingested(spark, str(data_dir / "sf0.001")))

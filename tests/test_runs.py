@@ -45,7 +45,16 @@ def test_incremental_days_equal_full_rebuild(spark, folder):
     assert incremental == full
 
 
-def test_full_refresh_keeps_only_its_window(spark, folder):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_full_refresh_keeps_only_its_window(spark, folder, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        check_full_refresh(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def check_full_refresh(spark, folder):
     report = jobs.full_refresh_rebuild(spark, folder).collect()
     assert {r.taxi_type for r in report} == {"yellow"}
     assert min(r.trip_date for r in report) >= date(2024, 4, 1)
@@ -89,3 +98,12 @@ def test_daily_runs_equal_monthly_backfill_for_a_month(spark, folder):
     monthly.seed_lookup()
     monthly.run(RunWindow.parse("2024-02-01", "2024-02-10"), ["yellow", "green"])
     assert daily == rows(monthly.store.report())
+
+
+def test_every_raw_row_has_one_stage(spark, folder):
+    stages = {"file_unavailable", "missing_time", "outside_window", "ingest_rule", "business_rule", "duplicate", "outlier", "staged"}
+    found = jobs.rejection_breakdown(spark, folder).collect()
+    assert {r.stage for r in found} <= stages
+    assert sum(r.row_count for r in found if r.stage == "staged") == jobs.staged(spark, folder).count()
+    raw = sum(jobs.landing(spark, folder).raw(s).count() for s in jobs.BOTH)
+    assert sum(r.row_count for r in found) == raw

@@ -11,7 +11,7 @@ import pytest
 from meterline.operators.harmonise import MissingColumnError
 from meterline.plans.pipeline import ingest_plan
 from meterline.sources.landing import MonthlyFiles
-from meterline.sources.runs import RunWindow, normalise_services, parse_run_date, parse_run_requests
+from meterline.sources.runs import RunWindow, parse_run_requests
 from tests.landing_fixture import ts
 
 
@@ -58,28 +58,19 @@ def test_missing_pickup_column_is_an_error(spark, tmp_path):
         ingest_plan(MonthlyFiles(spark, str(tmp_path)), RunWindow.parse("2024-01-01", "2024-01-31"), ["yellow"])
 
 
-def test_run_dates_and_services():
-    assert parse_run_date("2024-02-29T23:59:59Z") == date(2024, 2, 29)
-    assert parse_run_date(" 2024-05-10 08:00:00") == date(2024, 5, 10)
-    assert normalise_services([" Green ", "green", "bus"]) == ["green"]
-    assert normalise_services(None) == ["yellow"]
+def test_months_of_a_window():
     assert RunWindow.parse("2023-12-15", "2024-02-03").months() == ["2023-12", "2024-01", "2024-02"]
 
 
-def test_requested_runs(spark, data_dir):
-    parsed = {r.run_id: r for r in parse_run_requests(
-        spark.read.parquet(str(data_dir / "sf0.001" / "run_requests.parquet"))).collect()}
-    raw = {r.run_id: r for r in spark.read.parquet(str(data_dir / "sf0.001" / "run_requests.parquet")).collect()}
-    for run_id, r in parsed.items():
-        src = raw[run_id]
-        try:
-            start, end = parse_run_date(src.start_date), parse_run_date(src.end_date)
-        except ValueError:
-            start = end = None
-        services = normalise_services(src.taxi_types)
-        if r.error is None:
-            assert (r.window_start, r.window_end, list(r.taxi_types)) == (start, end, services)
-        elif r.error == "no_valid_service":
-            assert services == []
-        elif r.error == "end_before_start":
-            assert end < start
+def test_requested_runs(spark):
+    requests = [  # start, end, services, then what is expected of them
+        ("2024-02-29T23:59:59Z", " 2024-05-10 08:00:00", [" Green ", "green", "bus"], (date(2024, 2, 29), date(2024, 5, 10), ["green"], None)),
+        ("2024-01-01", "2024-01-01", None, (date(2024, 1, 1), date(2024, 1, 1), ["yellow"], None)),
+        ("soon", "2024-01-01", ["yellow"], (None, date(2024, 1, 1), ["yellow"], "invalid_start")),
+        ("2024-01-01", "2024-02-30", ["yellow"], (date(2024, 1, 1), None, ["yellow"], "invalid_end")),
+        ("2024-01-02", "2024-01-01", ["yellow"], (date(2024, 1, 2), date(2024, 1, 1), ["yellow"], "end_before_start")),
+        ("2024-01-01", "2024-01-01", ["bus"], (date(2024, 1, 1), date(2024, 1, 1), [], "no_valid_service")),
+    ]
+    table = spark.createDataFrame([(k, *r[:3], False) for k, r in enumerate(requests)], "run_id long, start_date string, end_date string, taxi_types array<string>, full_refresh boolean")
+    found = {r.run_id: (r.window_start, r.window_end, r.taxi_types, r.error) for r in parse_run_requests(table).collect()}
+    assert found == {k: r[3] for k, r in enumerate(requests)}
