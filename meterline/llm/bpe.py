@@ -24,12 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import table
+from meterline.llm.frames import cut, table
 
 WORD_END = "</w>"
 NO_MERGE = np.iinfo(np.int32).max
-#: Characters of text that are encoded together; words repeat, so more is faster.
-GROUP_CHARS = 8 << 20
+#: Characters of text that are encoded together; words repeat, so more is faster, but takes more memory.
+GROUP_CHARS = 2 << 20
 #: Longer words are merged with a queue, one by one.
 LONG_WORD = 256
 LEXICON_WORDS = 1 << 16
@@ -310,7 +310,7 @@ def tokenizer_file(path: str | None) -> str:
 
 
 def frequent_words(texts: DataFrame, codec: Broadcast, words: int) -> list[str]:
-    """The most frequent words over all texts."""
+    """The most frequent words over all texts, at most so many; of equally frequent words all are taken or none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groups(batches):
@@ -320,8 +320,14 @@ def frequent_words(texts: DataFrame, codec: Broadcast, words: int) -> list[str]:
                     counts.update(found)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-    top = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [row.word for row in top.collect() if row.word not in codec.value.special]
+    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = cut(counts, "words")
+    # how many words reach each frequency; distinct frequencies are few
+    reached = counts.groupBy("n").count().orderBy(F.desc("n")).toPandas()
+    frequent = reached["n"][reached["count"].cumsum() <= words]
+    if frequent.empty:
+        return []
+    return [row.word for row in counts.where(F.col("n") >= int(frequent.min())).select("word").collect() if row.word not in codec.value.special]
 
 
 def _encoded(docs: DataFrame, path: str | None, lexicon_words: int, id_column: str, text_column: str, schema: str, rows) -> DataFrame:
