@@ -78,7 +78,7 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame, contexts: int, disclosur
     pairs = pairs.groupBy("term", "entity").agg(F.count("*").alias("n_contexts"), F.sum("docs").alias("n_both")).where(F.col("n_contexts") >= contexts)
     pairs = cut(pairs, "pairs")
     words = docs.select(F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(body), '\\p{L}{4,}+', 0)"))).alias("term"))
-    totals = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    totals = words.groupBy("term").agg(F.count("*").alias("n_term"))
     entities = nearby.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
     corpus = docs.agg(F.count("*").alias("n_docs"))
     known = pairs.join(totals, "term").join(entities, "entity").join(F.broadcast(corpus))  # one row
