@@ -38,12 +38,12 @@ from meterline.operators.staging import (
     trip_metrics,
     typed_projection,
 )
-from meterline.plans.pipeline import clean_plan, ingest_plan, scan_window
+from meterline.plans.pipeline import clean_plan, ingest_plan, ingest_rows, scan_window
 from meterline.plans.runs import TripPipeline, day_windows, month_windows, typed_lookup
 from meterline.plans.store import TripStore
 from meterline.schemas import HARMONISED_COLUMNS, SERVICES
 from meterline.session import new_store_root
-from meterline.sources.landing import LandedTables, available_files, latest_deliveries
+from meterline.sources.landing import LandedTables, NamedFiles, available_files, latest_deliveries
 from meterline.sources.runs import RunError, RunWindow, expected_files, parse_run_requests
 
 HALF_YEAR = ("2024-01-01", "2024-06-30")
@@ -181,6 +181,18 @@ def ingest_trips(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], en
     return pipeline.store.trips()
 
 
+def ingest_monthly_files(spark: SparkSession, folder: str, start: str = "2024-07-01", end: str = "2024-09-30", services=BOTH) -> DataFrame:
+    """Ingest separately published monthly files whose layouts differ; months that never landed are skipped.
+
+    The folder holds each file as a table of its own, such as ``yellow_2024_07``.
+    """
+    window, folder = _window(start, end), folder.rstrip("/")
+    paths = {name: f"{folder}/{s}_{month.replace('-', '_')}.parquet" for s, month, name in expected_files(window, services)}
+    store = TripStore(spark, new_store_root(spark, "monthly-files"))
+    TripPipeline(store, NamedFiles(spark, folder, paths=paths), payment_types(spark, folder)).ingest(window, services)
+    return store.trips()
+
+
 def load_audit(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH) -> DataFrame:
     """Per expected monthly file of a run: loaded with its rows, empty, or skipped."""
     pipeline = new_pipeline(spark, folder, "audit")
@@ -419,6 +431,56 @@ def check_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return store.checks(quality.REPORT_TABLE)
 
 
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and repeated keys of the lookup, the daily report and the delivery manifest."""
+    manifest = landing(spark, folder).manifest()
+    report = aggregates.daily_report(staged(spark, folder), ordered=False)
+    checks = [
+        audits.primary_key_check(payment_types(spark, folder), "payment_lookup", ["payment_type_id"]),
+        audits.primary_key_check(report, "trips_daily_report", ["trip_date", "taxi_type"]),
+        audits.primary_key_check(manifest, "landing_files", ["file_name"]),
+        audits.primary_key_check(manifest, "landing_files", ["file_name", "landed_at"]),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
+# -- demand and deliveries -------------------------------------------------------
+
+
+def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup zone and day, with each zone's share of the day."""
+    measured = trip_metrics(labelled(spark, folder), keep=["pickup_location_id"])
+    return aggregates.zone_daily_demand(drop_outliers(measured))
+
+
+def vendor_copy_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and service, how many trips were reported by two vendors."""
+    return audits.two_vendor_trips(rule_passing(spark, folder))
+
+
+def service_day_trend(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1]) -> DataFrame:
+    """Trips of each service on every calendar day against the week before."""
+    days = spark.sql(f"SELECT explode(sequence(DATE '{start}', DATE '{end}')) AS trip_date")
+    services = spark.createDataFrame([(s,) for s in BOTH], "taxi_type string")
+    report = aggregates.daily_totals(staged(spark, folder, start=start, end=end))
+    return aggregates.service_day_trend(report, days.join(services))
+
+
+def file_redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """For monthly files delivered twice, the ingested rows that the later delivery added or removed."""
+    first = spark.read.parquet(f"{folder.rstrip('/')}/yellow_superseded.parquet")
+    later = landing(spark, folder).raw("yellow").join(first.select("file_name").distinct(), "file_name", "left_semi")
+
+    def rows(raw: DataFrame) -> DataFrame:
+        named = harmonise(raw, "yellow").withColumn("_source_url", F.col("file_name"))
+        ingested_rows = ingest_rows(named, _window(*HALF_YEAR), FIXED_LOADED_AT)
+        return ingested_rows.withColumnRenamed("source_url", "file_name").drop("source_month", "loaded_at")
+
+    found = audits.delivery_difference(rows(first), rows(later))
+    head = ["file_name", "change", "copies"]
+    return found.select(*head, *(c for c in found.columns if c not in head))
+
+
 # -- runs ----------------------------------------------------------------------
 
 RUN_STATUS_SCHEMA = T.StructType(

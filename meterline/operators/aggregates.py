@@ -154,3 +154,25 @@ def daily_ratios(staged: DataFrame) -> DataFrame:
         f"{round2_sql('_speed')} AS avg_speed_mph",
         f"{round2_sql('_card_tip_rate')} AS tip_rate_pct_card",
     )
+
+
+def zone_daily_demand(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup day and zone, with the zone's share of the day's trips."""
+    zones = trips.groupBy("trip_date", "pickup_location_id").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.expr(f"CAST(sum({to_cents_sql('total_amount')}) AS DOUBLE) / 100.0D AS total_revenue_amount"),
+    )
+    share = F.expr("100.0D * trip_count / sum(trip_count) OVER (PARTITION BY trip_date) AS trip_share_pct")
+    return zones.select("*", share)
+
+
+def service_day_trend(report: DataFrame, days: DataFrame) -> DataFrame:
+    """Trips of every (trip_date, taxi_type) of ``days`` against the mean of the seven days before.
+
+    Days without trips count as zero; the first seven days have nothing to compare with.
+    """
+    counts = days.join(report.select("trip_date", "taxi_type", "trip_count"), ["trip_date", "taxi_type"], "left")
+    counts = counts.withColumn("trip_count", F.expr("coalesce(trip_count, 0L)"))
+    before = "OVER (PARTITION BY taxi_type ORDER BY trip_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    means = counts.selectExpr("*", f"CASE WHEN count(*) {before} = 7 THEN avg(trip_count) {before} END AS prior_week_mean")
+    return means.selectExpr("*", "100.0D * (trip_count - prior_week_mean) / nullif(prior_week_mean, 0) AS change_pct")

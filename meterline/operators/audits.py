@@ -218,3 +218,41 @@ def report_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = ("
     return joined.select(*keys, change.alias("change"), "trip_count_before", "trip_count_after").where(
         F.col("change").isNotNull()
     )
+
+
+def primary_key_check(table: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """One row: how many rows lack a part of the key, and how many complete keys stand in several rows.
+
+    Rows are counted per key before the shuffle, so a key that repeats very
+    often costs no more than others.
+    """
+    missing = " OR ".join(f"`{k}` IS NULL" for k in keys)
+    counts = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.expr("coalesce(sum(_n), 0) AS row_count"),
+        F.expr(f"coalesce(sum(_n) FILTER (WHERE {missing}), 0) AS null_key_rows"),
+        F.expr(f"count_if(_n > 1 AND NOT ({missing})) AS repeated_keys"),
+    )
+    return counts.select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(", ".join(keys)).alias("key_columns"),
+        "row_count",
+        "null_key_rows",
+        "repeated_keys",
+        F.expr("null_key_rows = 0 AND repeated_keys = 0 AS passed"),
+    )
+
+
+def two_vendor_trips(rule_passing: DataFrame) -> DataFrame:
+    """Per pickup day and service: physical trips, and those that two or more vendors reported."""
+    vendors = rule_passing.groupBy(*dedupe_key_columns()).agg(F.expr("min(vendor_id) <> max(vendor_id) AS _several"))
+    return vendors.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.count_if("_several").alias("two_vendor_trips")
+    )
+
+
+def delivery_difference(first: DataFrame, later: DataFrame) -> DataFrame:
+    """Rows that two deliveries hold in different numbers, as ``added`` or ``removed`` copies."""
+    signed = first.withColumn("_copies", F.lit(-1)).unionByName(later.withColumn("_copies", F.lit(1)))
+    difference = signed.groupBy(*first.columns).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0")
+    change = F.when(F.col("_copies") > 0, "added").otherwise("removed")
+    return difference.withColumn("change", change).withColumn("copies", F.abs("_copies")).drop("_copies")

@@ -180,6 +180,25 @@ class MonthlyFiles:
         )
 
 
+@dataclass
+class NamedFiles(MonthlyFiles):
+    """Monthly files of which some are stored under other paths, as ``paths`` says by file name."""
+
+    paths: dict[str, str] = field(default_factory=dict)
+
+    def _path(self, file_name: str) -> str:
+        return self.paths.get(file_name) or super()._path(file_name)
+
+    def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
+        """One frame per named file, in its own layout."""
+        return [
+            self.spark.read.parquet(self._path(name))
+            .withColumn("file_name", F.lit(name))
+            .withColumn("_source_url", F.lit(self._path(name)))
+            for name in file_names
+        ]
+
+
 def file_month(file_name_col) -> F.Column:
     """``YYYY-MM`` named in a monthly file name."""
     return F.regexp_extract(file_name_col, FILE_MONTH_PATTERN, 1)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterline import jobs
 from meterline.operators.harmonise import MissingColumnError
 from meterline.plans.pipeline import ingest_plan
 from meterline.sources.landing import MonthlyFiles
@@ -74,3 +75,12 @@ def test_requested_runs(spark):
     table = spark.createDataFrame([(k, *r[:3], False) for k, r in enumerate(requests)], "run_id long, start_date string, end_date string, taxi_types array<string>, full_refresh boolean")
     found = {r.run_id: (r.window_start, r.window_end, r.taxi_types, r.error) for r in parse_run_requests(table).collect()}
     assert found == {k: r[3] for k, r in enumerate(requests)}
+
+
+def test_published_files_load_alike_alone_and_together(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    both = jobs.ingest_monthly_files(spark, folder).drop("loaded_at")
+    assert {(r.taxi_type, r.source_month) for r in both.select("taxi_type", "source_month").distinct().collect()} == {(s, m) for s in ("yellow", "green") for m in ("2024-07", "2024-08")}
+    assert both.where("taxi_type = 'green' AND source_month = '2024-08' AND tolls_amount <> 0").isEmpty()
+    green = jobs.ingest_monthly_files(spark, folder, services=["green"]).drop("loaded_at")
+    assert sorted(map(tuple, green.collect())) == sorted(map(tuple, both.where("taxi_type = 'green'").collect()))
