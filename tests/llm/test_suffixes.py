@@ -40,3 +40,16 @@ def test_whole_table(spark, data_dir):
     docs = {r.doc_id: (r.text or "").encode() for r in suffixes.table(spark, folder, "documents").collect()}
     found = {r.doc_id: (r.n_removed, r.n_spans, r.kept_sha256) for r in suffixes.document_repeats(spark, folder).collect()}
     assert found == {i: (sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest()) for i, (runs, kept) in plain(docs).items()}
+
+
+def test_many_blocks_and_parts(spark, documents, monkeypatch):
+    """Copies, overlaps and repeated ids that lie in different blocks, with names spread over several parts."""
+    monkeypatch.setattr(suffixes, "PART_BYTES", 4000)
+    words = ["".join(chr(97 + (k * k + j * k) % 26) for k in range(3, 12)) for j in range(40)]
+    texts = [" ".join(words[(i * i + j * (1 + i % 3)) % 40] for j in range(i % 37)) for i in range(160)]
+    docs = documents(texts + texts[:20]).repartition(9)
+    found = {r.doc_id: ([tuple(run) for run in r.runs], bytes(r.kept)) for r in suffixes.remove_repeats(docs).collect()}
+    assert found == plain({i: t.encode() for i, t in enumerate(texts + texts[:20], 1)})
+    same = documents([texts[30] + "!", texts[30], texts[30], texts[30]], ids=[5, 5, None, 7]).repartition(4)
+    assert sorted((r.doc_id or 0, len(r.runs)) for r in suffixes.remove_repeats(same).collect()) == [(0, 0), (5, 0), (5, 0), (7, 1)]
+    print("arrow batch bytes", spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", "none"))
