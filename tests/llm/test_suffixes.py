@@ -52,4 +52,3 @@ def test_many_blocks_and_parts(spark, documents, monkeypatch):
     assert found == plain({i: t.encode() for i, t in enumerate(texts + texts[:20], 1)})
     same = documents([texts[30] + "!", texts[30], texts[30], texts[30]], ids=[5, 5, None, 7]).repartition(4)
     assert sorted((r.doc_id or 0, len(r.runs)) for r in suffixes.remove_repeats(same).collect()) == [(0, 0), (5, 0), (5, 0), (7, 1)]
-    print("arrow batch bytes", spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", "none"))
