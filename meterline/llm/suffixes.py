@@ -50,10 +50,13 @@ def unsqueeze(packed: bytes, n: int, kind: type) -> np.ndarray:
 
 
 class Names:
-    """Names of strings in one block, each once, in the order of their parts, with the first document that holds it."""
+    """Names of strings in one block, each once, in the order of their parts, with the first document that holds it.
+
+    The strings must come in the order of their documents.
+    """
 
     def __init__(self, part: np.ndarray, name: np.ndarray, doc: np.ndarray):
-        order = np.lexsort((doc, name, part))
+        order = np.lexsort((name, part))  # stable, so the first document stays first
         part, name, sorted_doc = part[order], name[order], doc[order]
         new = np.ones(len(order), bool)
         new[1:] = (part[1:] != part[:-1]) | (name[1:] != name[:-1])
@@ -64,7 +67,7 @@ class Names:
 
     def packed(self, block: int, with_docs: bool) -> Iterator[tuple]:
         """(part, block, n, names, docs) of every part with names."""
-        edges = np.append(np.flatnonzero(np.diff(self.part, prepend=-1)), len(self.part))
+        edges = np.append(np.flatnonzero(np.append(True, self.part[1:] != self.part[:-1])[:len(self.part)]), len(self.part))
         for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             steps = np.diff(self.name[low:high], prepend=self.name.dtype.type(0))
             yield int(self.part[low]), block, high - low, squeeze(steps), squeeze(self.first[low:high]) if with_docs else None
@@ -82,7 +85,7 @@ def name_strings(text: bytes, at: np.ndarray, length: int, parts: int) -> tuple[
         name ^= name >> np.uint64(32)
         part = (part + word) * np.uint64(0xC2B2AE3D27D4EB4F)
         part ^= part >> np.uint64(29)
-    return (part % np.uint64(parts)).astype(np.int32), name * np.uint64(0xD6E8FEB86659FD93)
+    return (part % np.uint64(parts)).astype(np.min_scalar_type(parts)), name * np.uint64(0xD6E8FEB86659FD93)
 
 
 def any_within(marks: np.ndarray, before: int, after: int) -> np.ndarray:
@@ -115,7 +118,7 @@ def search(ids: list[int | None], texts: list[bytes], length: int, parts: int) -
     doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     left = np.repeat(np.where(active, ends, 0), sizes) - np.arange(len(doc))  # bytes up to the document's end
     period, cover = (PERIOD, COVER) if length >= PERIOD + 7 else (1, [0])
-    sampled = np.flatnonzero(np.isin(np.arange(period), cover)[np.arange(len(doc)) % period] & (left > length - period))
+    sampled = np.flatnonzero(np.resize(np.isin(np.arange(period), cover), len(doc)) & (left > length - period))
     part, name = name_strings(text, sampled, length - period + 1, parts)
     names = Names(part, (name >> np.uint64(32)).astype(np.uint32), numbers[doc[sampled]])
     known = yield names
@@ -145,25 +148,30 @@ def resumed(row: dict, length: int, parts: int) -> tuple[Generator, Names | np.n
 
 
 def in_blocks(docs: DataFrame, parts: int) -> DataFrame:
-    """Documents (doc_id, body) as a table of blocks (block, ids, texts), bucketed by block."""
+    """Documents (doc_id, body) as a table of blocks (block, ids, texts), in the order of ids and bucketed by block."""
+
+    def as_row(block: int, held: list[tuple]) -> pa.RecordBatch:
+        held.sort(key=lambda row: (row[0] is not None, row[0] or 0))
+        ids, texts = zip(*held, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary()))], ["block", "ids", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary())]
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for doc_id, body in zip(*batch.columns, strict=True):
-                ids.append(doc_id.as_py())
-                texts.append(body.as_py())
-                size += len(texts[-1])
+                held.append((doc_id.as_py(), body.as_py()))
+                size += len(held[-1][1])
                 if size >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((block, ids, texts), kinds, strict=True)], ["block", "ids", "texts"])
-                    block, ids, texts, size = block + 1, [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((block, ids, texts), kinds, strict=True)], ["block", "ids", "texts"])
+                    yield as_row(block, held)
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield as_row(block, held)
 
     name = f"text_blocks_{uuid.uuid4().hex}"
     blocks = docs.mapInArrow(run, "block long, ids array<long>, texts array<binary>")
-    blocks.write.bucketBy(parts, "block").option("compression", "zstd").option("path", new_store_root(docs.sparkSession, "blocks")).saveAsTable(name)
+    # Spark shuffles a bucketed table all the same if it has fewer buckets than a shuffle has partitions.
+    buckets = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_store_root(docs.sparkSession, "blocks")).saveAsTable(name)
     return docs.sparkSession.table(name)
 
 
