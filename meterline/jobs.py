@@ -39,11 +39,11 @@ from meterline.operators.staging import (
     typed_projection,
 )
 from meterline.plans.pipeline import clean_plan, ingest_plan, ingest_rows, scan_window
-from meterline.plans.runs import TripPipeline, day_windows, month_windows, typed_lookup
+from meterline.plans.runs import TripPipeline, day_windows, month_windows, read_lookup_csv, typed_lookup
 from meterline.plans.store import TripStore
 from meterline.schemas import HARMONISED_COLUMNS, SERVICES
 from meterline.session import new_store_root
-from meterline.sources.landing import LandedTables, NamedFiles, available_files, latest_deliveries
+from meterline.sources.landing import EarlierDeliveries, LandedTables, NamedFiles, available_files, latest_deliveries
 from meterline.sources.runs import RunError, RunWindow, expected_files, parse_run_requests
 
 HALF_YEAR = ("2024-01-01", "2024-06-30")
@@ -481,6 +481,38 @@ def file_redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(*head, *(c for c in found.columns if c not in head))
 
 
+def redelivery_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The half-year loaded with the first delivery of each file, then the later ones applied: report rows that changed."""
+    first = spark.read.parquet(f"{folder.rstrip('/')}/yellow_superseded.parquet")
+    window = _window(*HALF_YEAR)
+    pipeline = new_pipeline(spark, folder, "redelivery")
+    current = pipeline.landing
+    pipeline.landing = EarlierDeliveries.in_folder(spark, folder)
+    pipeline.landing.superseded["yellow"] = first
+    pipeline.seed_lookup()
+    pipeline.run(window, BOTH, incremental=False)
+    before = pipeline.store.report().checkpoint()
+    pipeline.landing = current
+    months = {name: month for _, month, name in expected_files(window, ["yellow"])}
+    again = [r.file_name for r in first.where(F.col("file_name").isin(list(months))).select("file_name").distinct().collect()]
+    for name in current.available_among(sorted(again)):
+        pipeline.apply_redelivery(window, "yellow", months[name])
+    shown = {"trip_count": "trip_count", "total_revenue_amount": "total_revenue"}
+    return audits.report_states(before, pipeline.store.report(), shown).where("change IS NOT NULL")
+
+
+def lookup_correction(spark: SparkSession, folder: str, first_lookup: str) -> DataFrame:
+    """Cash and card figures of the daily report with a lookup from the CSV file ``first_lookup``, and with the landed one."""
+    pipeline = new_pipeline(spark, folder, "relabel")
+    corrected, pipeline.lookup_source = pipeline.lookup_source, read_lookup_csv(spark, first_lookup)
+    pipeline.seed_lookup()
+    pipeline.run(_window(*HALF_YEAR), BOTH, incremental=False)
+    before = pipeline.store.report().checkpoint()
+    pipeline.replace_lookup(corrected)
+    shown = {c: c for c in ("cash_trip_count", "card_trip_count", "tip_rate_pct_card")}
+    return audits.report_states(before, pipeline.store.report(), shown).drop("change")
+
+
 # -- runs ----------------------------------------------------------------------
 
 RUN_STATUS_SCHEMA = T.StructType(

@@ -220,6 +220,20 @@ def report_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = ("
     )
 
 
+def report_states(before: DataFrame, after: DataFrame, shown: dict[str, str]) -> DataFrame:
+    """Every row of two states of the daily report: what happened to it, and the ``shown`` columns in each state.
+
+    ``change`` is ``added``, ``removed``, ``changed`` or NULL for an equal row.
+    ``shown`` maps report columns to the names they get before ``_before`` and ``_after``.
+    """
+    keys = ["trip_date", "taxi_type"]
+    measures = F.struct(*(c for c in before.columns if c not in keys))
+    both = before.select(*keys, measures.alias("_b")).join(after.select(*keys, measures.alias("_a")), keys, "full")
+    change = F.expr("CASE WHEN _b IS NULL THEN 'added' WHEN _a IS NULL THEN 'removed' WHEN NOT (_b <=> _a) THEN 'changed' END")
+    values = [F.col(f"{state}.{c}").alias(f"{name}_{when}") for c, name in shown.items() for state, when in (("_b", "before"), ("_a", "after"))]
+    return both.select(*keys, change.alias("change"), *values)
+
+
 def primary_key_check(table: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows lack a part of the key, and how many complete keys stand in several rows.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.operators import aggregates, quality
-from meterline.plans.pipeline import clean_plan, ingest_plan, utc_now_text
+from meterline.operators.audits import delivery_difference
+from meterline.plans.pipeline import clean_plan, harmonised_sources, ingest_plan, ingest_rows, utc_now_text
 from meterline.plans.store import TripStore
 from meterline.schemas import LOOKUP_SCHEMA
 from meterline.schemas import DEFAULT_SERVICES, SERVICES
@@ -149,15 +151,44 @@ class TripPipeline:
         report = self.store.write_report(aggregates.daily_report(self.store.staging(), ordered=False))
         return staged, report
 
-    def rebuild_days(self, days: Sequence[date]) -> None:
-        """Rebuild only the staging and report rows of ``days``."""
+    def rebuild_days(self, days: Sequence[date], trips: DataFrame | None = None) -> None:
+        """Rebuild only the staging and report rows of ``days``, from all ingested rows or from ``trips``."""
         days = sorted(set(days))
         if not days:
             return
-        self.store.replace_staging_days(clean_plan(self.store.trips_on_days(days), self.store.lookup()), days)
+        self.store.replace_staging_days(clean_plan(self.store.trips_on_days(days, trips), self.store.lookup()), days)
         day_staging = self.store.staging_days(days)
         self.store.replace_report_days(aggregates.daily_report(day_staging, ordered=False), days)
 
+    def replace_lookup(self, source: DataFrame) -> None:
+        """Put a corrected payment lookup in place and relabel staging and report; trips are not ingested again."""
+        self.lookup_source = source
+        self.seed_lookup()
+        self.rebuild_all()
+
+    def apply_redelivery(self, window: RunWindow, service: str, month: str) -> list[date]:
+        """Take over a monthly file that landed again; returns the days whose ingested rows differ.
+
+        ``window`` spans the runs that loaded the file. Only the days that differ
+        are rebuilt. The ingested rows are replaced last, so a run that stopped
+        midway finds the same days when it is repeated, and a delivery that is
+        already in place changes nothing. Rows that streams loaded are left alone.
+        """
+        name = f"{service}_tripdata_{month}.parquet"
+        if not self.landing.available_among([name]):
+            raise RunError(f"{name} is not available")
+        sources = harmonised_sources(self.landing, service, [name], window)
+        later = reduce(DataFrame.unionByName, (ingest_rows(h, window, utc_now_text()) for h in sources))
+        of_file = (F.col("taxi_type") == service) & (F.col("source_month") == month)
+        trips = self.store.trips()
+        difference = delivery_difference(trips.where(of_file).drop("loaded_at"), later.drop("loaded_at"))
+        changed = difference.select(F.to_date(F.substring("pickup_datetime", 1, 10)).alias("day")).distinct().collect()
+        days = sorted(row.day for row in changed)
+        if days:
+            self.rebuild_days(days, trips.where(~of_file).unionByName(later))
+            self.store.replace_file(later, service, month, uuid.uuid4().hex)
+        return days
+
     def run(
         self,
         window: RunWindow,

@@ -94,12 +94,12 @@ class TripStore:
             df = df.where(F.col(LOAD_ID).isin(list(load_ids)))
         return df.drop(LOAD_ID)
 
-    def trips_on_days(self, days: Sequence[date]) -> DataFrame:
-        """Ingested rows whose pickup falls on one of ``days``."""
+    def trips_on_days(self, days: Sequence[date], trips: DataFrame | None = None) -> DataFrame:
+        """Ingested rows, or those of ``trips``, whose pickup falls on one of ``days``."""
         texts = sorted({d.isoformat() for d in days})
         upper = (max(days) + timedelta(days=1)).isoformat()
         in_range = (F.col("pickup_datetime") >= texts[0]) & (F.col("pickup_datetime") < upper)
-        return self.trips().where(in_range & F.substring("pickup_datetime", 1, 10).isin(texts))
+        return (self.trips() if trips is None else trips).where(in_range & F.substring("pickup_datetime", 1, 10).isin(texts))
 
     def staging(self) -> DataFrame:
         return self._read("trips_clean", STAGED_SCHEMA, STAGED_COLUMNS)
@@ -152,6 +152,13 @@ class TripStore:
             self.spark.createDataFrame([], TRIPS_SCHEMA).write.mode("overwrite").parquet(self.path(STREAMED))
         return dict(obs.get)
 
+    def replace_file(self, rows: DataFrame, service: str, month: str, load_id: str) -> None:
+        """Replace all ingested rows of one monthly file; those of other files stay as written."""
+        file_rows = rows.withColumn(LOAD_ID, F.lit(load_id)).drop("taxi_type", "source_month")
+        file_rows.sortWithinPartitions("pickup_datetime").write.mode("overwrite").parquet(
+            f"{self.path('trips')}/taxi_type={service}/source_month={month}"
+        )
+
     def write_staging(self, staged: DataFrame) -> int:
         """Replace the whole staging table; returns the rows written."""
         return self._replace_all(staged, "trips_clean")

@@ -118,6 +118,24 @@ class LandedTables:
         return F.concat(F.lit(self.source_base + "/"), file_name_col)
 
 
+@dataclass
+class EarlierDeliveries(LandedTables):
+    """Landed tables as they stood before some files were delivered again.
+
+    ``superseded`` maps a service to the rows of the earlier deliveries; they
+    take the place of all rows that the same files hold now.
+    """
+
+    superseded: dict[str, DataFrame] = field(default_factory=dict)
+
+    def raw(self, service: str) -> DataFrame:
+        rows = super().raw(service)
+        earlier = self.superseded.get(service)
+        if earlier is None:
+            return rows
+        return rows.join(earlier.select("file_name").distinct(), "file_name", "left_anti").unionByName(earlier)
+
+
 @dataclass
 class MonthlyFiles:
     """Landing data as published monthly Parquet files in one folder.
