@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cosine within cells of spherical k-means.
 
 The cells' centres are fitted on a bounded sample; every vector is assigned to
-its nearest centre. A vector close to the border of another cell visits that
-cell too, so that pairs across borders meet. Within cells, blocks of vectors are
-multiplied in double precision.
+its nearest centre. A vector visits every other cell whose border is near enough
+for a linked vector to lie beyond it, so that all pairs across borders meet.
+Where vectors spread so widely that most visit most cells, they share one cell.
+Within cells, blocks of vectors are multiplied in double precision.
 """
 
 from __future__ import annotations
@@ -43,6 +44,15 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def reach(threshold: float) -> float:
+    """How far from a cell's border a unit vector may lie and still link with one beyond it.
+
+    Borders pass through the origin, so a vector at the distance d is at least
+    arcsin(d) away from all beyond, and links span at most arccos(threshold).
+    """
+    return float(np.sqrt(1 - min(max(threshold, 0.0), 1.0) ** 2)) + 1e-7
+
+
 def cells_of(vectors: np.ndarray, centres: np.ndarray, overlap: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, cell, home): the nearest cell of each unit vector, and those whose border lies within ``overlap``."""
     product = vectors @ centres.T
@@ -54,6 +64,15 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, overlap: float) -> tuple[
     return row, cell, cell == home[row]
 
 
+def worthwhile(sample: np.ndarray, centres: np.ndarray, margin: float, n: int, slice_rows: int) -> bool:
+    """Whether visits to cells move fewer of ``n`` vectors than slices that all meet; judged by a sample."""
+    members = np.zeros(len(centres))
+    for start in range(0, len(sample), 2048):
+        members += np.bincount(cells_of(sample[start:start + 2048], centres, margin)[1], minlength=len(centres))
+    members *= n / len(sample)
+    return (members * np.ceil(members / slice_rows)).sum() < n * np.ceil(n / slice_rows)
+
+
 def assign(classes: DataFrame, centres: dict[int, np.ndarray], overlap: float) -> DataFrame:
     """Every class in its cells; vectors of another length have cells of their own."""
     shared = classes.sparkSession.sparkContext.broadcast(centres)
@@ -91,29 +110,31 @@ def link_tile(tile: dict[str, np.ndarray], threshold: float) -> pa.RecordBatch:
     vectors, ids, part = units(tile["vector"]), tile["representative"], tile["slice"]
     across = tile["tile_a"][0] != tile["tile_b"][0]
     label, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    home = np.flatnonzero(tile["home"])
-    for start in range(0, len(home), 512):
-        rows = home[start:start + 512]
-        near = vectors[rows] @ vectors.T >= threshold
-        near &= (part[rows][:, None] != part) == across
-        near[np.arange(len(rows)), rows] = False
-        counts[rows] = near @ tile["n"]
-        a, b = np.nonzero(near)
-        if len(a):
-            label = lowest_labels(len(ids), label[rows[a]], label[b])[label]
+    for own in np.unique(part):
+        home = np.flatnonzero(tile["home"] & (part == own))
+        others = np.flatnonzero((part != own) == across)
+        facing, n = vectors[others].T, tile["n"][others]
+        for start in range(0, len(home), 512):
+            rows = home[start:start + 512]
+            near = vectors[rows] @ facing >= threshold
+            if not across:
+                near[np.arange(len(rows)), np.searchsorted(others, rows)] = False
+            counts[rows] = near @ n
+            a, b = np.nonzero(near)
+            if len(a):
+                label = lowest_labels(len(ids), label[rows[a]], label[others[b]])[label]
     linked = np.flatnonzero((counts > 0) | (label != np.arange(len(ids))))
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]]), pa.array(counts[linked])], ["a", "b", "n"])
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.95, overlap: float = 0.08, sample: int = SAMPLE, slice_rows: int = SLICE, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample: int = SAMPLE, slice_rows: int = SLICE, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) per vector.
 
     Vectors link if their cosine is at least ``threshold``. Those that are null,
     empty, zero or hold null or non-finite components link with nothing, as do
     vectors of different lengths with each other. Equal vectors are compared once
-    and all count. ``overlap`` is the distance from a cell's border within which a
-    vector visits it; larger values find more of the pairs across borders at more
-    cost. Repeated rows come back as often as they came; other columns are ignored.
+    and all count. Repeated rows come back as often as they came; other columns are
+    ignored.
     """
     column = F.col("vector")
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(column, lambda x: x != 0)
@@ -121,12 +142,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, overlap: float
     rows = rows.withColumn("usable", F.coalesce(finite, F.lit(False))).withColumn("key", F.when(F.col("usable"), F.xxhash64("vector"))).withColumn("key2", F.when(F.col("usable"), F.xxhash64(F.lit(1), "vector")))
     classes = cut(rows.where("usable").groupBy("key", "key2").agg(F.min("vec_id").alias("representative"), F.count("*").alias("n"), F.first("vector").alias("vector")), "vectors")
     drawn = classes.orderBy(F.xxhash64("representative")).limit(sample).select("vector").toPandas()["vector"].to_numpy()
-    cells = int(np.ceil(np.sqrt(classes.count())))
+    total = classes.count()
+    cells = int(np.ceil(np.sqrt(total)))
     centres = {}
     for length in {len(v) for v in drawn}:
         own = units([v for v in drawn if len(v) == length])
-        centres[length] = fit_centres(own, max(1, min(cells, len(own) // 16)))
-    found = cut(compare(assign(classes.select("representative", "n", "vector"), centres, overlap), threshold, slice_rows), "near")
+        fitted = fit_centres(own, max(1, min(cells, len(own) // 16)))
+        if worthwhile(own, fitted, reach(threshold), total * len(own) // len(drawn), slice_rows):
+            centres[length] = fitted
+    found = cut(compare(assign(classes.select("representative", "n", "vector"), centres, reach(threshold)), threshold, slice_rows), "near")
     ends = components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("n").alias("links"))
     groups = classes.select("key", "key2", "n", "representative").join(ends, F.col("representative") == F.col("node"), "left").join(counts, F.col("representative") == F.col("a"), "left")

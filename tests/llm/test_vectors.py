@@ -40,6 +40,14 @@ def test_groups_equal_all_cosines(spark):
     assert found(spark, rows, slice_rows=40) == expected
 
 
+def test_links_across_cells_when_vectors_vary_in_few_directions(spark):
+    rng = np.random.default_rng(6)
+    flat = rng.normal(size=(900, 3)) @ rng.normal(size=(3, 24))
+    rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(flat)]
+    assert found(spark, rows) == plain(rows)
+    assert found(spark, rows, slice_rows=60) == plain(rows)
+
+
 def test_empty_table(spark):
     assert found(spark, []) == {}
 
