@@ -2,9 +2,9 @@
 
 Addresses, numbers and cards are found by pattern. Beyond them, the corpus tells
 which terms reveal a protected value: if most documents with a term mention the
-same value nearby, reading the term discloses the value. Terms that disclose
-more than a threshold of information are marked too, and generalised when the
-text is sanitised. Everything runs as SQL expressions.
+same value, reading the term discloses the value. Terms that disclose more than
+a threshold of information are marked wherever they stand, and generalised when
+the text is sanitised. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import cut, table
-from meterline.llm.spans import listed, spans
+from meterline.llm.spans import listed, quoted, spans, spans_by
 
 #: Kinds of personal data in the order in which they are listed. A match starts where
 #: a run of its letters starts or the last match ended; nothing is scanned twice.
@@ -38,7 +38,7 @@ VALID = {
 #: Without this character a text can't hold the kind.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KIND_SPANS = "ARRAY<STRUCT<kind:STRING,start:INT,stop:INT,value:STRING>>"
-TERM = r"(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])"
+TERM = r"\p{L}{4,}+"
 
 
 def patterned(text: str) -> str:
@@ -51,14 +51,18 @@ def patterned(text: str) -> str:
     return f"concat({', '.join(found)})"
 
 
-def nearby_terms(text: str, reach: int) -> str:
-    """The whole words within ``reach`` characters of each span of the column ``found``."""
-    return f"""flatten(transform(found, s -> transform(
-      filter({spans(f"substr(concat(' ', {text}, ' '), greatest(s.start - {reach}, 0) + 1, s.stop - greatest(s.start - {reach}, 0) + {reach} + 2)", TERM)},
-             t -> NOT exists(found, other -> t.start + greatest(s.start - {reach}, 0) - 1 < other.stop AND t.stop + greatest(s.start - {reach}, 0) - 1 > other.start)),
-      t -> named_struct('entity', xxhash64(s.kind, lower(s.value)), 'term', lower(t.value),
-                        'context', xxhash64(substr({text}, greatest(s.start - {reach}, 0) + 1, 2 * {reach} + s.stop - s.start)),
-                        'start', t.start + greatest(s.start - {reach}, 0) - 1, 'stop', t.stop + greatest(s.start - {reach}, 0) - 1))))"""
+#: The text without its spans in the column ``found``.
+OUTSIDE = """
+aggregate(array_sort(transform(found, s -> struct(s.start AS start, s.stop AS stop))), named_struct('at', 0, 'parts', CAST(array() AS ARRAY<STRING>)), (s, m) -> named_struct(
+    'at', greatest(s.at, m.stop),
+    'parts', CASE WHEN m.start > s.at THEN concat(s.parts, array(substr(body, s.at + 1, m.start - s.at))) ELSE s.parts END),
+  s -> concat_ws(' ', s.parts, substr(body, s.at + 1)))
+"""
+
+
+def terms_of(text: str) -> str:
+    """The distinct words of a text expression that can be revealing terms."""
+    return f"array_distinct(regexp_extract_all(lower({text}), {quoted(TERM)}, 0))"
 
 
 def with_text_key(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -66,40 +70,55 @@ def with_text_key(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     return docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("body")).withColumn("row_key", F.xxhash64("doc_id", "body"))
 
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame, contexts: int, disclosure: float, bits: float) -> DataFrame:
-    """(term, entity) of terms whose documents mostly mention the entity nearby.
+def revealing_terms(docs: DataFrame, found: DataFrame, contexts: int, disclosure: float, bits: float) -> DataFrame:
+    """The terms whose documents mostly mention one and the same entity.
 
-    Counts cover all documents. Verbatim copies of a context count once, so that
-    a copied document alone makes no term revealing. ``disclosure`` is the least
-    share of the term's documents that mention the entity, ``bits`` the least
-    information about the entity that the term carries.
+    Counts cover whole documents, and all of them. Verbatim copies of a text count
+    once among the ``contexts`` that a term needs, so that a copied document alone
+    makes no term revealing. ``disclosure`` is the least share of the term's
+    documents that mention the entity, ``bits`` the least information about the
+    entity that the term carries.
     """
-    pairs = nearby.groupBy("term", "entity", "context").agg(F.count_distinct("row_key").alias("docs"))
-    pairs = pairs.groupBy("term", "entity").agg(F.count("*").alias("n_contexts"), F.sum("docs").alias("n_both")).where(F.col("n_contexts") >= contexts)
+    entity = "array_distinct(transform(found, s -> xxhash64(s.kind, lower(s.value))))"
+    mentions = found.where("size(found) > 0").select("text_key", "outside", F.explode(F.expr(entity)).alias("entity"))
+    entities = mentions.groupBy("entity", "text_key").agg(F.count("*").alias("docs")).groupBy("entity").agg(F.count("*").alias("n_texts"), F.sum("docs").alias("n_entity"))
+    entities = cut(entities.where(F.col("n_texts") >= contexts).drop("n_texts"), "entities")
+    pairs = mentions.join(entities.select("entity"), "entity").select("text_key", "entity", F.explode("outside").alias("term"))
+    pairs = pairs.groupBy("term", "entity", "text_key").agg(F.count("*").alias("docs"))
+    pairs = pairs.groupBy("term", "entity").agg(F.count("*").alias("n_texts"), F.sum("docs").alias("n_both")).where(F.col("n_texts") >= contexts)
     pairs = cut(pairs, "pairs")
-    words = docs.select(F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(body), '\\p{L}{4,}+', 0)"))).alias("term"))
-    totals = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = nearby.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
+    totals = docs.select(F.explode(F.expr(terms_of("body"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     corpus = docs.agg(F.count("*").alias("n_docs"))
     known = pairs.join(totals, "term").join(entities, "entity").join(F.broadcast(corpus))  # one row
     share = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
-    return known.where((share >= disclosure) & (F.log2(share * F.col("n_docs") / F.col("n_entity")) >= bits)).select("term", "entity")
+    return known.where((share >= disclosure) & (F.log2(share * F.col("n_docs") / F.col("n_entity")) >= bits)).select("term").distinct()
+
+
+def places_of_terms(texts: DataFrame, found: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(row_key, terms): all places of revealing terms outside the spans of ``found``, in every text that has any."""
+    held = texts.select("row_key", F.explode(F.expr(terms_of("body"))).alias("term")).join(revealing, "term")
+    held = cut(held.groupBy("row_key").agg(F.collect_set("term").alias("held")), "held")
+    pattern = r"concat('(?iu)(?<!\\p{L})(?:', array_join(held, '|'), ')(?!\\p{L})')"
+    places = f"""transform(filter({spans_by("body", pattern)}, t -> NOT exists(found, other -> t.start < other.stop AND t.stop > other.start)),
+      t -> named_struct('kind', 'term', 'start', t.start, 'stop', t.stop))"""
+    rows = texts.join(held, "row_key").dropDuplicates(["row_key"]).join(found.select("row_key", "found").dropDuplicates(["row_key"]), "row_key")
+    return rows.select("row_key", F.expr(places).alias("terms"))
 
 
-def find_personal_data(docs: DataFrame, reach: int = 40, contexts: int = 3, disclosure: float = 0.5, bits: float = 4.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, contexts: int = 3, disclosure: float = 0.5, bits: float = 4.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (doc_id, row_key, found, terms) per document.
 
     ``found`` has the spans (kind, start, stop, value) of the patterns; ``terms``
-    those of revealing terms near them. Null and empty texts hold nothing;
-    repeated rows come back as often as they came; other columns are ignored.
+    those of revealing terms, wherever they stand. Null and empty texts hold
+    nothing; repeated rows come back as often as they came; other columns are
+    ignored.
     """
     texts = with_text_key(docs, id_column, text_column)
     found = texts.withColumn("found", F.expr(patterned("body")))
-    found = cut(found.select("doc_id", "row_key", "found", F.expr(f"CASE WHEN size(found) > 0 THEN {nearby_terms('body', reach)} END").alias("nearby")), "personal")
-    nearby = found.where("size(nearby) > 0").select("row_key", F.explode("nearby").alias("near")).select("row_key", "near.*")
-    revealing = cut(revealing_terms(texts, nearby, contexts, disclosure, bits), "revealing")
-    marked = nearby.join(revealing, ["term", "entity"], "left_semi").groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "stop"))).alias("terms"))
-    return found.drop("nearby").join(cut(marked, "terms"), "row_key", "left").withColumn("terms", F.expr("coalesce(terms, array())"))
+    found = cut(found.select("doc_id", "row_key", F.xxhash64("body").alias("text_key"), "found", F.expr(f"CASE WHEN size(found) > 0 THEN {terms_of(OUTSIDE)} END").alias("outside")), "personal")
+    revealing = cut(revealing_terms(texts, found, contexts, disclosure, bits), "revealing")
+    marked = cut(places_of_terms(texts, found, revealing), "terms")
+    return found.drop("text_key", "outside").join(marked, "row_key", "left").withColumn("terms", F.expr("coalesce(terms, array())"))
 
 
 #: Kept pieces and labels of a text, given its sorted ``masks``; a mask that begins inside another adds no label.
@@ -115,7 +134,7 @@ def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """The documents with all personal data and revealing terms replaced by their kind; all columns stay."""
     found = find_personal_data(docs, id_column=id_column, text_column=text_column, **thresholds)
     masks = F.expr("array_sort(concat(transform(found, s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind)), transform(terms, s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind))))")
-    found = cut(found.where("size(found) > 0").select(F.col("row_key").alias("masked_row_key"), masks.alias("masks")).dropDuplicates(["masked_row_key"]), "masks")
+    found = cut(found.where("size(found) > 0 OR size(terms) > 0").select(F.col("row_key").alias("masked_row_key"), masks.alias("masks")).dropDuplicates(["masked_row_key"]), "masks")
     key = F.xxhash64(docs[id_column], F.coalesce(docs[text_column], F.lit("")))
     joined = docs.join(found, key == found.masked_row_key, "left")
     text = f"`{text_column}`"

@@ -20,8 +20,13 @@ def spans(text: str, pattern: str) -> str:
     possessive quantifiers, so that very long texts need neither deep recursion
     nor repeated scans.
     """
+    return spans_by(text, quoted(pattern))
+
+
+def spans_by(text: str, pattern: str) -> str:
+    """Like ``spans``, for a pattern that is itself an SQL expression."""
     return f"""aggregate(
-      zip_with(split({text}, {quoted(pattern)}, -1), regexp_extract_all({text}, {quoted(pattern)}, 0), (gap, value) -> named_struct('gap', length(gap), 'value', value)),
+      zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), (gap, value) -> named_struct('gap', length(gap), 'value', value)),
       named_struct('at', 0, 'found', CAST(array() AS {SPANS})),
       (s, m) -> CASE WHEN m.value IS NULL THEN s ELSE named_struct(
         'at', s.at + m.gap + length(m.value),

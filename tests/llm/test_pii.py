@@ -56,6 +56,14 @@ def test_terms_that_disclose_a_value(spark, documents):
     assert all(not r.terms for r in rows[5:])
 
 
+def test_terms_far_from_the_value_and_without_it(spark, documents):
+    letters = [f"Quexford writes. {'word ' * 30}{k} to q@corp.example" for k in range(5)] + ["Ask quexford, or QUEXFORD."] + ["plain word"] * 200
+    texts = {r.doc_id: r.text for r in pii.sanitise(documents(letters)).collect()}
+    assert texts[1].startswith("[TERM] ") and texts[1].endswith("word 0 to [EMAIL]")
+    assert texts[6] == "Ask [TERM], or [TERM]."
+    assert texts[7] == "plain word"
+
+
 def test_copies_of_one_text_disclose_nothing(spark, documents):
     rows = pii.find_personal_data(documents(["from Zorblatt at z@corp.example today"] * 9 + ["plain text"] * 200)).collect()
     assert all(not r.terms for r in rows)
