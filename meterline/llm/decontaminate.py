@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import cut, table, word_blocks
+from meterline.llm.frames import ROW, cut, numbered, table, word_blocks
 
 #: Words are runs of digits, letters and all bytes beyond ASCII; A-Z count as a-z.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -190,14 +191,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_by
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     items = benchmark.where(F.col(text_column).isNotNull() & F.col(item_column).isNotNull()).select(F.col(item_column).cast("string"), F.col(text_column).cast("binary"))
-    passes = [search_block(docs, block) for block in benchmark_blocks(items, window, block_bytes)]
-    if len(passes) == 1:
-        return passes[0]
+    blocks = benchmark_blocks(items, window, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return search_block(docs, first)
+    docs = numbered(docs)
+    passes = [search_block(docs.select(ROW, "text"), block).withColumnRenamed("doc_id", ROW) for block in chain([first, second], blocks)]
     merged = passes[0]
     for further in passes[1:]:
         merged = merged.union(further)
-    merged = merged.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return merged.withColumn("matches", F.expr(MERGE_STRETCHES))
+    merged = merged.groupBy(ROW).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    merged = docs.select(ROW, "doc_id").join(merged, ROW)
+    return merged.select("doc_id", "n_words", F.expr(MERGE_STRETCHES).alias("matches"), "items")
 
 
 #: Overlapping and touching stretches become one.

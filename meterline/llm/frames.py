@@ -27,6 +27,15 @@ def cut(df: DataFrame, label: str = "cut") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: The column that ``numbered`` adds.
+ROW = "_row"
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row, written so that all later reads agree on it."""
+    return cut(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def word_blocks(text: bytes, letters: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a text in lists of bounded length, so that a huge text never needs one list.
 

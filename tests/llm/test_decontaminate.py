@@ -56,6 +56,13 @@ def test_against_plain_search(spark, documents, block_bytes):
     assert found == plain_leaks(dict(enumerate(TEXTS, 1)), ITEMS)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20])
+def test_rows_with_equal_or_no_ids_stay_apart(spark, documents, block_bytes):
+    items = spark.createDataFrame(list(ITEMS.items()), "item_id long, text string")
+    found = decontaminate.find_leaks(documents(["a short item", "x y", "short item b c", "z"], ids=[1, 1, None, None]), items, block_bytes=block_bytes)
+    assert sorted((r.doc_id or 0, r.n_words, r["items"]) for r in found.collect()) == [(0, 1, []), (0, 4, ["2"]), (1, 2, []), (1, 3, ["2"])]
+
+
 def test_matches_are_located(spark, documents):
     items = spark.createDataFrame(list(ITEMS.items()), "item_id long, text string")
     row = decontaminate.find_leaks(documents(TEXTS[:1]), items).first()
