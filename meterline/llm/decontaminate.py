@@ -216,11 +216,11 @@ aggregate(array_sort(matches), CAST(array() AS ARRAY<STRUCT<start:INT,length:INT
 """
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The documents without those that hold a benchmark passage; all columns stay."""
-    leaks = find_leaks(docs, benchmark, window, id_column=id_column, text_column=text_column).where("size(matches) > 0")
-    leaks = cut(leaks.select(F.col("doc_id").alias("leaking_doc_id")).distinct(), "leaks")
-    return docs.join(leaks, docs[id_column] == leaks["leaking_doc_id"], "left_anti")
+    rows = numbered(docs)
+    leaks = find_leaks(rows, benchmark, window, id_column=ROW, text_column=text_column).where("size(matches) > 0")
+    return rows.join(cut(leaks.select(F.col("doc_id").alias(ROW)), "leaks"), ROW, "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from meterline.llm import decontaminate, language, simhash
 from meterline.llm.frames import table
 
 
@@ -19,6 +20,16 @@ def test_stages_keep_clean_documents(spark, data_dir):
     assert tokens.count() == counts[-1]
 
 
+def test_filters_with_equal_and_missing_ids(spark, documents):
+    leak, copy = "one two three four five six seven eight nine ten eleven", "the same short text about nothing at all"
+    docs = documents([copy, copy, copy, leak, "another text of its own that nobody else has written"], ids=[7, 7, None, None, None])
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in kept.collect()) == [(0, "ano"), (0, "one"), (7, "the")]
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert sorted(r.text[:3] for r in decontaminate.drop_leaks(docs, items).collect()) == ["ano", "the", "the", "the"]
+    assert "12 34" not in [r.text for r in language.keep_known_languages(documents([copy] * 5 + ["12 34"], ids=[1, 2, 3, 4, 5, None])).collect()]
+
+
 def test_empty_documents(spark, documents, data_dir):
     docs = documents([])
     for _, stage in corpus_pipeline.STAGES:
