@@ -22,7 +22,9 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Their content is text up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
-UNSEEN = frozenset("script style head title noscript iframe template object svg datalist".split())
+UNSEEN = frozenset("script style head title noscript iframe template object datalist".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("desc defs metadata symbol clippath mask marker pattern".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup html legend li main menu nav ol option pre section summary table ul".split())
 #: Blocks with an empty line around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 hr table ul ol dl blockquote pre".split())
@@ -38,7 +40,7 @@ ENDS = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption"}, {"table"})),
 }
 PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "caption"})
-HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?(?<![^\s"'])(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
+HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?(?<![^\s"'])(?:hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
 #: Cells are padded up to this width; longer ones keep all of their text.
 COLUMN = 40
 
@@ -90,7 +92,7 @@ def build(html: str) -> Node:
             close(*ENDS[tag])
         if tag not in ("head", "meta", "link", "title", "base", "script", "style", "noscript", "template") and open_tags["head"]:
             close({"head"}, set())
-        node = Node(tag, tag not in UNSEEN and not (attributes and HIDDEN.search(attributes)))
+        node = Node(tag, tag not in UNSEEN and not (tag in UNDRAWN and open_tags["svg"]) and not (attributes and HIDDEN.search(attributes)))
         path[-1].children.append(node)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -148,6 +150,8 @@ def render(root: Node) -> str:
             steps.extend((child, False) for child in reversed(node.children))
             if tag == "br":
                 page.part(min(2, page.gap + 1))
+            elif tag == "text":  # a label of a drawing
+                page.blank = True
             elif tag in SPACED or tag in BLOCKS:
                 page.part(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)
             exact += tag == "pre"
@@ -174,6 +178,8 @@ def render(root: Node) -> str:
             write_table(page, tables.pop())
         elif tag in ("ul", "ol", "menu"):
             lists.pop()
+        elif tag == "text":
+            page.blank = True
         exact -= tag == "pre"
         if tag in SPACED or tag in BLOCKS:
             page.part(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)

@@ -17,6 +17,7 @@ CASES = {
     "<pre>a\n  b</pre>c &amp; d &copy;": "a\n  b\n\nc & d ©",
     "a < b <3 &lt;p&gt; </i></table>c": "a < b <3 <p> c",
     "<div>a</div>b<section>c</section>": "a\nb\nc",
+    "<p>a <b aria-hidden='true'>5 €</b><svg><title>t</title><defs><text>no</text></defs><text>b</text><text>c</text></svg>d": "a 5 € b c d",
     "": "", "<": "<", "<!-- x": "", "<p": "<p",
     "<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>": "in ner  out",
 }
