@@ -11,6 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, zip_longest
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,7 @@ ENDS = {
 }
 PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "caption"})
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?(?<![^\s"'])(?:hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
-#: Cells are padded up to this width; longer ones keep all of their text.
+#: Columns are at most this wide; longer cells go on below within their column.
 COLUMN = 40
 
 
@@ -187,14 +189,23 @@ def render(root: Node) -> str:
 
 
 def write_table(page: Page, rows: list[list[str]]) -> None:
-    """Rows as lines whose cells stand in columns."""
+    """Rows as lines whose cells stand in columns; after a word wider than its column, the row goes on below."""
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for k, cell in enumerate(row):
             widths[k] = max(widths[k], min(COLUMN, len(cell)))
+    places = list(accumulate((width + 2 for width in widths), initial=0))
     for row in rows:
-        line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
-        if line:
+        cells = [wrap(cell, max(1, width), break_long_words=False, break_on_hyphens=False) for cell, width in zip(row, widths, strict=False)]
+        lines = []
+        for pieces in zip_longest(*cells, fillvalue=""):
+            lines.append("")
+            for place, piece in zip(places, pieces, strict=False):
+                if piece and len(lines[-1]) > max(0, place - 2):
+                    lines.append("")
+                if piece:
+                    lines[-1] = lines[-1].ljust(place) + piece
+        for line in lines:
             page.part(1)
             page.parts += ["\n" * page.gap] * bool(page.parts) + [line]
             page.gap = 0

@@ -28,6 +28,12 @@ def test_layout(html):
     assert pages.render(pages.build(html)) == CASES[html]
 
 
+def test_long_cells_stay_in_their_column():
+    lines = pages.render(pages.build(f"<table><tr><td>{'word ' * 20}<td>one<tr><td>{'w' * 60}<td>two<tr><td>x<td>three</table>")).split("\n")
+    assert [line.find(n) for n in ("one", "two", "three") for line in lines if n in line] == [42, 42, 42]
+    assert " ".join(lines).split().count("word") == 20 and "w" * 60 in lines
+
+
 def test_deep_and_long_pages():
     assert pages.render(pages.build("<div>" * 50_000 + "x")) == "x"
     assert pages.render(pages.build("<b>y</i>" * 50_000)).count("y") == 50_000
