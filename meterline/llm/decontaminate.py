@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import ROW, cut, numbered, table, word_blocks
+from meterline.llm.frames import ROW, cut, keyed, numbered, table, word_blocks
 
 #: Words are runs of digits, letters and all bytes beyond ASCII; A-Z count as a-z.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
@@ -40,16 +40,19 @@ class Suffixes:
     first_holder: np.ndarray
 
 
-def suffixes_of(rows: list[tuple[str, bytes]], window: int) -> Suffixes:
-    """The windows of the given (item, text) rows; a shorter item is one window, one without words has none."""
+def suffixes_of(rows: list[tuple[str | None, bytes]], window: int) -> Suffixes:
+    """The windows of the given (item, text) rows; a shorter item is one window, one without words has none.
+
+    Windows of an item without an id are searched like any other, but name no item.
+    """
     vocabulary: dict[bytes, int] = {}
     found: dict[tuple[int, ...], set[int]] = {}
-    items = sorted({item for item, _ in rows})
+    items = sorted({item for item, _ in rows if item is not None})
     number = {item: n for n, item in enumerate(items)}
     for item, text in rows:
         words = [vocabulary.setdefault(word, len(vocabulary) + 1) for block in word_blocks(text, LETTERS) for word in block]
         for start in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(tuple(words[start:start + window]), set()).add(number[item])
+            found.setdefault(tuple(words[start:start + window]), set()).update([number[item]] if item is not None else [])
     windows = np.zeros((len(found), window), np.int32)
     for n, words in enumerate(found):
         windows[n, :len(words)] = words
@@ -185,12 +188,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_by
     One row (doc_id, n_words, matches, items) per document: ``matches`` are the
     stretches of words (start, length) covered by benchmark windows, ``items`` the
     ids of the items whose windows occur. An item shorter than a window counts as
-    a whole. Null and empty texts have no words; repeated rows come back as often
+    a whole; one without an id is matched but not listed. Null and empty texts have no words; repeated rows come back as often
     as they came; other columns are ignored. A benchmark of more than
     ``block_bytes`` is searched in several passes whose matches are merged.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    items = benchmark.where(F.col(text_column).isNotNull() & F.col(item_column).isNotNull()).select(F.col(item_column).cast("string"), F.col(text_column).cast("binary"))
+    items = benchmark.where(F.col(text_column).isNotNull()).select(F.col(item_column).cast("string"), F.col(text_column).cast("binary"))
     blocks = benchmark_blocks(items, window, block_bytes)
     first, second = next(blocks), next(blocks, None)
     if second is None:
@@ -216,11 +219,14 @@ aggregate(array_sort(matches), CAST(array() AS ARRAY<STRUCT<start:INT,length:INT
 """
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
-    """The documents without those that hold a benchmark passage; all columns stay."""
-    rows = numbered(docs)
-    leaks = find_leaks(rows, benchmark, window, id_column=ROW, text_column=text_column).where("size(matches) > 0")
-    return rows.join(cut(leaks.select(F.col("doc_id").alias(ROW)), "leaks"), ROW, "left_anti").select(docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text", key: str | None = None) -> DataFrame:
+    """The documents without those that hold a benchmark passage; all columns stay.
+
+    ``key`` names a column that differs in every row; without one, the rows are numbered first.
+    """
+    rows, key = keyed(docs, key)
+    leaks = find_leaks(rows, benchmark, window, id_column=key, text_column=text_column).where("size(matches) > 0")
+    return rows.join(cut(leaks.select(F.col("doc_id").alias(key)), "leaks"), key, "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

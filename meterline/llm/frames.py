@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.session import new_store_root
@@ -36,6 +37,30 @@ def numbered(df: DataFrame) -> DataFrame:
     return cut(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
+def keyed(df: DataFrame, key: str | None = None) -> tuple[DataFrame, str]:
+    """``df`` with a key that differs in every row, and its name: the given column, or a number that ``numbered`` writes."""
+    if key:
+        return df, key
+    name = next(name for n in range(len(df.columns) + 1) if (name := f"{ROW}{n or ''}") not in df.columns)
+    return cut(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def by_place(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with each row's place in its files as the number ``name``, so that nothing has to be written.
+
+    That is for a table as it is read from Parquet files; rows of any other frame are
+    numbered and written. The files' own numbers are broadcast, one row a file; Spark's
+    driver lists all files anyway.
+    """
+    file, place = f"{name}_file", f"{name}_place"
+    try:
+        found = df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+    except AnalysisException:
+        return cut(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    files = cut(found.select(file).distinct().withColumn(name, F.row_number().over(Window.orderBy(file))), "files")
+    return found.join(F.broadcast(files), file).select(*df.columns, (F.shiftleft(F.col(name).cast("long"), 36) + F.col(place)).alias(name))
+
+
 def word_blocks(text: bytes, letters: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The words of a text in lists of bounded length, so that a huge text never needs one list.
 

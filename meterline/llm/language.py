@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import ROW, cut, numbered, table
+from meterline.llm.frames import cut, keyed, table
 
 #: Letters in lower case and all bytes beyond ASCII; anything else parts words.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
@@ -136,15 +136,17 @@ def identify(texts: DataFrame, model: tuple[list[str], np.ndarray], declared: Co
     )
 
 
-def keep_known_languages(docs: DataFrame, text_column: str = "text", declared_column: str = "lang", host_column: str = "source") -> DataFrame:
+def keep_known_languages(docs: DataFrame, text_column: str = "text", declared_column: str = "lang", host_column: str = "source", key: str | None = None) -> DataFrame:
     """The documents whose language is known; all columns stay.
 
-    The model is learnt from the documents' own declared languages.
+    The model is learnt from the documents' own declared languages. ``key`` names a
+    column that differs in every row; without one, the rows are numbered first.
     """
-    rows = numbered(docs)
-    found = identify(rows.select(ROW, F.col(declared_column).alias("declared_language"), F.col(host_column).alias("from_host"), F.col(text_column).alias("text")), learn(rows, text_column, declared_column), F.col("declared_language"), F.col("from_host"), keep=(ROW,))
-    unknown = cut(found.where(F.col("language") == UNKNOWN).select(ROW), "unknown")
-    return rows.join(unknown, ROW, "left_anti").select(docs.columns)
+    rows, key = keyed(docs, key)
+    texts = rows.select(F.col(key).alias("row"), F.col(declared_column).alias("declared_language"), F.col(host_column).alias("from_host"), F.col(text_column).alias("text"))
+    found = identify(texts, learn(rows, text_column, declared_column), F.col("declared_language"), F.col("from_host"), keep=("row",))
+    unknown = cut(found.where(F.col("language") == UNKNOWN).select(F.col("row").alias(key)), "unknown")
+    return rows.join(unknown, key, "left_anti").select(docs.columns)
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,8 @@ VALID = {
 #: Without this character a text can't hold the kind.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KIND_SPANS = "ARRAY<STRUCT<kind:STRING,start:INT,stop:INT,value:STRING>>"
-TERM = r"\p{L}{4,}+"
+#: Single letters are no terms; two are, as names may be that short.
+TERM = r"\p{L}{2,}+"
 
 
 def patterned(text: str) -> str:
@@ -105,6 +106,14 @@ def places_of_terms(texts: DataFrame, found: DataFrame, revealing: DataFrame) ->
     return rows.select("row_key", F.expr(places).alias("terms"))
 
 
+def find_terms(texts: DataFrame, contexts: int, disclosure: float, bits: float) -> tuple[DataFrame, DataFrame]:
+    """What the patterns find in each text, and (row_key, terms) of those texts that hold revealing terms."""
+    found = texts.withColumn("found", F.expr(patterned("body")))
+    found = cut(found.select("doc_id", "row_key", F.xxhash64("body").alias("text_key"), "found", F.expr(f"CASE WHEN size(found) > 0 THEN {terms_of(OUTSIDE)} END").alias("outside")), "personal")
+    revealing = cut(revealing_terms(texts, found, contexts, disclosure, bits), "revealing")
+    return found.drop("text_key", "outside"), cut(places_of_terms(texts, found, revealing).where("size(terms) > 0"), "terms")
+
+
 def find_personal_data(docs: DataFrame, contexts: int = 3, disclosure: float = 0.5, bits: float = 4.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (doc_id, row_key, found, terms) per document.
 
@@ -113,12 +122,8 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, disclosure: float = 0
     nothing; repeated rows come back as often as they came; other columns are
     ignored.
     """
-    texts = with_text_key(docs, id_column, text_column)
-    found = texts.withColumn("found", F.expr(patterned("body")))
-    found = cut(found.select("doc_id", "row_key", F.xxhash64("body").alias("text_key"), "found", F.expr(f"CASE WHEN size(found) > 0 THEN {terms_of(OUTSIDE)} END").alias("outside")), "personal")
-    revealing = cut(revealing_terms(texts, found, contexts, disclosure, bits), "revealing")
-    marked = cut(places_of_terms(texts, found, revealing), "terms")
-    return found.drop("text_key", "outside").join(marked, "row_key", "left").withColumn("terms", F.expr("coalesce(terms, array())"))
+    found, marked = find_terms(with_text_key(docs, id_column, text_column), contexts, disclosure, bits)
+    return found.join(marked, "row_key", "left").withColumn("terms", F.expr("coalesce(terms, array())"))
 
 
 #: Kept pieces and labels of a text, given its sorted ``masks``; a mask that begins inside another adds no label.
@@ -130,16 +135,24 @@ aggregate(masks, named_struct('at', 0, 'parts', CAST(array() AS ARRAY<STRING>)),
 """
 
 
-def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **thresholds) -> DataFrame:
-    """The documents with all personal data and revealing terms replaced by their kind; all columns stay."""
-    found = find_personal_data(docs, id_column=id_column, text_column=text_column, **thresholds)
-    masks = F.expr("array_sort(concat(transform(found, s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind)), transform(terms, s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind))))")
-    found = cut(found.where("size(found) > 0 OR size(terms) > 0").select(F.col("row_key").alias("masked_row_key"), masks.alias("masks")).dropDuplicates(["masked_row_key"]), "masks")
-    key = F.xxhash64(docs[id_column], F.coalesce(docs[text_column], F.lit("")))
-    joined = docs.join(found, key == found.masked_row_key, "left")
-    text = f"`{text_column}`"
-    cleaned = F.when(F.col("masks").isNull(), F.col(text)).otherwise(F.expr(SANITISED.format(text=text)))
-    return joined.select(*(cleaned.alias(c) if c == text_column else docs[c] for c in docs.columns))
+def sanitise(docs: DataFrame, contexts: int = 3, disclosure: float = 0.5, bits: float = 4.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents with all personal data and revealing terms replaced by their kind; all columns stay.
+
+    The patterns run again on each text where it stands; only the few texts with
+    revealing terms have a row to join.
+    """
+    texts = with_text_key(docs, id_column, text_column)
+    _, marked = find_terms(texts, contexts, disclosure, bits)
+    names = [f"column_{k}" for k in range(len(docs.columns))]  # no name of the documents' can clash with those used here
+    own = docs.toDF(*names)
+    doc_id, text = (names[docs.columns.index(name)] for name in (id_column, text_column))
+    own = own.withColumn("row_key", F.xxhash64(doc_id, F.coalesce(text, F.lit("")))).join(marked, "row_key", "left")
+    masks = f"""array_sort(concat(
+        transform({patterned(text)}, s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind)),
+        transform(coalesce(terms, array()), s -> struct(s.start AS start, s.stop AS stop, s.kind AS kind))))"""
+    own = own.withColumn("masks", F.when(F.col(text).isNotNull(), F.expr(masks)))
+    cleaned = F.expr(f"CASE WHEN size(masks) > 0 THEN {SANITISED.format(text=text)} ELSE {text} END")
+    return own.select(*((cleaned if name == text else F.col(name)).alias(column) for name, column in zip(names, docs.columns, strict=True)))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

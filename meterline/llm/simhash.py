@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import ROW, bucketed, components, cut, lowest_labels, numbered, table, word_blocks
+from meterline.llm.frames import bucketed, components, cut, keyed, lowest_labels, table, word_blocks
 
 #: A-Z to lower case, and every kind of white space to a blank.
 LETTERS = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
@@ -181,18 +181,19 @@ def near_duplicates(docs: DataFrame, radius: int = 3, shingle: int = 3, id_colum
     return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text", key: str | None = None) -> DataFrame:
     """One document of each group of near copies, that with the smallest id; all columns stay.
 
     Of several rows with that id one stays; a row without an id stays only if its
-    whole group has none.
+    whole group has none. ``key`` names a column that differs in every row; without
+    one, the rows are numbered first.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows, radius, shingle, ROW, text_column).select(F.col("doc_id").alias(ROW), "component_id")
-    groups = cut(groups.join(rows.select(ROW, F.col(id_column).alias("id")), ROW), "members")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)).alias("first"))
-    copies = groups.join(cut(first, "first"), "component_id").where(F.col(ROW) != F.col(f"first.{ROW}"))
-    return rows.join(cut(copies.select(ROW), "copies"), ROW, "left_anti").select(docs.columns)
+    rows, key = keyed(docs, key)
+    groups = near_duplicates(rows, radius, shingle, key, text_column).select(F.col("doc_id").alias("row"), "component_id")
+    groups = cut(groups.join(rows.select(F.col(key).alias("row"), F.col(id_column).alias("id")), "row"), "members")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
+    copies = groups.join(cut(first, "first"), "component_id").where("row != first.row")
+    return rows.join(cut(copies.select(F.col("row").alias(key)), "copies"), key, "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,11 @@ def test_rows_with_equal_or_no_ids_stay_apart(spark, documents, block_bytes):
     assert sorted((r.doc_id or 0, r.n_words, r["items"]) for r in found.collect()) == [(0, 1, []), (0, 4, ["2"]), (1, 2, []), (1, 3, ["2"])]
 
 
+def test_items_without_an_id_are_matched_but_not_listed(spark, documents):
+    items = spark.createDataFrame([(None, "short item"), (2, "short item"), (None, "other words")], "item_id long, text string")
+    assert summary(decontaminate.find_leaks(documents(["a short item", "those other words"]), items)) == {1: (3, 2, ["2"]), 2: (3, 2, [])}
+
+
 def test_matches_are_located(spark, documents):
     items = spark.createDataFrame(list(ITEMS.items()), "item_id long, text string")
     row = decontaminate.find_leaks(documents(TEXTS[:1]), items).first()
@@ -87,7 +92,7 @@ def test_empty_tables(spark, documents):
 def test_whole_tables(spark, data_dir, name):
     folder = str(data_dir / name)
     docs = {r.doc_id: r.text for r in table(spark, folder, "documents").collect()}
-    items = {r.item_id: r.text for r in table(spark, folder, "benchmark").collect() if r.item_id is not None}
+    items = {r.item_id: r.text for r in table(spark, folder, "benchmark").collect()}
     found = decontaminate.document_leaks(spark, folder).collect()
     expected = plain_leaks(docs, items)
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in found} == {i: (n, hit, len(held)) for i, (n, hit, held) in expected.items()}

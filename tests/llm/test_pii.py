@@ -57,13 +57,22 @@ def test_terms_that_disclose_a_value(spark, documents):
 
 
 def test_terms_far_from_the_value_and_without_it(spark, documents):
-    letters = [f"Quexford writes. {'word ' * 30}{k} to q@corp.example" for k in range(5)] + ["Ask quexford, or QUEXFORD."] + ["plain word"] * 200
+    letters = [f"Quexford writes. {'word ' * 30}{k} to q@corp.example" for k in range(5)] + ["Ask quexford, or QUEXFORD."] + ["plain word"] * 200 + ["back to work"] * 40
     texts = {r.doc_id: r.text for r in pii.sanitise(documents(letters)).collect()}
     assert texts[1].startswith("[TERM] ") and texts[1].endswith("word 0 to [EMAIL]")
     assert texts[6] == "Ask [TERM], or [TERM]."
     assert texts[7] == "plain word"
 
 
+def test_short_names_and_columns_of_any_name(spark, documents):
+    letters = [f"Kim of number {k} is at kim@corp.example" for k in range(5)] + ["Ask Kim."] + ["plain words of an is at number"] * 200
+    docs = documents(letters).withColumns({name: pii.F.lit("own") for name in ("masks", "terms", "row_key", "column_1")})
+    clean = pii.sanitise(docs)
+    assert clean.columns == docs.columns
+    assert {r.text for r in clean.where("doc_id IN (1, 6)").collect()} == {"[TERM] of number 0 is at [EMAIL]", "Ask [TERM]."}
+    assert clean.where("masks = 'own' AND terms = 'own' AND row_key = 'own' AND column_1 = 'own'").count() == len(letters)
+
+
 def test_copies_of_one_text_disclose_nothing(spark, documents):
     rows = pii.find_personal_data(documents(["from Zorblatt at z@corp.example today"] * 9 + ["plain text"] * 200)).collect()
     assert all(not r.terms for r in rows)

@@ -30,6 +30,17 @@ def test_filters_with_equal_and_missing_ids(spark, documents):
     assert "12 34" not in [r.text for r in language.keep_known_languages(documents([copy] * 5 + ["12 34"], ids=[1, 2, 3, 4, 5, None])).collect()]
 
 
+def test_equal_rows_of_files_are_told_apart(spark, documents, data_dir, tmp_path):
+    """Copies without or with the same id, in several files: one stays, and an own column named like the key survives."""
+    copy = "the same short text about nothing at all"
+    for k, ids in enumerate([[7, 7, None], [None, 8, 7]]):
+        documents([copy] * 3, ids=ids).coalesce(1).write.parquet(str(tmp_path / f"docs/part={k}"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert [r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()] == [7]
+    own = documents([copy, copy]).withColumn("_row", language.F.lit("own"))
+    assert [tuple(r) for r in simhash.drop_near_duplicates(own).select("doc_id", "_row").collect()] == [(1, "own")]
+
+
 def test_empty_documents(spark, documents, data_dir):
     docs = documents([])
     for _, stage in corpus_pipeline.STAGES:
