@@ -12,22 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import bpe, decontaminate, language, pii, simhash
-from meterline.llm.frames import cut, table
+from meterline.llm.frames import by_place, cut, table
+
+
+#: Each row's place in the files of the last step tells equal rows apart without another copy of the texts.
+PLACE = "_place"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language."""
-    return language.keep_known_languages(docs)
+    return language.keep_known_languages(by_place(docs, PLACE), key=PLACE).drop(PLACE)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose fingerprints of 3-word shingles lie within 3 bits."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(by_place(docs, PLACE), key=PLACE).drop(PLACE)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return decontaminate.drop_leaks(docs, table(spark, folder, "benchmark"))
+    return decontaminate.drop_leaks(by_place(docs, PLACE), table(spark, folder, "benchmark"), key=PLACE).drop(PLACE)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
