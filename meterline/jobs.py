@@ -38,10 +38,11 @@ from meterline.operators.staging import (
     trip_metrics,
     typed_projection,
 )
+from meterline.plans.loads import LoadedFile
 from meterline.plans.pipeline import clean_plan, ingest_plan, ingest_rows, scan_window
 from meterline.plans.runs import TripPipeline, day_windows, month_windows, read_lookup_csv, typed_lookup
 from meterline.plans.store import TripStore
-from meterline.schemas import HARMONISED_COLUMNS, SERVICES
+from meterline.schemas import HARMONISED_COLUMNS, LOOKUP_SCHEMA, SERVICES
 from meterline.session import new_store_root
 from meterline.sources.landing import EarlierDeliveries, LandedTables, NamedFiles, available_files, latest_deliveries
 from meterline.sources.runs import RunError, RunWindow, expected_files, parse_run_requests
@@ -193,11 +194,16 @@ def ingest_monthly_files(spark: SparkSession, folder: str, start: str = "2024-07
     return store.trips()
 
 
+def load_results(spark: SparkSession, files: Sequence[LoadedFile]) -> DataFrame:
+    """What became of each monthly file that a load asked for."""
+    rows = [(f.taxi_type, f.source_month, f.file_name, f.status, f.row_count) for f in files]
+    return spark.createDataFrame(rows, "taxi_type string, source_month string, file_name string, status string, row_count long")
+
+
 def load_audit(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH) -> DataFrame:
     """Per expected monthly file of a run: loaded with its rows, empty, or skipped."""
     pipeline = new_pipeline(spark, folder, "audit")
-    pipeline.ingest(_window(start, end), services)
-    return pipeline.store.spark.read.parquet(pipeline.store.path("load_audit")).drop("load_id")
+    return load_results(spark, pipeline.ingest(_window(start, end), services).files)
 
 
 def ingest_rejects(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1], services=BOTH) -> DataFrame:
@@ -533,6 +539,56 @@ def run_load(spark: SparkSession, folder: str, start: str = HALF_YEAR[0], end: s
     return spark.createDataFrame(rows, RUN_STATUS_SCHEMA)
 
 
+def purge_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """January to March loaded, then March 15 to April 30, then the repeated rows dropped: rows per monthly file before and after."""
+    pipeline = new_pipeline(spark, folder, "purge")
+    store = pipeline.store
+    pipeline.ingest(_window("2024-01-01", "2024-03-31"), BOTH)
+    pipeline.ingest(_window("2024-03-15", "2024-04-30"), BOTH)
+    before = _rows_by_file(pipeline)
+    store.purge_repeated_loads()
+    after = _rows_by_file(pipeline)
+    rows = [(*file, n, after.get(file, 0)) for file, n in before.items() if n]
+    return spark.createDataFrame(rows, "taxi_type string, source_month string, rows_before long, rows_after long")
+
+
+def _rows_by_file(pipeline: TripPipeline) -> dict[tuple[str, str], int]:
+    """Ingested rows per service and file month, as logged."""
+    counts: dict[tuple[str, str], int] = {}
+    for f in pipeline.store.loads():
+        counts[f.taxi_type, f.source_month] = counts.get((f.taxi_type, f.source_month), 0) + (f.row_count or 0)
+    return counts
+
+
+def undo_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Three overlapping loads of which the second is taken back: the daily report afterwards."""
+    pipeline = new_pipeline(spark, folder, "undo")
+    pipeline.seed_lookup()
+    windows = [("2024-01-01", "2024-03-31"), ("2024-03-15", "2024-04-30"), ("2024-04-20", "2024-05-31")]
+    loads = [pipeline.ingest(_window(*w), BOTH) for w in windows]
+    pipeline.rebuild_all()
+    pipeline.undo_load(loads[1].load_id)
+    return pipeline.store.report()
+
+
+CATCH_UP_SCHEMA = "run int, taxi_type string, source_month string, status string, row_count long"
+
+
+def catch_up_damaged_files(spark: SparkSession, damaged: NamedFiles, intact: NamedFiles, window: RunWindow, services=BOTH) -> DataFrame:
+    """Load monthly files of which some are ``damaged``, then catch up once they are ``intact``: what became of each file in both runs."""
+    pipeline = TripPipeline(TripStore(spark, new_store_root(spark, "catch-up")), damaged, spark.createDataFrame([], LOOKUP_SCHEMA))
+    results = []
+    for run, files in enumerate((damaged, intact), 1):
+        pipeline.landing = files
+        kept, outcome = pipeline.catch_up(window, services)
+        now = {f.file_name: f.status for f in outcome.files} | {f.file_name: "kept" for f in kept}
+        counts = _rows_by_file(pipeline)
+        results += [(run, s, m, now.get(name, "skipped"), counts.get((s, m), 0)) for s, m, name in expected_files(window, services)]
+    table = spark.createDataFrame(results, CATCH_UP_SCHEMA)
+    table.write.parquet(pipeline.store.path("load_results"))
+    return spark.read.schema(CATCH_UP_SCHEMA).parquet(pipeline.store.path("load_results"))
+
+
 REPLAY_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -547,15 +603,42 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
+def _requested_runs(spark: SparkSession, folder: str) -> list:
+    """The requested runs, parsed, in the order of their requests."""
+    requests = spark.read.parquet(f"{folder.rstrip('/')}/run_requests.parquet")
+    parsed = parse_run_requests(requests).join(requests.select("run_id", "requested_at"), "run_id")
+    return parsed.orderBy("requested_at", "run_id").collect()
+
+
+def check_load_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested run, the trips that it repeats within itself or from earlier loads.
+
+    A trip id fixes the pickup time, so a load is compared only with folders that hold its days.
+    """
+    pipeline = new_pipeline(spark, folder, "load-keys")
+    store = pipeline.store
+    for r in _requested_runs(spark, folder):
+        if r.error is not None:
+            continue
+        try:
+            load = pipeline.ingest(RunWindow(r.window_start, r.window_end), list(r.taxi_types), bool(r.full_refresh))
+        except RunError:
+            continue
+        own = {f.key for f in load.files}
+        others = [f for f in store.loads() if f.key not in own]
+        check = audits.load_key_check(store.trips(load.days, without=others), store.trips(load.days, without=load.files))
+        check.select(F.lit(r.run_id).alias("run_id"), "*").write.mode("append").parquet(store.path("checks/load_keys"))
+    schema = "run_id long, row_count long, trip_ids long, repeated_in_load long, loaded_before long, passed boolean"
+    return spark.read.schema(schema).parquet(store.path("checks/load_keys"))
+
+
 def replay_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the requested runs in request order on an empty store, recording what each did.
 
     The request table is a small control table (one row per requested run);
     it is read on the driver, and each request launches its own Spark jobs.
     """
-    requests = spark.read.parquet(f"{folder.rstrip('/')}/run_requests.parquet")
-    parsed = parse_run_requests(requests).join(requests.select("run_id", "requested_at"), "run_id")
-    plan = parsed.orderBy("requested_at", "run_id").collect()
+    plan = _requested_runs(spark, folder)
     pipeline = new_pipeline(spark, folder, "replay")
     pipeline.seed_lookup()
     ingested_rows, staged_rows = 0, 0
@@ -617,7 +700,7 @@ def _loop(spark: SparkSession, folder: str, label: str, windows: Sequence[RunWin
     pipeline.seed_lookup()
     for w in windows:
         try:
-            pipeline.run(w, BOTH, incremental=True, audit=False)
+            pipeline.run(w, BOTH, incremental=True)
         except RunError:
             continue
     return pipeline.store.report()

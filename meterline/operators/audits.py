@@ -256,6 +256,18 @@ def primary_key_check(table: DataFrame, table_name: str, keys: Sequence[str]) ->
     )
 
 
+def load_key_check(load: DataFrame, before: DataFrame) -> DataFrame:
+    """One row: how many trips a load repeats within itself, and how many ``before`` already holds."""
+    counts = load.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
+    held = before.select("trip_id").distinct().withColumn("_held", F.lit(True))
+    return counts.join(held, "trip_id", "left").agg(
+        F.expr("coalesce(sum(_n), 0) AS row_count"),
+        F.count(F.lit(1)).alias("trip_ids"),
+        F.count_if(F.col("_n") > 1).alias("repeated_in_load"),
+        F.count("_held").alias("loaded_before"),
+    ).withColumn("passed", F.expr("repeated_in_load = 0 AND loaded_before = 0"))
+
+
 def two_vendor_trips(rule_passing: DataFrame) -> DataFrame:
     """Per pickup day and service: physical trips, and those that two or more vendors reported."""
     vendors = rule_passing.groupBy(*dedupe_key_columns()).agg(F.expr("min(vendor_id) <> max(vendor_id) AS _several"))

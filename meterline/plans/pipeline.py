@@ -10,9 +10,9 @@ labels, measures and drops outliers.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
-from typing import Sequence
+from typing import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +47,21 @@ class IngestPlan:
 
 
 def scan_window(raw: DataFrame, service: str, window: RunWindow | None) -> DataFrame:
-    """Hand the pickup range to the reader when the pickup column is already a zone-less timestamp.
+    """Hand the pickup range to the reader, for zone-less timestamps and for text.
 
-    The range is applied again after harmonising, so text times (which need
-    parsing first) are still filtered exactly.
+    Text times sort like times, but an offset can move them by up to a day, and
+    white space may come first; both are allowed for. The range is applied again
+    after harmonising, so text times are still filtered exactly.
     """
     if window is None:
         return raw
     dtype = {f.name: f.dataType for f in raw.schema.fields}.get(PICKUP_COLUMNS[service])
     if isinstance(dtype, T.TimestampNTZType):
         return raw.where(in_window(window, PICKUP_COLUMNS[service]))
+    if isinstance(dtype, T.StringType):
+        text = F.col(PICKUP_COLUMNS[service])
+        first, after = (window.start - timedelta(days=1)).isoformat(), (window.end + timedelta(days=3)).isoformat()
+        return raw.where((text < "0") | ((text >= first) & (text < after)))
     return raw
 
 
@@ -92,14 +97,18 @@ def ingest_plan(
     window: RunWindow,
     services: Sequence[str],
     loaded_at: str | None = None,
+    leave: Collection[str] = (),
 ) -> IngestPlan:
-    """Plan the ingest of a run window: month-pruned reads, harmonise, validate, key, stamp."""
+    """Plan the ingest of a run window: month-pruned reads, harmonise, validate, key, stamp.
+
+    Monthly files named in ``leave`` are not read.
+    """
     loaded_at = loaded_at or utc_now_text()
     expected = expected_files(window, services)
     frames = []
     found: set[str] = set()
     for service in services:
-        names = [f for s, _, f in expected if s == service]
+        names = [f for s, _, f in expected if s == service and f not in leave]
         available = landing.available_among(names)
         found.update(available)
         if not available:

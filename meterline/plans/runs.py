@@ -10,12 +10,15 @@ a rebuild from all ingested rows.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import reduce
-from typing import Sequence
+from typing import Collection, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,20 +26,13 @@ from pyspark.sql import types as T
 from meterline.operators import aggregates, quality
 from meterline.operators.audits import delivery_difference
 from meterline.plans.pipeline import clean_plan, harmonised_sources, ingest_plan, ingest_rows, utc_now_text
-from meterline.plans.store import TripStore
+from meterline.plans.loads import LOADED, SKIPPED, LoadedFile
+from meterline.plans.store import TripStore, on_days
 from meterline.schemas import LOOKUP_SCHEMA
 from meterline.schemas import DEFAULT_SERVICES, SERVICES
-from meterline.sources.runs import RunError, RunWindow
+from meterline.sources.runs import RunError, RunWindow, expected_files
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("taxi_type", T.StringType()),
-        T.StructField("source_month", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
+log = logging.getLogger(__name__)
 
 
 class LookupError_(ValueError):
@@ -74,12 +70,19 @@ def read_lookup_csv(spark, path: str) -> DataFrame:
 
 @dataclass
 class IngestOutcome:
-    """What one ingest did: its load, rows appended, pickup days touched and per-file audit."""
+    """What one ingest did: its load and what became of each monthly file that it asked for."""
 
     load_id: str
-    rows: int
-    days: list[date]
-    audit: list[tuple[str, str, str, str, int | None]] = field(default_factory=list)
+    files: list[LoadedFile] = field(default_factory=list)
+
+    @property
+    def rows(self) -> int:
+        return sum(f.row_count or 0 for f in self.files)
+
+    @property
+    def days(self) -> list[date]:
+        """The pickup days that the load touched."""
+        return sorted(set().union(*(f.days for f in self.files)))
 
 
 @dataclass
@@ -106,11 +109,17 @@ class TripPipeline:
         self.store.write_lookup(lookup)
         return self.store.lookup().count()
 
-    def plan(self, window: RunWindow, services: Sequence[str] | None, loaded_at: str | None = None):
-        svc = [s for s in SERVICES if s in (DEFAULT_SERVICES if services is None else services)]
-        if not svc:
+    @staticmethod
+    def services(services: Sequence[str] | None) -> list[str]:
+        """The known ones of the given services, by default yellow."""
+        known = [s for s in SERVICES if s in (DEFAULT_SERVICES if services is None else services)]
+        if not known:
             raise RunError("no valid service: use yellow and/or green")
-        return svc, ingest_plan(self.landing, window, svc, loaded_at)
+        return known
+
+    def plan(self, window: RunWindow, services: Sequence[str] | None, loaded_at: str | None = None, leave: Collection[str] = ()):
+        svc = self.services(services)
+        return svc, ingest_plan(self.landing, window, svc, loaded_at, leave)
 
     def ingest(
         self,
@@ -118,32 +127,65 @@ class TripPipeline:
         services: Sequence[str] | None,
         full_refresh: bool = False,
         loaded_at: str | None = None,
-        load_id: str | None = None,
-        audit: bool = True,
+        leave: Collection[str] = (),
     ) -> IngestOutcome:
-        """Append the window's rows; raise :class:`RunError` and change nothing when there are none."""
-        svc, plan = self.plan(window, services, loaded_at)
-        if plan.rows is None:
-            raise RunError("no monthly file of the window is available")
-        load_id = load_id or uuid.uuid4().hex
-        if full_refresh and plan.rows.isEmpty():
-            raise RunError("no usable row in any monthly file of the window")
-        seen = {"days": F.expr("collect_set(substring(pickup_datetime, 1, 10))")}
-        observed = self.store.write_trips(plan.rows, load_id, seen, replace=full_refresh)
-        rows = int(observed["rows"])
-        if rows == 0:
+        """Append the window's rows; raise :class:`RunError` and change nothing when there are none.
+
+        A monthly file that turns out to be damaged while its rows are read is
+        skipped whole, and the others are loaded. Files named in ``leave`` are
+        neither read nor part of the outcome.
+        """
+        while True:
+            load_id = uuid.uuid4().hex  # what a failed attempt wrote never counts
+            _, plan = self.plan(window, services, loaded_at, leave)
+            if plan.rows is None:
+                raise RunError("no monthly file of the window is available")
+            files = [LoadedFile(load_id, s, m, f, SKIPPED, None, window) for s, m, f in plan.expected if f not in leave]
+            read = [f for f in files if f.file_name in plan.available]
+            try:
+                written = self.store.write_trips(plan.rows, read)
+                break
+            except (PySparkException, Py4JJavaError) as error:
+                if not self.landing.damaged_among([f.file_name for f in read]):
+                    raise
+                log.warning("skipped damaged files: %s", error)
+        outcome = IngestOutcome(load_id, [*written, *(f for f in files if f not in read)])
+        if outcome.rows == 0:
             raise RunError("no usable row in any monthly file of the window")
-        audit_rows = []
-        if audit:
-            written = self.store.trips([load_id]).groupBy("taxi_type", "source_month").count().collect()
-            counts = {(r["taxi_type"], r["source_month"]): r["count"] for r in written}
-            for s, m, f in plan.expected:
-                n = counts.get((s, m), 0) if f in plan.available else None
-                audit_rows.append((s, m, f, "skipped" if n is None else "loaded" if n else "empty", n))
-            audit_df = self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA).withColumn("load_id", F.lit(load_id))
-            self.store.append_table("load_audit", audit_df)
-        days = sorted(date.fromisoformat(d) for d in observed["days"])
-        return IngestOutcome(load_id, rows, days, audit_rows)
+        self.store.log(outcome.files, instead_of=self.store.loads() if full_refresh else [])
+        if full_refresh:
+            self.store.clear_streamed()
+        return outcome
+
+    def catch_up(self, window: RunWindow, services: Sequence[str] | None) -> tuple[list[LoadedFile], IngestOutcome]:
+        """Load only those monthly files that no earlier load read in full for this window.
+
+        Returns the entries of the files kept as they are, and what the load did.
+        """
+        kept = [f for f in self.store.loads() if f.status != SKIPPED and f.window.start <= window.start and window.end <= f.window.end]
+        wanted = {name for _, _, name in expected_files(window, self.services(services))}
+        kept = [f for f in kept if f.file_name in wanted]
+        names = {f.file_name for f in kept}
+        if names == wanted or not self.landing.available_among(sorted(wanted - names)):
+            return kept, IngestOutcome("")
+        return kept, self.ingest(window, services, leave=names)
+
+    def undo_load(self, load_id: str) -> list[date]:
+        """Take back one load: its rows go, those of other loads stay as written; returns the days rebuilt.
+
+        The load leaves the log last, so an undo that stopped midway can be repeated.
+        A load whose rows stand in for purged ones of an earlier load is refused.
+        """
+        loads = self.store.loads()
+        files = [f for f in loads if f.load_id.partition("-")[0] == load_id]
+        for f in files:
+            if any(o.rest_of_purged and o.key[1:] == f.key[1:] and o.started < f.started and o.window.start <= f.window.end and f.window.start <= o.window.end for o in loads):
+                raise RunError(f"rows of earlier loads were purged from {f.file_name} because this load repeats them")
+        days = sorted(set().union(*(f.days for f in files)))
+        if files:
+            self.rebuild_days(days, without=files)
+            self.store.log([], instead_of=files)
+        return days
 
     def rebuild_all(self) -> tuple[int, int]:
         """Rebuild staging from every ingested row, then the report from staging."""
@@ -151,12 +193,15 @@ class TripPipeline:
         report = self.store.write_report(aggregates.daily_report(self.store.staging(), ordered=False))
         return staged, report
 
-    def rebuild_days(self, days: Sequence[date], trips: DataFrame | None = None) -> None:
-        """Rebuild only the staging and report rows of ``days``, from all ingested rows or from ``trips``."""
+    def rebuild_days(self, days: Sequence[date], without: Sequence[LoadedFile] = (), more: DataFrame | None = None) -> None:
+        """Rebuild only the staging and report rows of ``days``, from all ingested rows but some files', and ``more`` rows."""
         days = sorted(set(days))
         if not days:
             return
-        self.store.replace_staging_days(clean_plan(self.store.trips_on_days(days, trips), self.store.lookup()), days)
+        trips = self.store.trips(days, without)
+        if more is not None:
+            trips = trips.unionByName(on_days(more, days))
+        self.store.replace_staging_days(clean_plan(trips, self.store.lookup()), days)
         day_staging = self.store.staging_days(days)
         self.store.replace_report_days(aggregates.daily_report(day_staging, ordered=False), days)
 
@@ -179,14 +224,14 @@ class TripPipeline:
             raise RunError(f"{name} is not available")
         sources = harmonised_sources(self.landing, service, [name], window)
         later = reduce(DataFrame.unionByName, (ingest_rows(h, window, utc_now_text()) for h in sources))
+        earlier = [f for f in self.store.loads() if (f.taxi_type, f.source_month) == (service, month)]
         of_file = (F.col("taxi_type") == service) & (F.col("source_month") == month)
-        trips = self.store.trips()
-        difference = delivery_difference(trips.where(of_file).drop("loaded_at"), later.drop("loaded_at"))
+        difference = delivery_difference(self.store.trips().where(of_file).drop("loaded_at"), later.drop("loaded_at"))
         changed = difference.select(F.to_date(F.substring("pickup_datetime", 1, 10)).alias("day")).distinct().collect()
         days = sorted(row.day for row in changed)
         if days:
-            self.rebuild_days(days, trips.where(~of_file).unionByName(later))
-            self.store.replace_file(later, service, month, uuid.uuid4().hex)
+            self.rebuild_days(days, earlier, later)
+            self.store.log(self.store.write_trips(later, [LoadedFile(uuid.uuid4().hex, service, month, name, LOADED, None, window)]), instead_of=earlier)
         return days
 
     def run(
@@ -196,10 +241,9 @@ class TripPipeline:
         full_refresh: bool = False,
         incremental: bool = True,
         loaded_at: str | None = None,
-        audit: bool = True,
     ) -> IngestOutcome:
         """One scheduled or backfill run: append the window, then rebuild what it touched."""
-        outcome = self.ingest(window, services, full_refresh, loaded_at, audit=audit)
+        outcome = self.ingest(window, services, full_refresh, loaded_at)
         if full_refresh or not incremental:
             self.rebuild_all()
         else:

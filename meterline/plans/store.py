@@ -2,10 +2,10 @@
 
 Tables are Parquet folders under one root:
 
-* ``trips`` – appended, partitioned by ``taxi_type`` and ``source_month``;
-  each row carries the ``load_id`` of the run that wrote it, so the folders
-  stay bounded by services x months however many runs append, and a day's
-  rows are found by Parquet min/max statistics on the pickup text;
+* ``trips`` – appended, partitioned by ``taxi_type``, ``source_month`` and the
+  ``load_id`` of the run that wrote it; only folders that ``load_log`` names
+  count (see :mod:`meterline.plans.loads`), and a day's rows are read from the
+  folders that hold the day;
 * ``trips_clean`` – partitioned by ``trip_date``, so a run can rebuild just
   the pickup days it touched with dynamic partition overwrite (both the
   de-duplication key and the report key fix the pickup day, so a day's rows
@@ -13,8 +13,7 @@ Tables are Parquet folders under one root:
   before writing, so each day gets few files however skewed the days are;
 * ``trips_daily_report`` – at most one row per day and service, partitioned by
   day like staging, so a run replaces only the days it touched;
-* ``payment_lookup``, ``checks/<table>``, ``load_audit`` and
-  ``ingest_rejects``.
+* ``payment_lookup``, ``checks/<table>``, ``load_log`` and ``ingest_rejects``.
 
 Row counts and the set of days written come from ``DataFrame.observe`` on the
 write itself, so no table is read twice to learn what a write did.
@@ -22,13 +21,17 @@ write itself, so no table is read twice to learn what a write did.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
-from typing import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.plans.loads import EMPTY, LOADED, LOG_SCHEMA, LoadedFile, current, repeated_days
 from meterline.schemas import (
     CHECK_RESULT_SCHEMA,
     INGESTED_COLUMNS,
@@ -62,6 +65,14 @@ def _read_or_none(spark: SparkSession, paths: Sequence[str], schema: T.StructTyp
         raise
 
 
+def on_days(trips: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Ingested rows whose pickup falls on one of ``days``."""
+    texts = sorted({d.isoformat() for d in days})
+    upper = (max(days) + timedelta(days=1)).isoformat()
+    in_range = (F.col("pickup_datetime") >= texts[0]) & (F.col("pickup_datetime") < upper)
+    return trips.where(in_range & F.substring("pickup_datetime", 1, 10).isin(texts))
+
+
 class TripStore:
     """Named trip tables under ``root`` (any path Spark can write)."""
 
@@ -83,23 +94,24 @@ class TripStore:
     def lookup(self) -> DataFrame:
         return self._read("payment_lookup", LOOKUP_SCHEMA, LOOKUP_SCHEMA.fieldNames())
 
-    def trips(self, load_ids: Iterable[str] | None = None) -> DataFrame:
-        """Ingested rows (17 columns), optionally of some loads only."""
-        columns = [*INGESTED_COLUMNS, LOAD_ID]
-        df = self._read("trips", TRIPS_SCHEMA, columns)
+    def loads(self) -> list[LoadedFile]:
+        """What each load did with each monthly file, by the time the loads began: one entry per load and file."""
+        log = _read_or_none(self.spark, [self.path("load_log")], LOG_SCHEMA)
+        return [] if log is None else current(log.collect())
+
+    def trips(self, days: Sequence[date] | None = None, without: Iterable[LoadedFile] = ()) -> DataFrame:
+        """Ingested rows (17 columns), optionally those whose pickup falls on one of ``days``, without those of some loads' files.
+
+        For days, only the folders that hold one of them are opened.
+        """
+        wanted, without = set(days or ()), {e.key for e in without}
+        folders = [e.folder for e in self.loads() if e.status == LOADED and e.key not in without and (days is None or e.days & wanted)]
+        base = self.path("trips")
+        df = _read_or_none(self.spark, [f"{base}/{f}" for f in folders], TRIPS_SCHEMA, base) if folders else None
         streamed = _read_or_none(self.spark, [self.path(STREAMED)], TRIPS_SCHEMA)
-        if streamed is not None:
-            df = df.unionByName(streamed.select(*columns))
-        if load_ids is not None:
-            df = df.where(F.col(LOAD_ID).isin(list(load_ids)))
-        return df.drop(LOAD_ID)
-
-    def trips_on_days(self, days: Sequence[date], trips: DataFrame | None = None) -> DataFrame:
-        """Ingested rows, or those of ``trips``, whose pickup falls on one of ``days``."""
-        texts = sorted({d.isoformat() for d in days})
-        upper = (max(days) + timedelta(days=1)).isoformat()
-        in_range = (F.col("pickup_datetime") >= texts[0]) & (F.col("pickup_datetime") < upper)
-        return (self.trips() if trips is None else trips).where(in_range & F.substring("pickup_datetime", 1, 10).isin(texts))
+        found = [part.select(*INGESTED_COLUMNS) for part in (df, streamed) if part is not None]
+        trips = reduce(DataFrame.unionByName, found or [self.spark.createDataFrame([], INGESTED_SCHEMA)])
+        return trips if days is None else on_days(trips, days)
 
     def staging(self) -> DataFrame:
         return self._read("trips_clean", STAGED_SCHEMA, STAGED_COLUMNS)
@@ -128,36 +140,68 @@ class TripStore:
     def write_lookup(self, lookup: DataFrame) -> None:
         lookup.write.mode("overwrite").parquet(self.path("payment_lookup"))
 
-    def write_trips(self, rows: DataFrame, load_id: str, counts: dict[str, F.Column] | None = None, replace: bool = False) -> dict:
-        """Append one load's rows, or with ``replace`` discard every other load; returns ``rows`` and any ``counts``.
+    def write_trips(self, rows: DataFrame, files: Sequence[LoadedFile]) -> list[LoadedFile]:
+        """Write one load's rows; returns its ``files`` with the rows and pickup days found in each.
 
-        Rows are brought together by folder and sorted by pickup time, so that a
-        day's rebuild skips most row groups, and are counted after that shuffle.
-        An empty load writes no data file.
+        The rows count once these entries are logged. Rows are brought together by
+        folder and sorted by pickup time, so that a day's rebuild skips most row
+        groups, and are counted after that shuffle. A load without rows writes no file.
         """
-        obs = Observation(f"load_{load_id}")
-        metrics = {"rows": F.count(F.lit(1))} | (counts or {})
-        folders = ["taxi_type", "source_month"]
+        obs = Observation()
+        folders = ["taxi_type", "source_month", LOAD_ID]
+        of_file = [f"taxi_type = '{f.taxi_type}' AND source_month = '{f.source_month}' AND {LOAD_ID} = '{f.load_id}'" for f in files]
+        counts = [F.expr(f"count_if({test})").alias(f"rows_{k}") for k, test in enumerate(of_file)]
+        days = [F.expr(f"collect_set(CASE WHEN {test} THEN substring(pickup_datetime, 1, 10) END)").alias(f"days_{k}") for k, test in enumerate(of_file)]
+        with_load = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(files[0].load_id))
         (
-            rows.hint("rebalance", *folders)
-            .observe(obs, *[c.alias(k) for k, c in metrics.items()])
-            .withColumn(LOAD_ID, F.lit(load_id))
+            with_load.hint("rebalance", *folders)
+            .observe(obs, *counts, *days)
             .sortWithinPartitions(*folders, "pickup_datetime")
-            .write.mode("overwrite" if replace else "append")
-            .option("partitionOverwriteMode", "static")
+            .write.mode("append")
             .partitionBy(*folders)
             .parquet(self.path("trips"))
         )
-        if replace and _read_or_none(self.spark, [self.path(STREAMED)], TRIPS_SCHEMA) is not None:
+        seen = obs.get
+        return [
+            replace(f, status=LOADED if seen[f"rows_{k}"] else EMPTY, row_count=seen[f"rows_{k}"], days=frozenset(map(date.fromisoformat, seen[f"days_{k}"])))
+            for k, f in enumerate(files)
+        ]
+
+    def log(self, entries: Sequence[LoadedFile], instead_of: Sequence[LoadedFile] = ()) -> None:
+        """Make a load's rows count, and those of the files ``instead_of`` no more, in one step."""
+        now = time.time_ns()
+        rows = [e.row(now) for e in [*entries, *(old.removed() for old in instead_of)]]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("load_log"))
+        # what no longer counts only takes space
+        empty = self.spark.createDataFrame([], T.StructType([f for f in INGESTED_SCHEMA.fields if f.name not in ("taxi_type", "source_month")]))
+        for old in instead_of:
+            if old.status == LOADED:
+                empty.write.mode("overwrite").parquet(f"{self.path('trips')}/{old.folder}")
+
+    def clear_streamed(self) -> None:
+        """Discard all rows that streams loaded."""
+        if _read_or_none(self.spark, [self.path(STREAMED)], TRIPS_SCHEMA) is not None:
             self.spark.createDataFrame([], TRIPS_SCHEMA).write.mode("overwrite").parquet(self.path(STREAMED))
-        return dict(obs.get)
 
-    def replace_file(self, rows: DataFrame, service: str, month: str, load_id: str) -> None:
-        """Replace all ingested rows of one monthly file; those of other files stay as written."""
-        file_rows = rows.withColumn(LOAD_ID, F.lit(load_id)).drop("taxi_type", "source_month")
-        file_rows.sortWithinPartitions("pickup_datetime").write.mode("overwrite").parquet(
-            f"{self.path('trips')}/taxi_type={service}/source_month={month}"
-        )
+    def purge_repeated_loads(self) -> int:
+        """Drop the rows whose file and pickup day a later load read again; returns how many went.
+
+        Rows that repeat within one load stay. What remains of a load is written
+        beside it and takes its place, with one log entry for all; a purge that
+        stops before changes nothing.
+        """
+        repeated = repeated_days(self.loads())
+        if not repeated:
+            return 0
+        base = self.path("trips")
+        rows = _read_or_none(self.spark, [f"{base}/{e.folder}" for e in repeated], TRIPS_SCHEMA, base)
+        gone = self.spark.createDataFrame([(*e.key, d.isoformat()) for e, days in repeated.items() for d in days], "load_id string, taxi_type string, source_month string, day string")
+        kept = rows.withColumn("day", F.substring("pickup_datetime", 1, 10)).join(gone, gone.columns, "left_anti").drop("day")
+        purged = time.time_ns()
+        rest = self.write_trips(kept.withColumn(LOAD_ID, F.concat(LOAD_ID, F.lit(f"-{purged}"))), [replace(e, load_id=f"{e.load_id}-{purged}") for e in repeated])
+        self.log(rest, instead_of=list(repeated))
+        return sum(e.row_count for e in repeated) - sum(e.row_count for e in rest)
 
     def write_staging(self, staged: DataFrame) -> int:
         """Replace the whole staging table; returns the rows written."""
@@ -177,9 +221,6 @@ class TripStore:
     def write_checks(self, table_name: str, results: DataFrame) -> None:
         results.write.mode("overwrite").parquet(self.path(f"checks/{table_name}"))
 
-    def append_table(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
-
     def _replace_all(self, df: DataFrame, name: str) -> int:
         obs = Observation(f"replace_{name}")
         (

@@ -106,6 +106,10 @@ class LandedTables:
             self._available.update({n: n in found for n in asked})
         return [n for n in file_names if self._available[n]]
 
+    def damaged_among(self, file_names: Sequence[str]) -> list[str]:
+        """None: a landed table holds many files' rows, so damage in it is no single file's."""
+        return []
+
     def files(self, service: str, file_names: Sequence[str]) -> DataFrame:
         """Rows of the named monthly files, in the delivered layout."""
         return self.raw(service).where(F.col("file_name").isin(list(file_names)))
@@ -140,8 +144,8 @@ class EarlierDeliveries(LandedTables):
 class MonthlyFiles:
     """Landing data as published monthly Parquet files in one folder.
 
-    A file is available when it exists and its footer can be read; damage further
-    inside a file is an error, so that no part of it loads. Files whose
+    A file is available when it exists and its footer can be read, until damage
+    further inside is found (see ``damaged_among``). Files whose
     column types differ are read in separate groups, each with its own schema,
     so drift between months never fails a read; the groups are harmonised
     before they are combined.
@@ -173,6 +177,24 @@ class MonthlyFiles:
         """The named files that exist and whose footer can be read."""
         return [n for n in file_names if self._schema_of(n) is not None]
 
+    def damaged_among(self, file_names: Sequence[str]) -> list[str]:
+        """Those of the named files of which not all rows can be read; they count as unavailable from now on.
+
+        Every file's rows are counted twice: by its footer, and by reading all
+        its columns, which ends early at damage.
+        """
+        damaged = []
+        for schema, names in self.file_groups(file_names):
+            rows = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*[self._path(n) for n in names])
+            file = F.col("_metadata.file_path").alias("file")
+            listed = dict(rows.select(file).groupBy("file").count().collect())
+            whole = F.max(F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)))  # needs every value
+            read = {r.file: r.n for r in rows.select(file, "*").groupBy("file").agg(F.count("*").alias("n"), whole).collect()}
+            short = [path for path, n in listed.items() if read.get(path, 0) < n]
+            damaged += [n for n in names if any(self._path(n).rpartition("/")[2] in path.split("/") for path in short)]
+        self._schemas.update(dict.fromkeys(damaged))
+        return damaged
+
     def frames(self, service: str, file_names: Sequence[str]) -> list[DataFrame]:
         """One frame per distinct file schema among the named files."""
         return [self.read_group(schema, names) for schema, names in self.file_groups(file_names)]
