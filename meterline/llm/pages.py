@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|[^<]+|<""", re.S)
+SPACE = r"[ \t\n\f\r]"
+#: A tag's name, and the end of a tag or one attribute with its value; a quote counts only right after ``=``.
+NAME = re.compile(r"[a-zA-Z][^ \t\n\f\r/>]*+")
+ATTRIBUTE = re.compile(rf"""(?:{SPACE}|/)*+(?:(>)|([^ \t\n\f\r/>][^ \t\n\f\r/>=]*+)(?:{SPACE}*+={SPACE}*+("[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^ \t\n\f\r>]*+))?+)""")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Their content is text up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -42,18 +45,44 @@ ENDS = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption"}, {"table"})),
 }
 PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "caption"})
-HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?(?<![^\s"'])(?:hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
 #: Columns are at most this wide; longer cells go on below within their column.
 COLUMN = 40
 
 
 class Node:
-    """An element: its tag, whether it is shown, and its children, which are elements or texts."""
+    """An element: its tag, whether it takes part in the layout, whether its text is visible, and its children.
+
+    Children are elements or texts. Where ``visible`` is None, that of the element above holds.
+    """
+
+    __slots__ = ("children", "seen", "tag", "visible")
+
+    def __init__(self, tag: str, seen: bool = True, visible: bool | None = None):
+        self.tag, self.seen, self.visible, self.children = tag, seen, visible, []
 
-    __slots__ = ("children", "seen", "tag")
 
-    def __init__(self, tag: str, seen: bool = True):
-        self.tag, self.seen, self.children = tag, seen, []
+def tag_end(html: str, at: int) -> tuple[int, dict[str, str], bool]:
+    """Where a tag ends, its attributes from ``at`` on, and whether a slash closes it; an unfinished tag takes the rest of the page."""
+    attributes: dict[str, str] = {}
+    while found := ATTRIBUTE.match(html, at):
+        at = found.end()
+        if found[1]:
+            return at, attributes, found[0][-2:] == "/>"
+        value = found[3] or ""
+        attributes.setdefault(found[2].lower(), unescape(value.strip(value[:1]) if value[:1] in ("'", '"') else value))
+    return len(html), attributes, False
+
+
+def styled(attributes: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element with these attributes takes part in the layout, and whether it is visible if its style says so."""
+    shown, visible = "hidden" not in attributes, None
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = (part.strip() for part in declaration.partition(":"))
+        if name == "display":
+            shown = not value.startswith("none")
+        elif name == "visibility":
+            visible = value.startswith("visible")
+    return shown, visible
 
 
 def build(html: str) -> Node:
@@ -75,13 +104,27 @@ def build(html: str) -> Node:
 
     at = 0
     while at < len(html):
-        token = TOKEN.match(html, at)
-        at = token.end()
-        end, tag, attributes = token.groups()
-        if tag is None:
-            if token[0][:2] not in ("<!", "<?", "</"):
-                path[-1].children.append(token[0])
+        if html[at] != "<":
+            start, at = at, html.find("<", at)
+            at = len(html) if at < 0 else at
+            path[-1].children.append(html[start:at])
+            continue
+        end = html.startswith("/", at + 1)
+        name = NAME.match(html, at + 1 + end)
+        if not name:
+            if html.startswith("<!--", at):
+                stop = html.find("-->", at + 2)
+                at = len(html) if stop < 0 else stop + 3
+            elif html[at + 1:at + 2] in ("!", "?", "/") and len(html) > at + 2:
+                at = html.find(">", at) + 1 or len(html)
+            else:
+                path[-1].children.append("<")
+                at += 1
             continue
+        tag = name[0]
+        at, attributes, closed = tag_end(html, name.end())
+        if at == len(html) and html[-1] != ">":
+            break
         tag = tag.lower()
         if end:
             close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
@@ -94,13 +137,14 @@ def build(html: str) -> Node:
             close(*ENDS[tag])
         if tag not in ("head", "meta", "link", "title", "base", "script", "style", "noscript", "template") and open_tags["head"]:
             close({"head"}, set())
-        node = Node(tag, tag not in UNSEEN and not (tag in UNDRAWN and open_tags["svg"]) and not (attributes and HIDDEN.search(attributes)))
+        shown, visible = styled(attributes) if attributes else (True, None)
+        node = Node(tag, shown and tag not in UNSEEN and not (tag in UNDRAWN and open_tags["svg"]), visible)
         path[-1].children.append(node)
         if tag in RAW:
-            stop = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            node.children.append(html[at:stop.start() if stop else len(html)])
-            at = stop.end() if stop else len(html)
-        elif tag not in VOID and not (attributes and attributes.endswith("/") and tag not in BLOCKS):
+            stop = re.compile(rf"</{tag}(?=[ \t\n\f\r/>])", re.I).search(html, at)
+            start, at = at, stop.start() if stop else len(html)
+            node.children.append(html[start:at])
+        elif tag not in VOID and not (closed and open_tags["svg"]):
             path.append(node)
             open_tags[tag] += 1
     return root
@@ -137,18 +181,20 @@ def render(root: Node) -> str:
     """The visible text of a tree."""
     pages, tables, lists = [Page()], [], []
     steps: list[tuple[Node | str, bool]] = [(root, False)]
-    exact = 0
+    exact, visible = 0, [True]
     while steps:
         node, leaving = steps.pop()
         page = pages[-1]
         if isinstance(node, str):
-            page.write(node, exact > 0)
+            if visible[-1]:
+                page.write(node, exact > 0)
             continue
         tag = node.tag
         if not leaving:
             if not node.seen:
                 continue
             steps.append((node, True))
+            visible.append(visible[-1] if node.visible is None else node.visible)
             steps.extend((child, False) for child in reversed(node.children))
             if tag == "br":
                 page.part(min(2, page.gap + 1))
@@ -163,7 +209,8 @@ def render(root: Node) -> str:
                 if lists:
                     lists[-1][1] += 1
                 ordered = bool(lists) and lists[-1][0] == "ol"
-                page.write("  " * max(0, len(lists) - 1) + (f"{lists[-1][1]}. " if ordered else "- "), exact=True)
+                if visible[-1]:
+                    page.write("  " * max(0, len(lists) - 1) + (f"{lists[-1][1]}. " if ordered else "- "), exact=True)
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
@@ -171,6 +218,7 @@ def render(root: Node) -> str:
             elif tag in ("td", "th") and tables:
                 pages.append(Page())
             continue
+        visible.pop()
         if tag in ("td", "th") and tables:
             cell = " ".join(pages.pop().text().split())
             if not tables[-1]:

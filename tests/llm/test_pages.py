@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
+from html.parser import HTMLParser
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from meterline.llm import pages
 
@@ -18,7 +22,12 @@ CASES = {
     "a < b <3 &lt;p&gt; </i></table>c": "a < b <3 <p> c",
     "<div>a</div>b<section>c</section>": "a\nb\nc",
     "<p>a <b aria-hidden='true'>5 €</b><svg><title>t</title><defs><text>no</text></defs><text>b</text><text>c</text></svg>d": "a 5 € b c d",
-    "": "", "<": "<", "<!-- x": "", "<p": "<p",
+    "": "", "<": "<", "<!-- x": "", "<p": "", 'text <img src="data:abc': "text",
+    """<p class="a"">Hello</p><p class="b"">World</p>""": "Hello\n\nWorld",
+    """<p style=display:none>no</p><p style='font-family:"A";display:none'>no</p><a title='>'>yes</a x="y">!""": "yes!",
+    "<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>": "yes",
+    "a<!-->b<!-- x > -->c</ d>e<?x y>f<script >g</script x>h": "abcefh",
+    "<p =x hidden>no</p><svg><path d='m'/><text>a</text></svg>b<div/>c": "a b\nc",
     "<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>": "in ner  out",
 }
 
@@ -34,6 +43,37 @@ def test_long_cells_stay_in_their_column():
     assert " ".join(lines).split().count("word") == 20 and "w" * 60 in lines
 
 
+class Slow(HTMLParser):
+    """All text outside of elements that never show any, read by the standard library."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.words, self.unseen = [], 0
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.unseen += tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.unseen -= tag in ("script", "style", "title") and self.unseen > 0
+
+    def handle_data(self, data):
+        self.words += data.split() if not self.unseen else []
+
+
+@given(st.lists(st.sampled_from(["<p>", "</p>", "<b class='x'>", "</b>", '<i a="b>" c=d>', "</i >", " one ", "two ", "&amp; ", "<br/>", "<!-- > no -->", "<script>var a = '<b>';</script>", '<a b="c"">', " é "]), max_size=40).map("".join))
+def test_same_words_as_a_simple_parser(html):
+    assert "".join(pages.render(pages.build(html)).split()) == "".join(Slow(html).words)
+
+
+@pytest.mark.parametrize("html", ["<" + "a" * 1_000_000, "<a " * 300_000, "<!--" * 250_000, "<a b='" * 150_000, "<script>" * 100_000, "<a =\"" * 150_000 + ">", "<p" + " x=1" * 200_000])
+def test_broken_pages_take_linear_time(html):
+    start = time.process_time()
+    pages.render(pages.build(html))
+    assert time.process_time() - start < 10
+
+
 def test_deep_and_long_pages():
     assert pages.render(pages.build("<div>" * 50_000 + "x")) == "x"
     assert pages.render(pages.build("<b>y</i>" * 50_000)).count("y") == 50_000
