@@ -751,3 +751,13 @@ def streaming_clean(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report kept current as trip rows stream in; the state once the streams are consumed."""
     return _streamed(spark, folder, "stream-report", staging=True).store.report()
+
+
+def streaming_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows and the deliveries of their files, all read as streams; the ingestion table once they are consumed."""
+    from meterline.streaming.ingest import landed_sources
+    from meterline.streaming.landing import StreamedLanding
+
+    landed = StreamedLanding(spark, new_store_root(spark, "stream-landing"), _window(*HALF_YEAR), BOTH)
+    landed.consume(landed_sources(folder, BOTH), f"{folder.rstrip('/')}/landing_files*.parquet", folder)
+    return landed.trips()

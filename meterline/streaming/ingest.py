@@ -71,8 +71,20 @@ def streamed_ingest_rows(
     source_base: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The ingestion rows of trip streams, as a streaming DataFrame."""
+    """The ingestion rows of trip streams, of files that are available now, as a streaming DataFrame."""
     wanted = landing.available_among([f for _, _, f in expected_files(window, [s.service for s in sources])])
+    return streamed_rows_of(spark, sources, wanted, window, source_base, max_files_per_trigger)
+
+
+def streamed_rows_of(
+    spark: SparkSession,
+    sources: Sequence[StreamSource],
+    wanted: Sequence[str],
+    window: RunWindow,
+    source_base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The ingestion rows that trip streams bring from the ``wanted`` monthly files."""
     parts = []
     for src in sources:
         raw = src.read(spark, max_files_per_trigger)
