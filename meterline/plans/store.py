@@ -21,6 +21,7 @@ write itself, so no table is read twice to learn what a write did.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
@@ -170,14 +171,15 @@ class TripStore:
     def log(self, entries: Sequence[LoadedFile], instead_of: Sequence[LoadedFile] = ()) -> None:
         """Make a load's rows count, and those of the files ``instead_of`` no more, in one step."""
         now = time.time_ns()
-        rows = [e.row(now) for e in [*entries, *(old.removed() for old in instead_of)]]
+        rows = [dict(zip(LOG_SCHEMA.names, e.row(now), strict=True)) for e in [*entries, *(old.removed() for old in instead_of)]]
         if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("load_log"))
+            # as text, so that the few rows need no Python worker
+            parsed = f"SELECT inline(from_json(:rows, 'array<{LOG_SCHEMA.simpleString()}>'))"
+            self.spark.sql(parsed, {"rows": json.dumps(rows, default=str)}).write.mode("append").parquet(self.path("load_log"))
         # what no longer counts only takes space
-        empty = self.spark.createDataFrame([], T.StructType([f for f in INGESTED_SCHEMA.fields if f.name not in ("taxi_type", "source_month")]))
-        for old in instead_of:
-            if old.status == LOADED:
-                empty.write.mode("overwrite").parquet(f"{self.path('trips')}/{old.folder}")
+        for folder in (old.folder for old in instead_of if old.status == LOADED):
+            empty = self.spark.createDataFrame([], T.StructType([f for f in INGESTED_SCHEMA.fields if f.name not in ("taxi_type", "source_month")]))
+            empty.write.mode("overwrite").parquet(f"{self.path('trips')}/{folder}")
 
     def clear_streamed(self) -> None:
         """Discard all rows that streams loaded."""
