@@ -132,14 +132,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample: int = S
 
     Vectors link if their cosine is at least ``threshold``. Those that are null,
     empty, zero or hold null or non-finite components link with nothing, as do
-    vectors of different lengths with each other. Equal vectors are compared once
-    and all count. Repeated rows come back as often as they came; other columns are
+    vectors of different lengths with each other and rows without an id, which are
+    kept, each on its own. Equal vectors are compared once and all count. Repeated rows come back as often as they came; other columns are
     ignored.
     """
     column = F.col("vector")
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(column, lambda x: x != 0)
     rows = vectors.select(F.col(id_column).alias("vec_id"), F.col(vector_column).alias("vector"))
-    rows = rows.withColumn("usable", F.coalesce(finite, F.lit(False))).withColumn("key", F.when(F.col("usable"), F.xxhash64("vector"))).withColumn("key2", F.when(F.col("usable"), F.xxhash64(F.lit(1), "vector")))
+    rows = rows.withColumn("usable", F.coalesce(finite, F.lit(False)) & F.col("vec_id").isNotNull()).withColumn("key", F.when(F.col("usable"), F.xxhash64("vector"))).withColumn("key2", F.when(F.col("usable"), F.xxhash64(F.lit(1), "vector")))
     classes = cut(rows.where("usable").groupBy("key", "key2").agg(F.min("vec_id").alias("representative"), F.count("*").alias("n"), F.first("vector").alias("vector")), "vectors")
     drawn = classes.orderBy(F.xxhash64("representative")).limit(sample).select("vector").toPandas()["vector"].to_numpy()
     total = classes.count()
@@ -157,7 +157,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample: int = S
     groups = cut(groups.select("key", "key2", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("component", "representative").alias("component")), "groups")
     result = rows.select("vec_id", "key", "key2").join(groups, ["key", "key2"], "left")
     component = F.coalesce("component", "vec_id")
-    return result.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    return result.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,12 @@ def test_links_across_cells_when_vectors_vary_in_few_directions(spark):
     assert found(spark, rows, slice_rows=60) == plain(rows)
 
 
+def test_rows_without_an_id_stand_alone(spark):
+    df = spark.createDataFrame([(None, [1.0, 2.0]), (None, [1.0, 2.0]), (None, [3.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0])], "vec_id long, embedding array<float>")
+    rows = [tuple(r) for r in vectors.near_duplicates(df).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 0, None, True)] * 3 + [(4, 1, 4, True), (5, 1, 4, False)], key=str)
+
+
 def test_empty_table(spark):
     assert found(spark, []) == {}
 
