@@ -23,17 +23,23 @@ class MissingColumnError(KeyError):
     """A layout lacks a column that has no default (a pickup or dropoff time)."""
 
 
+def feeding_columns(schema: T.StructType, service: str) -> dict[str, T.StructField | None]:
+    """The delivered field behind each common column; None if it is absent."""
+    delivered = {field.name: field for field in schema}
+    times = {"pickup_datetime": [PICKUP_COLUMNS[service]], "dropoff_datetime": [DROPOFF_COLUMNS[service]]}
+    return {column: next((delivered[name] for name in names if name in delivered), None) for column, names in (NUMERIC_CANDIDATES | times).items()}
+
+
 def layout_columns(schema: T.StructType, service: str) -> dict[str, T.StructField | None]:
     """The delivered field behind each common column; None for an absent amount or id.
 
     All absent time columns are reported together.
     """
-    delivered = {field.name: field for field in schema}
-    times = {"pickup_datetime": [PICKUP_COLUMNS[service]], "dropoff_datetime": [DROPOFF_COLUMNS[service]]}
-    present = {column: [delivered[name] for name in names if name in delivered] for column, names in (NUMERIC_CANDIDATES | times).items()}
-    if absent := [names[0] for column, names in times.items() if not present[column]]:
+    present = feeding_columns(schema, service)
+    times = {"pickup_datetime": PICKUP_COLUMNS[service], "dropoff_datetime": DROPOFF_COLUMNS[service]}
+    if absent := [name for column, name in times.items() if present[column] is None]:
         raise MissingColumnError(f"{service} layout without {' and '.join(absent)}")
-    return {column: fields[0] if fields else None for column, fields in present.items()}
+    return present
 
 
 def harmonised_expressions(schema: T.StructType, service: str, keep: Iterable[str] = ()) -> list[str]:
@@ -64,7 +70,9 @@ def evaluate_once(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     filters reference these columns many times, and the optimizer would copy
     the whole parsing expression into each reference when it pushes a filter
     down. Passing the row through a one-element ``inline`` keeps the parsed
-    values as plain column references above this point.
+    values as plain column references above this point. It also keeps generated
+    methods under the 8,000 bytes of bytecode beyond which the JVM interprets
+    them instead of compiling them.
     """
     columns = columns if columns is not None else df.columns
     fields = ", ".join(ident(c) for c in columns)

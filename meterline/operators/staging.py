@@ -55,7 +55,8 @@ def typed_projection(ingested: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """Strict casts of ingested rows for staging; a value that does not convert fails the job.
 
     A bad id or time raises an error whatever the session's ANSI setting,
-    instead of turning into NULL.
+    instead of turning into NULL. Each value is computed once per row: copied into
+    the business rules, the casts make generated methods too long for the JVM to compile.
     """
     exprs = ["CAST(trip_id AS BIGINT) AS trip_id", "lower(trim(taxi_type)) AS taxi_type", _strict_int_sql("vendor_id")]
     exprs += [_strict_timestamp_sql("pickup_datetime"), _strict_timestamp_sql("dropoff_datetime")]
@@ -63,7 +64,7 @@ def typed_projection(ingested: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     exprs += ["CAST(trip_distance_miles AS DOUBLE) AS trip_distance_miles", _strict_int_sql("payment_type_id")]
     exprs += [f"CAST({c} AS DOUBLE) AS {c}" for c in ("fare_amount", "tip_amount", "tolls_amount", "total_amount")]
     exprs += [ident(c) for c in keep]
-    return ingested.selectExpr(*exprs)
+    return evaluate_once(ingested.selectExpr(*exprs))
 
 
 def business_rules_sql() -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.operators.harmonise import harmonise
+from meterline.operators.harmonise import evaluate_once, harmonise
 from meterline.operators.ingest import fill_defaults, in_window, validity_filter, window_filter, with_trip_id
 from meterline.operators.staging import (
     business_rules,
@@ -83,7 +83,7 @@ def harmonised_sources(
 def ingest_rows(harmonised: DataFrame, window: RunWindow, loaded_at: str) -> DataFrame:
     """Ingestion rows (17 columns) from harmonised rows with ``_source_url``."""
     valid = validity_filter(window_filter(harmonised, window))
-    keyed = with_trip_id(fill_defaults(valid))
+    keyed = with_trip_id(evaluate_once(fill_defaults(valid)))
     lineage = {
         "source_month": f"regexp_extract(file_name, r'{FILE_MONTH_PATTERN}', 1)",
         "source_url": "_source_url",

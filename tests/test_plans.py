@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from meterline import jobs
@@ -29,3 +30,16 @@ def test_staging_plan(spark, data_dir):
 
 def test_ingest_plan_has_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_text(jobs.ingested(spark, str(data_dir / "sf0.001")))
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for trips in (jobs.ingested(spark, folder), jobs.staged(spark, folder)):
+            code = spark._jvm.PythonSQLUtils.explainString(trips._jdf.queryExecution(), "codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
