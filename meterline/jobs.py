@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.operators import aggregates, audits, quality
+from meterline.operators import aggregates, audits, demand, drift, quality
 from meterline.operators.harmonise import harmonise
 from meterline.operators.ingest import (
     fill_defaults,
@@ -187,13 +187,33 @@ def ingest_monthly_files(spark: SparkSession, folder: str, start: str = "2024-07
 
     The folder holds each file as a table of its own, such as ``yellow_2024_07``.
     """
-    window, folder = _window(start, end), folder.rstrip("/")
-    paths = {name: f"{folder}/{s}_{month.replace('-', '_')}.parquet" for s, month, name in expected_files(window, services)}
+    window = _window(start, end)
     store = TripStore(spark, new_store_root(spark, "monthly-files"))
-    TripPipeline(store, NamedFiles(spark, folder, paths=paths), payment_types(spark, folder)).ingest(window, services)
+    TripPipeline(store, published_files(spark, folder, window, services), payment_types(spark, folder)).ingest(window, services)
     return store.trips()
 
 
+def published_files(spark: SparkSession, folder: str, window: RunWindow, services=BOTH) -> NamedFiles:
+    """The window's monthly files that the folder holds as tables of their own, such as ``yellow_2024_07``."""
+    folder = folder.rstrip("/")
+    paths = {name: f"{folder}/{s}_{month.replace('-', '_')}.parquet" for s, month, name in expected_files(window, services)}
+    return NamedFiles(spark, folder, paths=paths)
+
+
+def layout_drift(spark: SparkSession, folder: str, start: str = "2024-07-01", end: str = "2024-09-30") -> DataFrame:
+    """Per monthly file, what feeds each trip field, what conversion loses and what changed since the month before.
+
+    Covers all files in the landed tables and the separately published files of the window.
+    """
+    window, landed = _window(start, end), landing(spark, folder)
+    published = published_files(spark, folder, window)
+    layouts = [drift.file_layouts(landed.raw(service), service) for service in SERVICES]
+    for service in SERVICES:
+        names = published.available_among([name for _, _, name in expected_files(window, [service])])
+        layouts += [drift.file_layouts(rows, service) for rows in published.frames(service, names)]
+    return drift.layout_drift(reduce(DataFrame.unionByName, layouts))
+
+
 def load_results(spark: SparkSession, files: Sequence[LoadedFile]) -> DataFrame:
     """What became of each monthly file that a load asked for."""
     rows = [(f.taxi_type, f.source_month, f.file_name, f.status, f.row_count) for f in files]
@@ -459,6 +479,16 @@ def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.zone_daily_demand(drop_outliers(measured))
 
 
+def zone_demand_forecast(spark: SparkSession, folder: str, last_day: str = "2024-06-23") -> DataFrame:
+    """Trips to expect in each pickup zone in the week after ``last_day``, beside those that came."""
+    return demand.zone_demand_forecast(zone_daily_demand(spark, folder), date.fromisoformat(last_day))
+
+
+def cabs_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cabs carry passengers at once: each day's peak, its time and the day's mean per service."""
+    return demand.cabs_in_use(staged(spark, folder))
+
+
 def vendor_copy_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and service, how many trips were reported by two vendors."""
     return audits.two_vendor_trips(rule_passing(spark, folder))

@@ -367,6 +367,21 @@ INGEST_REJECTS_SQL = "WITH " + _base() + """ SELECT * FROM (SELECT taxi_type, fi
                  AND coalesce(total_amount >= 0, false)) THEN 'bad_amount' END AS reason
 FROM harm) WHERE reason IS NOT NULL"""
 
+# Counts the trips under way at every pickup and midnight.
+CABS_IN_USE_SQL = "WITH " + _base() + """,
+    cabs AS (
+        SELECT taxi_type, CAST(pickup_datetime AS DATE) AS trip_date, pickup_datetime AS begins,
+            least(dropoff_datetime, date_trunc('day', pickup_datetime) + INTERVAL 1 DAY) AS ends FROM staged
+        UNION ALL
+        SELECT taxi_type, CAST(dropoff_datetime AS DATE), date_trunc('day', dropoff_datetime), dropoff_datetime FROM staged
+        WHERE date_trunc('day', dropoff_datetime) > pickup_datetime AND date_trunc('day', dropoff_datetime) < dropoff_datetime),
+    moments AS (SELECT m.trip_date, m.taxi_type, m.begins AS moment, count(*) AS n
+        FROM (SELECT DISTINCT trip_date, taxi_type, begins FROM cabs) m JOIN cabs c
+        ON c.trip_date = m.trip_date AND c.taxi_type = m.taxi_type AND c.begins <= m.begins AND m.begins < c.ends GROUP BY ALL)
+    SELECT trip_date, taxi_type, max(n) AS peak_cabs, arg_max(moment, (n, -epoch_us(moment))) AS peak_at,
+        (SELECT sum(epoch_us(ends) - epoch_us(begins)) FROM cabs c WHERE c.trip_date = m.trip_date AND c.taxi_type = m.taxi_type) / 86400e6 AS mean_cabs
+    FROM moments m GROUP BY trip_date, taxi_type"""
+
 SEED_PAYMENT_LOOKUP_SQL = (
     "SELECT CAST(payment_type_id AS INTEGER) AS payment_type_id, payment_type_name FROM payment_types"
 )
@@ -409,6 +424,7 @@ def oracle_queries() -> dict[str, str]:
         "dedupe_audit": DEDUPE_AUDIT_SQL,
         "late_row_report": LATE_ROW_REPORT_SQL,
         "ingest_rejects": INGEST_REJECTS_SQL,
+        "cabs_in_use": CABS_IN_USE_SQL,
         "seed_payment_lookup": SEED_PAYMENT_LOOKUP_SQL,
         "check_payment_lookup": CHECK_PAYMENT_LOOKUP_SQL,
         "restart_after_stop": _daily_report(end="2024-03-31"),

@@ -20,6 +20,7 @@ CASES = {
     "dedupe_trips": (jobs.dedupe_trips, oracle.DEDUPE_TRIPS_SQL),
     "trip_metrics": (jobs.trip_metrics_job, oracle.TRIP_METRICS_SQL),
     "dedupe_audit": (jobs.dedupe_audit, oracle.DEDUPE_AUDIT_SQL),
+    "cabs_in_use": (jobs.cabs_in_use, oracle.CABS_IN_USE_SQL),
     "ingest_rejects": (jobs.ingest_rejects, oracle.INGEST_REJECTS_SQL),
     "monthly_report": (jobs.monthly_report, oracle.MONTHLY_REPORT_SQL),
     "citywide_daily_report": (jobs.citywide_daily_report, oracle.CITYWIDE_DAILY_REPORT_SQL),
