@@ -44,7 +44,7 @@ from meterline.plans.runs import TripPipeline, day_windows, month_windows, read_
 from meterline.plans.store import TripStore
 from meterline.schemas import HARMONISED_COLUMNS, LOOKUP_SCHEMA, SERVICES
 from meterline.session import new_store_root
-from meterline.sources.landing import EarlierDeliveries, LandedTables, NamedFiles, available_files, latest_deliveries
+from meterline.sources.landing import EarlierDeliveries, LandedTables, NamedFiles, available_files, by_delivery, latest_deliveries
 from meterline.sources.runs import RunError, RunWindow, expected_files, parse_run_requests
 
 HALF_YEAR = ("2024-01-01", "2024-06-30")
@@ -505,7 +505,7 @@ def service_day_trend(spark: SparkSession, folder: str, start: str = HALF_YEAR[0
 def file_redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     """For monthly files delivered twice, the ingested rows that the later delivery added or removed."""
     first = spark.read.parquet(f"{folder.rstrip('/')}/yellow_superseded.parquet")
-    later = landing(spark, folder).raw("yellow").join(first.select("file_name").distinct(), "file_name", "left_semi")
+    later = by_delivery(landing(spark, folder).raw("yellow"), first, "left_semi")
 
     def rows(raw: DataFrame) -> DataFrame:
         named = harmonise(raw, "yellow").withColumn("_source_url", F.col("file_name"))

@@ -51,6 +51,15 @@ def available_files(landing_files: DataFrame) -> DataFrame:
     return latest_deliveries(landing_files).where(F.col("checksum_ok")).select("file_name")
 
 
+def by_delivery(rows: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    """Trip rows whose monthly file ``deliveries`` holds too (``left_semi``), or doesn't hold (``left_anti``).
+
+    The names are one row per monthly file and go to every task: dealt out by
+    file name, all trips of a month would meet in one.
+    """
+    return rows.join(F.broadcast(deliveries.select("file_name").distinct()), "file_name", how)
+
+
 @dataclass
 class LandedTables:
     """Landing data held as one table per service plus a delivery manifest.
@@ -137,7 +146,7 @@ class EarlierDeliveries(LandedTables):
         earlier = self.superseded.get(service)
         if earlier is None:
             return rows
-        return rows.join(earlier.select("file_name").distinct(), "file_name", "left_anti").unionByName(earlier)
+        return by_delivery(rows, earlier, "left_anti").unionByName(earlier)
 
 
 @dataclass

@@ -8,6 +8,7 @@ import pytest
 
 from meterline import jobs
 from meterline.plans.runs import LookupError_
+from meterline.sources.landing import EarlierDeliveries
 from tests.landing_fixture import ts, write_landing
 
 JANUARY, FEBRUARY = "yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet"
@@ -64,3 +65,16 @@ def test_faulty_lookup_is_refused(spark, folder, tmp_path, lines):
     (tmp_path / "lookup.csv").write_text("payment_type_id,payment_type_name\n" + lines)
     with pytest.raises(LookupError_):
         jobs.lookup_correction(spark, folder, str(tmp_path / "lookup.csv"))
+
+
+def test_trips_are_not_dealt_out_by_file_name(spark, folder):
+    """A month's trips share one file name, so a shuffle by it would bring them all to one task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        earlier = EarlierDeliveries.in_folder(spark, folder)
+        earlier.superseded["yellow"] = spark.read.parquet(f"{folder}/yellow_superseded.parquet")
+        for rows in (jobs.file_redelivery_diff(spark, folder), earlier.raw("yellow")):
+            assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
