@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.operators import aggregates, audits, demand, drift, quality
-from meterline.operators.harmonise import harmonise
+from meterline.operators.harmonise import evaluate_once, harmonise
 from meterline.operators.ingest import (
     fill_defaults,
     ingest_reject_reason_sql,
@@ -354,15 +354,11 @@ def rejection_breakdown(spark: SparkSession, folder: str, start: str = HALF_YEAR
         h = harmonise(land.raw(service), service)
         available = "file_name IN ({})".format(", ".join(f"'{w}'" for w in wanted)) if wanted else "false"
         parts.append(h.withColumn("reason", F.expr(ingest_reject_reason_sql(window, available))))
-    classified = reduce(DataFrame.unionByName, parts)
-    kept = with_trip_id(fill_defaults(classified.where(F.col("reason").isNull())))
-    typed = typed_projection(kept, keep=["file_name"])
-
-    def measure(survivors: DataFrame) -> DataFrame:
-        with_label = survivors.withColumn("payment_type_name", F.lit(None).cast("string"))
-        return trip_metrics(with_label, keep=["file_name"])
-
-    return audits.rejection_stages(classified, typed, measure)
+    classified = evaluate_once(reduce(DataFrame.unionByName, parts))
+    # strict casts and defaults are for ingested rows alone: the others keep no values
+    values = [c if c in ("taxi_type", "file_name", "reason") else f"CASE WHEN reason IS NULL THEN {c} END AS {c}" for c in classified.columns]
+    filled = evaluate_once(fill_defaults(classified.selectExpr(*values)))
+    return audits.rejection_stages(typed_projection(with_trip_id(filled), keep=["file_name", "reason"]))
 
 
 # -- reports -------------------------------------------------------------------

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.expressions import month_text, to_cents_sql
+from meterline.operators.harmonise import evaluate_once
 from meterline.operators.ingest import KEY_FIELDS
 from meterline.operators.staging import (
-    business_rule_conditions,
+    business_rules_sql,
     dedupe_key_columns,
     outlier_reason,
     survivor_struct,
     survivor_struct_sql,
+    trip_metrics,
 )
 from meterline.schemas import DEDUPE_KEY, TYPED_COLUMNS
 from meterline.sources.landing import file_month
@@ -88,64 +90,52 @@ def late_rows(harmonised: DataFrame) -> DataFrame:
 BEFORE_RULES = ("file_unavailable", "missing_time", "outside_window")
 
 
-def rejection_stages(classified: DataFrame, typed: DataFrame, measure) -> DataFrame:
+def rejection_stages(typed: DataFrame) -> DataFrame:
     """Counts per service, file and stage of where every raw row went.
 
-    ``classified`` holds every raw row with ``taxi_type``, ``file_name`` and
-    the ingest ``reason`` it was dropped for (NULL when ingested). ``typed``
-    holds the ingested rows after the typed projection, with ``file_name``.
-    ``measure`` turns de-duplication survivors into trip metrics (duration and
-    rounded distance), from which outliers are told apart from staged trips.
-    Copies are counted per key and file before the key is shuffled, so a hot
-    key never gathers its rows in one task.
+    ``typed`` holds every raw row after the typed projection, with ``file_name``
+    and the ingest ``reason`` it was dropped for (NULL when ingested). All stages
+    are told apart in one pass over the rows. Copies, and rows dropped before
+    de-duplication, are counted per key and file before the key is shuffled, so a
+    hot key never gathers its rows in one task.
     """
-    ingest_drops = (
-        classified.where(F.col("reason").isNotNull())
-        .groupBy("taxi_type", "file_name", F.when(F.col("reason").isin(*BEFORE_RULES), F.col("reason")).otherwise("ingest_rule").alias("stage"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    before = ", ".join(f"'{r}'" for r in BEFORE_RULES)
+    dropped = (
+        f"CASE WHEN reason IN ({before}) THEN reason WHEN reason IS NOT NULL THEN 'ingest_rule' "
+        f"WHEN NOT ({business_rules_sql()}) THEN 'business_rule' END AS _dropped"
     )
-    passes = business_rule_conditions()
-    rule_drops = (
-        typed.where(~passes)
-        .groupBy("taxi_type", "file_name")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select("taxi_type", "file_name", F.lit("business_rule").alias("stage"), "row_count")
+    told = evaluate_once(typed.selectExpr(*TYPED_COLUMNS, "file_name", dropped))
+    # dropped rows need no key of their own
+    keyed = told.selectExpr(
+        *[f"CASE WHEN _dropped IS NULL THEN {c} END AS {c}" if c in DEDUPE_KEY and c != "taxi_type" else c for c in told.columns if c != "total_amount"],
+        "CASE WHEN _dropped IS NULL THEN total_amount END AS total_amount",
     )
     value_cols = [c for c in TYPED_COLUMNS if c not in DEDUPE_KEY]
-    per_file = typed.where(passes).groupBy(*dedupe_key_columns(), "file_name").agg(
+    per_file = keyed.groupBy(*dedupe_key_columns(), "_dropped", "file_name").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.max(survivor_struct(value_cols, ("file_name",))).alias("_best"),
     )
-    key_window = Window.partitionBy(*DEDUPE_KEY, "total_rounded")
+    key_window = Window.partitionBy(*DEDUPE_KEY, "total_rounded", "_dropped")
     survivor_file = F.max(F.col("_best")).over(key_window)["file_name"]
-    marked = per_file.withColumn("_is_survivor_file", F.col("file_name") == survivor_file)
-    duplicates = (
-        marked.select(
-            "taxi_type",
-            "file_name",
-            (F.col("_copies") - F.col("_is_survivor_file").cast("long")).alias("row_count"),
-        )
-        .groupBy("taxi_type", "file_name")
-        .agg(F.sum("row_count").alias("row_count"))
-        .select("taxi_type", "file_name", F.lit("duplicate").alias("stage"), "row_count")
-    )
-    survivors = marked.where("_is_survivor_file").select(
-        *[F.col(c) for c in DEDUPE_KEY],
+    kept = F.when(F.col("_dropped").isNotNull(), F.col("_copies")).otherwise((F.col("file_name") == survivor_file).cast("long"))
+    marked = per_file.withColumn("_kept", kept).select(
+        *DEDUPE_KEY,
         *[F.col(f"_best.{c}").alias(c) for c in value_cols if c != "tolls_amount"],
+        F.lit(None).cast("string").alias("payment_type_name"),
         "file_name",
+        "_dropped",
+        "_copies",
+        "_kept",
     )
-    outcome = (
-        measure(survivors)
-        .select(
-            "taxi_type",
-            "file_name",
-            F.when(outlier_reason().isNull(), F.lit("staged")).otherwise(F.lit("outlier")).alias("stage"),
-        )
-        .groupBy("taxi_type", "file_name", "stage")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    measured = trip_metrics(marked, keep=["file_name", "_dropped", "_copies", "_kept"])
+    last = F.coalesce("_dropped", F.when(outlier_reason().isNull(), "staged").otherwise("outlier"))
+    counts = measured.groupBy("taxi_type", "file_name", last.alias("_last")).agg(
+        F.sum("_kept").alias("_kept"), F.sum(F.col("_copies") - F.col("_kept")).alias("_removed")
+    )
+    stages = counts.selectExpr(
+        "taxi_type", "file_name", "inline(array(struct(_last AS stage, _kept AS row_count), struct('duplicate' AS stage, _removed AS row_count)))"
     )
-    union = ingest_drops.unionByName(rule_drops).unionByName(duplicates).unionByName(outcome)
-    return union.where(F.col("row_count") > 0)
+    return stages.groupBy("taxi_type", "file_name", "stage").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
 
 
 def approx_distinct_trips(ingested: DataFrame, log_buckets: int = 14) -> DataFrame:

@@ -70,3 +70,8 @@ def test_outliers_and_staging_partition_metrics(spark, folder):
     assert jobs.trip_metrics_job(spark, folder).count() == (
         jobs.staged(spark, folder).count() + jobs.outlier_rejects(spark, folder).count()
     )
+
+
+def test_rejection_stages_read_each_trip_table_once(spark, data_dir):
+    plan = jobs.rejection_breakdown(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 2
