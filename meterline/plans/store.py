@@ -145,8 +145,9 @@ class TripStore:
         """Write one load's rows; returns its ``files`` with the rows and pickup days found in each.
 
         The rows count once these entries are logged. Rows are brought together by
-        folder and sorted by pickup time, so that a day's rebuild skips most row
-        groups, and are counted after that shuffle. A load without rows writes no file.
+        folder and pickup day and sorted by pickup time, so that a day's rebuild skips
+        most row groups, and are counted after that shuffle. No task has to sort more
+        than a few days, however large a monthly file is. A load without rows writes no file.
         """
         obs = Observation()
         folders = ["taxi_type", "source_month", LOAD_ID]
@@ -155,7 +156,9 @@ class TripStore:
         days = [F.expr(f"collect_set(CASE WHEN {test} THEN substring(pickup_datetime, 1, 10) END)").alias(f"days_{k}") for k, test in enumerate(of_file)]
         with_load = rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(files[0].load_id))
         (
-            with_load.hint("rebalance", *folders)
+            with_load.withColumn("_day", F.substring("pickup_datetime", 1, 10))
+            .hint("rebalance", *folders, "_day")
+            .drop("_day")
             .observe(obs, *counts, *days)
             .sortWithinPartitions(*folders, "pickup_datetime")
             .write.mode("append")
