@@ -724,11 +724,7 @@ def report_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _loop(spark: SparkSession, folder: str, label: str, windows: Sequence[RunWindow]) -> DataFrame:
     pipeline = new_pipeline(spark, folder, label)
     pipeline.seed_lookup()
-    for w in windows:
-        try:
-            pipeline.run(w, BOTH, incremental=True)
-        except RunError:
-            continue
+    pipeline.run_each(windows, BOTH)
     return pipeline.store.report()
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import reduce
 from typing import Collection, Sequence
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,9 @@ from meterline.sources.runs import RunError, RunWindow, expected_files
 
 log = logging.getLogger(__name__)
 
+#: How many runs over different days may be under way at a time.
+RUNS_AT_ONCE = 6
+
 
 class LookupError_(ValueError):
     """The payment lookup failed a key check and was not written."""
@@ -250,6 +255,28 @@ class TripPipeline:
             self.rebuild_days(outcome.days)
         return outcome
 
+    def run_each(self, windows: Sequence[RunWindow], services: Sequence[str] | None) -> list[IngestOutcome | None]:
+        """One incremental run per window, begun in the given order; None for a run that found no usable row.
+
+        A run over a few days spends most of its time on planning, so several are
+        under way at a time. Each reads and rebuilds only the days of its own window;
+        windows that share a day are refused, as their runs could overwrite each other.
+        """
+        ordered = sorted(windows, key=lambda w: w.start)
+        if any(later.start <= earlier.end for earlier, later in zip(ordered, ordered[1:])):
+            raise RunError("runs that share a day must follow each other")
+
+        def one(window: RunWindow) -> IngestOutcome | None:
+            try:
+                return self.run(window, services)
+            except RunError as error:
+                log.warning("run of %s to %s failed: %s", window.start, window.end, error)
+                return None
+
+        with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+            started = [pool.submit(inheritable_thread_target(self.spark)(one), w) for w in windows]
+            return [run.result() for run in started]
+
     def checked_run(
         self, window: RunWindow, services: Sequence[str] | None, full_refresh: bool = False
     ) -> list[TableStatus]:

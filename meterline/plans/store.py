@@ -22,6 +22,7 @@ write itself, so no table is read twice to learn what a write did.
 from __future__ import annotations
 
 import json
+import threading
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
@@ -80,6 +81,7 @@ class TripStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logging = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -148,6 +150,7 @@ class TripStore:
         folder and pickup day and sorted by pickup time, so that a day's rebuild skips
         most row groups, and are counted after that shuffle. No task has to sort more
         than a few days, however large a monthly file is. A load without rows writes no file.
+        Only the load's own folders are written, so loads may be written at the same time.
         """
         obs = Observation()
         folders = ["taxi_type", "source_month", LOAD_ID]
@@ -161,7 +164,8 @@ class TripStore:
             .drop("_day")
             .observe(obs, *counts, *days)
             .sortWithinPartitions(*folders, "pickup_datetime")
-            .write.mode("append")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*folders)
             .parquet(self.path("trips"))
         )
@@ -178,7 +182,9 @@ class TripStore:
         if rows:
             # as text, so that the few rows need no Python worker
             parsed = f"SELECT inline(from_json(:rows, 'array<{LOG_SCHEMA.simpleString()}>'))"
-            self.spark.sql(parsed, {"rows": json.dumps(rows, default=str)}).write.mode("append").parquet(self.path("load_log"))
+            entered = self.spark.sql(parsed, {"rows": json.dumps(rows, default=str)})
+            with self._logging:  # two appends to one folder at a time would disturb each other
+                entered.write.mode("append").parquet(self.path("load_log"))
         # what no longer counts only takes space
         for folder in (old.folder for old in instead_of if old.status == LOADED):
             empty = self.spark.createDataFrame([], T.StructType([f for f in INGESTED_SCHEMA.fields if f.name not in ("taxi_type", "source_month")]))
@@ -247,7 +253,8 @@ class TripStore:
         if not days:
             return 0
         obs = Observation(f"days_{name}")
-        scoped = df.where(F.col("trip_date").isin(days))
+        # compared as text, Spark runs the code that it compiled for other days
+        scoped = df.where(F.col("trip_date").cast("string").isin([d.isoformat() for d in days]))
         (
             scoped.hint("rebalance", "trip_date")
             .observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from threading import Barrier
 
 import pytest
 
@@ -107,3 +108,31 @@ def test_every_raw_row_has_one_stage(spark, folder):
     assert sum(r.row_count for r in found if r.stage == "staged") == jobs.staged(spark, folder).count()
     raw = sum(jobs.landing(spark, folder).raw(s).count() for s in jobs.BOTH)
     assert sum(r.row_count for r in found) == raw
+
+
+def test_runs_over_different_days_overlap_and_equal_one_after_the_other(spark, folder, monkeypatch):
+    windows = [*day_windows(date(2024, 1, 1), date(2024, 1, 2)), *day_windows(date(1999, 1, 1), date(1999, 1, 2))]
+    one_by_one, together = (jobs.new_pipeline(spark, folder, label) for label in ("one-by-one", "together"))
+    for pipeline in (one_by_one, together):
+        pipeline.seed_lookup()
+    for w in windows[:2]:
+        one_by_one.run(w, ["yellow", "green"])
+    both_under_way, run = Barrier(2, timeout=60), together.run
+
+    def meeting_run(*args):
+        both_under_way.wait()
+        return run(*args)
+
+    monkeypatch.setattr(together, "run", meeting_run)
+    outcomes = together.run_each(windows, ["yellow", "green"])
+    assert [o is not None and o.rows > 0 for o in outcomes] == [True] * 2 + [False] * 2
+    assert rows(together.store.staging()) == rows(one_by_one.store.staging())
+    assert rows(together.store.report()) == rows(one_by_one.store.report())
+    assert len(together.store.loads()) == len(one_by_one.store.loads())
+
+
+def test_runs_that_share_a_day_do_not_overlap(spark, folder):
+    pipeline = jobs.new_pipeline(spark, folder, "shared-day")
+    with pytest.raises(RunError, match="share a day"):
+        pipeline.run_each([RunWindow.parse("2024-01-01", "2024-01-05"), RunWindow.parse("2024-01-05", "2024-01-09")], ["yellow"])
+    assert pipeline.store.loads() == []
