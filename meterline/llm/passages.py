@@ -1,30 +1,33 @@
 """Passages that stand, nearly alike, in several documents.
 
-All passages of a document that share a min-hash form few compact windows: the
-nodes of a Cartesian tree over the hashes of its word shingles. Windows whose
-min-hash no other document has are dropped. Where those of several hash functions
-overlap, their min-hashes together sign the passages they share; documents with a
-common signature meet, and their shingles decide.
+Two such passages share a run of words without a change; how long it is at least
+follows from the similarity. All runs of a document that share a min-hash form one
+compact window: a node of a Cartesian tree over the hashes of its words. Texts with a
+common min-hash therefore include all that share a passage. They all meet, and their
+shingles decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import by_place, cut, table, word_blocks
+from meterline.llm.frames import bucketed, by_place, components, cut, table, word_blocks
 from meterline.llm.simhash import LETTERS
 
 SHINGLE = 5
 WORD = r"[^\x20\x09-\x0D]+"
 #: Tells equal rows apart: where each one stands in the table.
 PLACE = "_place"
+#: All texts that share a min-hash are compared whole up to this number; beyond it, the words around it are compared first.
+FEW = 20
+#: How many texts with one min-hash a task compares with as many others at a time.
+SLICE = 500
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
 
@@ -80,63 +83,43 @@ def compact_windows(hashes: np.ndarray, width: int) -> list[tuple[int, int, int]
     return windows
 
 
-def passage_starts(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(min-hash, first, last): where the passages of ``width`` shingles with one min-hash start, in order."""
-    left, low, right = np.array(sorted(compact_windows(hashes, width), key=lambda w: w[1]), np.int64).reshape(-1, 3).T
-    first, last, lowest = np.maximum(left, low - width + 1), np.minimum(low, right - width), hashes[low]
-    new = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))  # ties continue a window
-    return lowest[new], first[new], np.append(first[new[1:]] - 1, last[-1:])
+def needed(width: int, similarity: float) -> int:
+    """How many of ``width`` shingles match at least if two passages of that length have the Jaccard similarity."""
+    return int(np.ceil(width * 2 * similarity / (1 + similarity) - 1e-9))
 
 
-def windows_of(docs: DataFrame, functions: int, width: int) -> DataFrame:
-    """(place, hash, function, first, last) of every document (place, text)."""
+def unchanged_words(width: int, similarity: float) -> int:
+    """The length of a run of words that any two similar passages of ``width`` shingles or more share.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, columns = [], []
-            for place, text in zip(batch.column(0), batch.column(1), strict=True):
-                values = shingles(text.as_py() or b"")
-                for function in range(functions if len(values) >= width else 0):
-                    lowest, first, last = passage_starts(min_hashes(values, function), width)
-                    places.append(np.full(len(lowest), place.as_py()))
-                    columns.append(np.stack([lowest.view(np.int64), np.full(len(lowest), function), first, last]))
-            if columns:
-                low, function, first, last = np.concatenate(columns, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places)), pa.array(low), pa.array(function.astype(np.int8)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["place", "hash", "function", "first", "last"])
-
-    return docs.mapInArrow(run, "place long, hash long, function byte, first int, last int")
+    Wherever a run ends within a passage, all shingles across that place are lost, so
+    few places can be changed. (A passage that repeats its own phrases may do with less.)
+    """
+    runs = []
+    for n in range(width, 5 * width):
+        same = needed(n, similarity)
+        runs.append(-(-same // (1 + (n - same) // (SHINGLE - 1))))
+    return min(runs) + SHINGLE - 1
 
 
-def signatures(windows: DataFrame, functions: int, agreeing: int) -> DataFrame:
-    """(signature, place): the min-hashes of ``agreeing`` functions or more, for every passage that their windows share."""
-    chosen = [c for size in range(agreeing, functions + 1) for c in combinations(range(functions), size)]
+def windows_of(docs: DataFrame, words: int, run_words: int) -> DataFrame:
+    """(place, hash, at) of every document (place, text) with ``words`` words: the lowest hash of each run of ``run_words``, and where it stands."""
+    size = run_words // 2 + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.column(1)
-            function, low, first, last = (column.to_numpy(zero_copy_only=False) for column in held.flatten().flatten())
-            row = np.repeat(np.arange(batch.num_rows), held.value_lengths().to_numpy(zero_copy_only=False))
-            first, last = (row << 32) + first, (row << 32) + last
-            at = np.unique(np.concatenate([first, last + 1]))  # between these, no window begins or ends
-            covered, lows = np.zeros((functions, len(at)), bool), np.zeros((functions, len(at)), np.uint64)
-            for f in range(functions):
-                own = np.flatnonzero(function == f)
-                if len(own):
-                    own = own[np.argsort(first[own])]
-                    window = own[np.maximum(np.searchsorted(first[own], at, "right") - 1, 0)]
-                    covered[f] = (first[window] <= at) & (at <= last[window])
-                    lows[f] = low[window].view(np.uint64)
-            for members in chosen:
-                here = np.flatnonzero(covered[list(members)].all(axis=0))
-                mixed = np.zeros(len(here), np.uint64)
-                for f in members:
-                    mixed = (mixed ^ lows[f, here]) * MULTIPLIERS[f]
-                    mixed ^= mixed >> np.uint64(31)
-                found = np.unique(np.stack([at[here] >> 32, mixed.view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[1]), batch.column(0).take(pa.array(found[0]))], ["signature", "place"])
-
-    grouped = windows.groupBy("place").agg(F.collect_list(F.struct("function", "hash", "first", "last")).alias("windows"))
-    return grouped.mapInArrow(run, "signature long, place long")
+            places, lows, ats = [], [], []
+            for place, text in zip(batch.column(0), batch.column(1), strict=True):
+                hashes = min_hashes(shingles(text.as_py() or b"", size), 0)
+                if len(hashes) + size - 1 >= words:
+                    at = np.array(sorted(low for _, low, _ in compact_windows(hashes, run_words - size + 1)), np.int32)
+                    at = at[np.flatnonzero(np.diff(hashes[at], prepend=~hashes[at[:1]]))]  # ties continue a window
+                    places.append(np.full(len(at), place.as_py()))
+                    lows.append(hashes[at].view(np.int64))
+                    ats.append(at)
+            if places:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (places, lows, ats)], ["place", "hash", "at"])
+
+    return docs.mapInArrow(run, "place long, hash long, at int")
 
 
 def places_of(wanted: np.ndarray, ranked: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -152,7 +135,7 @@ def stretches(places: np.ndarray, width: int, similarity: float) -> list[tuple[i
 
     Two passages of one length have the Jaccard similarity s if 2s / (1 + s) of their shingles match.
     """
-    need = int(np.ceil(width * 2 * similarity / (1 + similarity) - 1e-9))
+    need = needed(width, similarity)
     reach = places[need - 1:] - places[:max(0, len(places) - need + 1)]
     good = np.flatnonzero(reach < width)
     starts, ends = places[good], places[good + need - 1] + 1
@@ -173,6 +156,12 @@ def densest(places: np.ndarray, width: int, n: int) -> tuple[int, int]:
     return max(0, min(start, n - width)), min(start + width, n)
 
 
+def widened(stretch: tuple[int, int], width: int, n: int) -> tuple[int, int]:
+    """The stretch with as many neighbours among ``n`` shingles as it lacks to ``width``, as a passage may begin or end with a change."""
+    start = max(0, min(stretch[0], n - width))
+    return start, max(stretch[1], min(start + width, n))
+
+
 def shared_passages(own: np.ndarray, other: np.ndarray, order: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
     """(start, end, other start, other end, similarity) of near-duplicate passages, in shingles.
 
@@ -188,13 +177,14 @@ def shared_passages(own: np.ndarray, other: np.ndarray, order: np.ndarray, width
     while left:
         start, end = left.pop()
         there = max(stretches(places_of(own[start:end], ranked, order), width, similarity), key=length, default=None)
-        if end - start < width or there is None:
+        if there is None:
             continue
         held = start + np.flatnonzero(np.isin(own[start:end], other[slice(*there)]))
         here = max(stretches(held, width, similarity), key=length, default=None)
         if here is None:
             continue
         left += [(start, here[0]), (here[1], end)]
+        here, there = widened(here, width, len(own)), widened(there, width, len(other))
         alike = jaccard(own[slice(*here)], other[slice(*there)])
         if alike < similarity:
             here = densest(held, width, len(own))
@@ -212,26 +202,100 @@ def equal_texts(texts: DataFrame) -> DataFrame:
     return found.selectExpr("place", "doc_id", "first.place AS source", "first.doc_id AS source_doc_id", "CAST(n_words AS BIGINT) AS n_words")
 
 
-def find_repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, functions: int = 4, agreeing: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, source_doc_id, start, n_words, source_start, source_n_words, similarity) of repeated passages.
+def surroundings(tiles: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(hash, tile_a, tile_b, place, around): the shingles around each place that a tile's min-hash has in a text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, held, text in zip(*batch.columns, strict=True):
+                values = shingles(text.as_py()).astype(np.uint32)
+                found = {(h["hash"], h["tile_a"], h["tile_b"], place.as_py(), values[max(0, h["at"] - width):h["at"] + width].tobytes()) for h in held.as_py()}
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)], ["hash", "tile_a", "tile_b", "place", "around"])
+
+    grouped = tiles.groupBy("place").agg(F.collect_list(F.struct("hash", "at", "tile_a", "tile_b")).alias("held"))
+    return grouped.join(texts.select("place", "text"), "place").mapInArrow(run, "hash long, tile_a int, tile_b int, place long, around binary")
+
+
+def in_common(parts: list[np.ndarray]) -> np.ndarray:
+    """How many different shingles every two of the parts share."""
+    row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    _, column, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) - 1
+    row, column = row[counts[column] > 1], shared[column[counts[column] > 1]]
+    common = np.zeros((len(parts), len(parts)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+        here = (column >= start) & (column < start + 4096)
+        held = np.zeros((len(parts), 4096), np.float32)
+        held[row[here], column[here] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def connecting(parts: list[np.ndarray], width: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of similar parts that connect all parts which any similar pairs connect, each with the first one if they can."""
+    near = in_common(parts) >= needed(width, similarity)
+    waiting = np.ones(len(parts), bool)
+    for root in range(len(parts)):
+        reached = [root] if waiting[root] else []
+        waiting[reached] = False
+        for one in reached:  # grows on the way
+            order = np.argsort(parts[one], kind="stable")
+            for other in np.flatnonzero(near[one] & waiting).tolist():
+                if any(shared_passages(parts[other], parts[one], order, width, similarity)):
+                    waiting[other] = False
+                    reached.append(other)
+                    yield one, other
+
+
+def links_of_many(holders: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """(place, source): links that connect the texts around min-hashes which very many texts have."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("place")
+        places = tile["place"].to_numpy()
+        heads: dict[bytes, int] = {}  # equal surroundings are compared once
+        head = [heads.setdefault(around, n) for n, around in enumerate(tile["around"].to_pylist())]
+        kept = [*heads.values()]
+        near = [(kept[a], kept[b]) for a, b in connecting([np.frombuffer(around, np.uint32) for around in heads], width, similarity)]
+        a, b = np.array([*near, *zip(head, range(len(head)), strict=True)], np.int64).reshape(-1, 2).T
+        return pa.table({"place": np.maximum(places[a], places[b]), "source": np.minimum(places[a], places[b])})
+
+    tiles = bucketed(holders.select("hash", "place", "at"), "hash", "place", SLICE)
+    return surroundings(tiles, texts, width).groupBy("hash", "tile_a", "tile_b").applyInArrow(run, "place long, source long").where("place > source")
+
+
+def with_class(passages: DataFrame) -> DataFrame:
+    """The passages with ``class_id``, the smallest id among all documents that links lead to, instead of the places."""
+    classes = components(passages.select(F.col("place").alias("a"), F.col("source").alias("b")))
+    members = passages.join(classes.withColumnRenamed("node", "place"), "place").drop("place", "source")
+    smallest = members.groupBy("component").agg(F.min(F.least("doc_id", "source_doc_id")).alias("class_id"))
+    return members.join(smallest, "component").drop("component")
+
+
+def find_repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, source_doc_id, start, n_words, source_start, source_n_words, similarity, class_id) of repeated passages.
 
     A passage has at least ``words`` words and shares its 5-word shingles with a
-    passage of ``source_doc_id``, the first row of the table with a signature of it.
-    Copies are listed with that first row, not with each other, and a passage that
-    lies within a longer or earlier listed one is left out. A text that equals an
-    earlier one is listed once, as a whole, with the first such row. Documents without
-    such a passage don't appear; null and short texts have none. Every row is
-    compared, also those whose id is missing or comes twice; other columns are ignored.
+    passage of ``source_doc_id``, an earlier row of the table. Every two texts that share
+    one are listed, unless more than ``FEW`` hold the same words: then as many links are
+    listed as connect them all. ``class_id`` is the smallest id of all documents that are
+    connected. A text that equals an earlier one is listed once, as a whole, with the
+    first such row. Documents without such a passage don't appear; null and short texts
+    have none. Every row is compared, also those whose id is missing or comes twice;
+    other columns are ignored.
     """
     width = words - SHINGLE + 1
     texts = by_place(docs, PLACE).select(F.col(PLACE).alias("place"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     copies = cut(equal_texts(texts), "copies")
     different = texts.select("place", "text").join(copies.select("place"), "place", "left_anti")
-    windows = cut(windows_of(different, functions, width), "windows")
-    known = windows.groupBy("hash").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("hash")
-    signed = cut(signatures(windows.join(cut(known, "shared"), "hash"), functions, agreeing), "signatures")
-    first = signed.groupBy("signature").agg(F.min("place").alias("source"), F.max("place").alias("last")).where("source < last").drop("last")
-    pairs = cut(signed.join(cut(first, "sources"), "signature").where("place > source").select("place", "source").distinct(), "pairs")
+    windows = cut(windows_of(different, words, unchanged_words(width, similarity)), "windows")
+    known = windows.groupBy("hash").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n")).where("low < high").select("hash", "n")
+    holders = cut(windows.join(cut(known, "shared"), "hash"), "holders")
+    few = holders.where(F.col("n") <= FEW).select("hash", "place").distinct()
+    met = few.join(few.withColumnRenamed("place", "source"), "hash").where("place > source").select("place", "source")
+    many = links_of_many(holders.where(F.col("n") > FEW), texts, width, similarity)
+    pairs = cut(met.union(many).distinct(), "pairs")
     sources = texts.select(F.col("place").alias("source"), F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
     both = pairs.join(texts, "place").join(sources, "source")
 
@@ -250,10 +314,8 @@ def find_repeated_passages(docs: DataFrame, words: int = 50, similarity: float =
 
     schema = "place long, source long, doc_id long, source_doc_id long, start long, n_words long, source_start long, source_n_words long, similarity double"
     passages = both.select("source", "place", "doc_id", "source_doc_id", "text", "source_text").mapInArrow(confirm, schema)
-    before = Window.partitionBy("place").orderBy("start", F.desc("n_words"), "source", "source_start").rowsBetween(Window.unboundedPreceding, -1)
-    widest = passages.withColumn("reached", F.max(F.col("start") + F.col("n_words")).over(before)).where("reached IS NULL OR start + n_words > reached").drop("place", "source", "reached")
-    whole = copies.where(F.col("n_words") >= words).selectExpr("doc_id", "source_doc_id", "0L AS start", "n_words", "0L AS source_start", "n_words AS source_n_words", "1D AS similarity")
-    return widest.unionByName(whole)
+    whole = copies.where(F.col("n_words") >= words).selectExpr("place", "source", "doc_id", "source_doc_id", "0L AS start", "n_words", "0L AS source_start", "n_words AS source_n_words", "1D AS similarity")
+    return with_class(cut(passages.unionByName(whole), "passages"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_planted_passages(spark, documents):
     texts = [text(300), text(100) + passage + text(100), text(30) + passage + text(200), near + text(50), text(80) + passage[:40] + text(80), passage, ["ha"] * 500, ["ha"] * 300, text(20)]
     texts = [" ".join(t) for t in texts] + [None, ""]
     rows = found(passages.find_repeated_passages(documents(texts).withColumn("hash", passages.F.lit(1))))
-    assert set(rows) == {(3, 2), (4, 2), (6, 2), (8, 7)}
+    assert set(rows) == {(3, 2), (4, 2), (4, 3), (6, 2), (6, 3), (6, 4), (8, 7)}
     assert (rows[3, 2].start, rows[3, 2].n_words, rows[3, 2].source_start) == (30, 70, 100)
     assert (rows[6, 2].start, rows[6, 2].n_words, rows[6, 2].similarity) == (0, 70, 1.0)
 
@@ -49,6 +49,33 @@ def test_quotes_and_repeats_hide_no_copy(spark, documents):
     assert all(r.source_doc_id in ({33} if r.doc_id == 34 else range(21, r.doc_id)) for r in rows)
 
 
+def test_every_single_change_is_found(spark, documents):
+    """One word of 50 changed, added or left out, wherever it stands; made-up words."""
+    rng = random.Random(9)
+    text = lambda n: [f"w{rng.randrange(50000)}" for _ in range(n)]
+    texts = []
+    for k in range(50):
+        for new in (["changed"], ["added", None], []):
+            passage = text(50 if new else 51)
+            near = passage[:k] + [w or passage[k] for w in new] + passage[k + 1:]
+            texts += [text(30) + passage + text(30), text(40) + near + text(20)]
+    rows = passages.find_repeated_passages(documents([" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.source_doc_id) for r in rows} == {(n + 1, n) for n in range(1, len(texts), 2)}
+    assert all(r.class_id == r.source_doc_id and r.n_words >= 50 and r.source_n_words >= 50 for r in rows)
+
+
+def test_many_holders_stay_connected(spark, documents, monkeypatch):
+    """More holders than are compared whole or fit one slice, behind quotes that are too short to count."""
+    monkeypatch.setattr(passages, "SLICE", 15)
+    rng = random.Random(10)
+    text = lambda n: [f"w{rng.randrange(50000)}" for _ in range(n)]
+    passage = text(60)
+    texts = [text(50) + passage[10:40] + text(50) for _ in range(30)] + [text(rng.randrange(50)) + passage + text(50) for _ in range(40)]
+    rows = passages.find_repeated_passages(documents([" ".join(t) for t in texts])).collect()
+    assert {r.doc_id for r in rows} | {r.source_doc_id for r in rows} == set(range(31, 71))
+    assert {r.class_id for r in rows} == {31}
+
+
 def test_missing_and_repeated_ids(spark, documents):
     rng = random.Random(6)
     one, two = (" ".join(f"w{rng.randrange(5000)}" for _ in range(90)) for _ in range(2))
