@@ -265,6 +265,16 @@ def links_of_many(holders: DataFrame, texts: DataFrame, width: int, similarity:
     return surroundings(tiles, texts, width).groupBy("hash", "tile_a", "tile_b").applyInArrow(run, "place long, source long").where("place > source")
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(source, place, doc_id, source_doc_id, text, source_text) of the pairs (place, source), with each source's rows together.
+
+    Both sides rename all columns: the texts are then dealt out in equal steps, which Spark runs only once.
+    """
+    own, other = (texts.select(*(F.col(c).alias(f"{side}_{c}") for c in ("place", "doc_id", "text"))) for side in ("own", "source"))
+    both = pairs.join(own, F.col("place") == F.col("own_place")).join(other, F.col("source") == F.col("source_place"))
+    return both.select("source", "place", F.col("own_doc_id").alias("doc_id"), "source_doc_id", F.col("own_text").alias("text"), "source_text")
+
+
 def with_class(passages: DataFrame) -> DataFrame:
     """The passages with ``class_id``, the smallest id among all documents that links lead to, instead of the places."""
     classes = components(passages.select(F.col("place").alias("a"), F.col("source").alias("b")))
@@ -296,8 +306,6 @@ def find_repeated_passages(docs: DataFrame, words: int = 50, similarity: float =
     met = few.join(few.withColumnRenamed("place", "source"), "hash").where("place > source").select("place", "source")
     many = links_of_many(holders.where(F.col("n") > FEW), texts, width, similarity)
     pairs = cut(met.union(many).distinct(), "pairs")
-    sources = texts.select(F.col("place").alias("source"), F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
-    both = pairs.join(texts, "place").join(sources, "source")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None  # rows of one source follow each other
@@ -313,7 +321,7 @@ def find_repeated_passages(docs: DataFrame, words: int = 50, similarity: float =
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, [pa.int64()] * 8 + [pa.float64()], strict=True)], ["place", "source", "doc_id", "source_doc_id", "start", "n_words", "source_start", "source_n_words", "similarity"])
 
     schema = "place long, source long, doc_id long, source_doc_id long, start long, n_words long, source_start long, source_n_words long, similarity double"
-    passages = both.select("source", "place", "doc_id", "source_doc_id", "text", "source_text").mapInArrow(confirm, schema)
+    passages = with_texts(pairs, texts).mapInArrow(confirm, schema)
     whole = copies.where(F.col("n_words") >= words).selectExpr("place", "source", "doc_id", "source_doc_id", "0L AS start", "n_words", "0L AS source_start", "n_words AS source_n_words", "1D AS similarity")
     return with_class(cut(passages.unionByName(whole), "passages"))
 

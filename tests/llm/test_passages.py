@@ -76,6 +76,23 @@ def test_many_holders_stay_connected(spark, documents, monkeypatch):
     assert {r.class_id for r in rows} == {31}
 
 
+def test_texts_of_pairs_are_dealt_out_once(spark, tmp_path, capsys):
+    path = str(tmp_path / "texts")
+    spark.range(40).selectExpr("id AS doc_id", "CONCAT('text ', id) AS text").write.parquet(path)
+    texts = passages.by_place(spark.read.parquet(path), "at").selectExpr("doc_id AS place", "doc_id", "CAST(text AS BINARY) AS text")
+    pairs = spark.createDataFrame([(k, k // 2) for k in range(1, 40)], "place long, source long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        both = passages.with_texts(pairs, texts)
+        rows = both.collect()
+        both.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.place, r.source, r.doc_id, r.source_doc_id, bytes(r.text), bytes(r.source_text)) for r in rows} == {(k, k // 2, k, k // 2, b"text %d" % k, b"text %d" % (k // 2)) for k in range(1, 40)}
+    assert "Exchange hashpartitioning" in capsys.readouterr().out.split("ReusedExchange", 1)[1].split("\n")[0]
+
+
 def test_missing_and_repeated_ids(spark, documents):
     rng = random.Random(6)
     one, two = (" ".join(f"w{rng.randrange(5000)}" for _ in range(90)) for _ in range(2))
